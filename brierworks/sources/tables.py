@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brierworks.sources import files
+
 # Append-only snapshot log (raw_events, raw_markets): one JSON record per row.
 RAW_SCHEMA = "ingested_at timestamp_ntz, batch_id string, raw_json string"
 
@@ -35,9 +37,36 @@ def read_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def spread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Spread a small input over all cores before the per-row parsing work.
+
+    JSON parsing dominates the cost of a raw log. An input smaller than one scan
+    split per core may arrive as one or two row groups and would be parsed by one
+    or two tasks, so it is repartitioned round-robin. Larger inputs already scan
+    as many partitions and are left alone (no shuffle).
+    """
+    cores = spark.sparkContext.defaultParallelism
+    split = _conf_bytes(spark, "spark.sql.files.maxPartitionBytes", 128 * 1024 * 1024)
+    try:
+        size = files.total_bytes(spark, path)
+    except Exception:  # unknown size: leave the scan as it is
+        return df
+    return df.repartition(cores) if size < split * cores else df
+
+
+def _conf_bytes(spark: SparkSession, key: str, default: int) -> int:
+    value = str(spark.conf.get(key, str(default))).strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    value = value[:-1] if value.endswith("b") else value
+    if value and value[-1] in units:
+        return int(float(value[:-1]) * units[value[-1]])
+    return int(value)
+
+
 def read_raw(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
     """The raw snapshot log of ``events`` or ``markets`` under ``root``."""
-    return read_table(spark, root, RAW_TABLES[pipeline], RAW_SCHEMA)
+    path = table_path(root, RAW_TABLES[pipeline])
+    return spread(spark, spark.read.schema(RAW_SCHEMA).parquet(path), path)
 
 
 def read_raw_events(spark: SparkSession, root: str) -> DataFrame:
