@@ -93,6 +93,23 @@ def parse_payload(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def is_single_json_object(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object (no repeated keys, nothing after it).
+
+    Spark's JSON parsers stop after the first complete value, so the text is parsed
+    wrapped as ``[text,0]`` and as ``[text,1]``: only when the text is one whole
+    value do both give a two-element array ending in their own sentinel. Text
+    with anything after its first value cannot end both ways at once.
+    """
+    def wrapped(sentinel: int) -> Column:
+        arr = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{sentinel}]"))),
+                                "$", "array<variant>")
+        return ((F.size(arr) == 2)
+                & (F.try_variant_get(arr[1], "$", "int") == sentinel)
+                & F.try_variant_get(arr[0], "$", "map<string,variant>").isNotNull())
+    return F.coalesce(wrapped(0) & wrapped(1), F.lit(False))
+
+
 def raw_value(v: Column, key: str) -> Column:
     """The value under a top-level key as a VARIANT (SQL NULL when absent)."""
     return F.variant_get(v, _path(key), "variant")

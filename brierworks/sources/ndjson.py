@@ -10,14 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brierworks.functions.payload import parse_payload
+from brierworks.functions.payload import is_single_json_object, parse_payload
 
 WHITESPACE = r"^\s+|\s+$"
 
 
 def single_line_json(text: Column) -> Column:
-    """Valid JSON re-serialized on one line; anything else unchanged."""
-    return F.coalesce(F.to_json(parse_payload(text)), text)
+    """The record's text on one line, otherwise unchanged.
+
+    Valid JSON cannot hold a raw line break inside a string, so any line break in
+    valid JSON text is white space between tokens and becomes a space. Text that
+    is not valid JSON is written as it is.
+    """
+    breaks = text.rlike("[\\r\\n]")
+    return F.when(breaks & parse_payload(text).isNotNull(),
+                  F.regexp_replace(text, "[\\r\\n]+", " ")).otherwise(text)
 
 
 def write_ndjson(df: DataFrame, path: str, column: str = "raw_json",
@@ -54,8 +61,7 @@ def line_status(line: Column) -> tuple[Column, Column]:
     """
     trimmed = strip_ws(line)
     blank = trimmed == ""
-    as_object = F.try_variant_get(parse_payload(trimmed), "$", "map<string,variant>")
-    bad = ~blank & as_object.isNull()
+    bad = ~blank & ~is_single_json_object(trimmed)
     return blank, bad
 
 
