@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brierworks.functions.payload import EVENT_FIELDS, MARKET_FIELDS, parse_payload, typed_value
 from brierworks.operators.typing import type_events, type_markets
 
 
@@ -31,14 +32,27 @@ def latest_per_key(df: DataFrame, keys: list[str] | str,
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def newest_raw_rows(raw: DataFrame, key_field) -> DataFrame:
+    """The newest raw row per payload key, found on narrow rows.
+
+    Only the key is extracted before the shuffle; the shuffle carries the key, the
+    load columns and the payload text (needed for the tie-break), and the winners
+    are typed afterwards, so full typing runs once per key instead of once per
+    snapshot.
+    """
+    key = typed_value(parse_payload(F.col("raw_json")), key_field).cast("string")
+    keyed = raw.select(key.alias("_key"), "ingested_at", "batch_id", "raw_json")
+    return latest_per_key(keyed, "_key").drop("_key")
+
+
 def stage_events(raw: DataFrame) -> DataFrame:
     """Newest typed snapshot of every event (one row per ``event_ticker``)."""
-    return latest_per_key(type_events(raw, keep_raw=True), "event_ticker").drop("raw_json")
+    return type_events(newest_raw_rows(raw, EVENT_FIELDS[0]))
 
 
 def stage_markets(raw: DataFrame) -> DataFrame:
     """Newest typed snapshot of every market (one row per ``market_ticker``)."""
-    return latest_per_key(type_markets(raw, keep_raw=True), "market_ticker").drop("raw_json")
+    return type_markets(newest_raw_rows(raw, MARKET_FIELDS[0]))
 
 
 def counted_snapshots(typed: DataFrame, key: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brierworks.operators import audits, quality
+from brierworks.operators import analytics, audits, quality, scoring
 from brierworks.plans.core import categorized_markets, scored_markets, staged
-from brierworks.operators import analytics
+from brierworks.session import materialize
 from brierworks.sources import tables
 
 
@@ -16,9 +16,13 @@ def raw_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The fourteen declared checks on current events and markets."""
+    """The fourteen declared checks on current events and markets.
+
+    The staged tables are written once and every check reads the written rows.
+    """
     markets, events = staged(spark, root)
-    return quality.quality_report(events, markets)
+    return quality.quality_report(materialize(events, "stage_events"),
+                                  materialize(markets, "stage_markets"))
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +74,7 @@ def settlement_value_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def exclusive_event_multiple_yes(spark: SparkSession, root: str) -> DataFrame:
     """Mutually exclusive events with more than one market resolved yes."""
     markets, events = staged(spark, root)
-    from brierworks.operators.scoring import score_markets
-    return analytics.exclusive_event_multiple_yes(events, score_markets(markets, events))
+    return analytics.exclusive_event_multiple_yes(events, scoring.score_markets(markets, events))
 
 
 def duplicate_keys_within_batch(spark: SparkSession, root: str) -> DataFrame:

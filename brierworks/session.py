@@ -62,3 +62,13 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str, folder: str | None = None):
+    """Write ``df`` as Parquet (under ``folder`` or a fresh work folder) and read it
+    back: later steps reuse the written rows instead of recomputing them, and the
+    lineage is cut, so a lost executor costs a re-read rather than a recompute."""
+    spark = df.sparkSession
+    path = f"{folder}/{name}.parquet" if folder else f"{fresh_dir(spark, name)}/{name}.parquet"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
