@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from brierworks.functions.scoring import (BRIER_UNITS, PROB_UNITS, RESOLVED_STATUSES,
                                           brier_units, encode_outcome, exact_mean,
                                           implied_probability, outcome_units, rounded_mean)
-from brierworks.operators.aggregates import grouped_calibration, reliability_table, unit_sums
+from brierworks.operators.aggregates import (finish_means, grouped_calibration, reliability_table,
+                                             unit_sums)
 
 
 def _hours_between(start, end):
@@ -306,3 +307,31 @@ def events_without_markets(events: DataFrame, markets: DataFrame) -> DataFrame:
             .join(refs, F.col("event_ticker") == F.col("_r"), "left_anti")
             .select("event_ticker", "series_ticker", "category", "ingested_at"))
 
+
+
+def calibration_by_market_type(scored_with_type: DataFrame) -> DataFrame:
+    """Forecast accuracy per market type (``scored`` carrying ``market_type``)."""
+    return grouped_calibration(scored_with_type, ["market_type"], "markets", with_volume=True)
+
+
+def calibration_by_volume_decile(scored: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Forecast accuracy per decile of traded volume.
+
+    Decile edges are the approximate 10%...90% volume quantiles over scored markets
+    with a volume (one aggregate; nine numbers reach the driver). A market's decile
+    is 1 + the number of edges strictly below its volume.
+    """
+    with_volume = scored.where(F.col("volume").isNotNull())
+    fractions = [i / 10 for i in range(1, 10)]
+    row = with_volume.agg(F.percentile_approx(F.col("volume").cast("double"), fractions,
+                                              accuracy).alias("q")).first()
+    edges = list(row["q"]) if row and row["q"] else []
+    v = F.col("volume").cast("double")
+    decile = F.lit(1)
+    for edge in edges:
+        decile = decile + F.when(v > F.lit(float(edge)), 1).otherwise(0)
+    bucketed = with_volume.withColumn("volume_decile", decile.cast("int"))
+    agg = bucketed.groupBy("volume_decile").agg(
+        *unit_sums(), F.min("volume").alias("min_volume"), F.max("volume").alias("max_volume"))
+    return agg.select("volume_decile", F.col("_n").cast("bigint").alias("markets"),
+                      "min_volume", "max_volume", *finish_means(agg))

@@ -60,7 +60,12 @@ def counted_snapshots(typed: DataFrame, key: str) -> DataFrame:
 
     Rows with a non-NULL key; of rows sharing one key and ``ingested_at`` only the
     newest (by ``batch_id``, then ``raw_json``) counts. ``typed`` must keep
-    ``raw_json``.
+    ``raw_json``. The window partitions by the key alone, so per-key windows that
+    follow (ordered by ``ingested_at``) reuse its partitioning and order.
     """
-    return latest_per_key(typed.where(F.col(key).isNotNull()), [key, "ingested_at"],
-                          [F.col("batch_id").desc(), F.col("raw_json").desc()])
+    w = Window.partitionBy(key).orderBy(F.col("ingested_at").asc(), F.col("batch_id").desc(),
+                                        F.col("raw_json").desc())
+    prev_at = F.lag("ingested_at").over(w)
+    first_at_time = prev_at.isNull() | (prev_at != F.col("ingested_at"))
+    return (typed.where(F.col(key).isNotNull()).withColumn("_counted", first_at_time)
+            .where("_counted").drop("_counted"))

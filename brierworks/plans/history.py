@@ -75,4 +75,4 @@ def markets_changed_since(spark: SparkSession, root: str,
                           since: dt.datetime = DEFAULT_CHANGED_SINCE) -> DataFrame:
     """Change feed of markets inserted or changed after a load time."""
     fields = [f.column for f in MARKET_FIELDS]
-    return history.markets_changed_since(_typed_markets(spark, root), since, fields)
+    return history.markets_changed_since(tables.read_raw_markets(spark, root), since, fields)

@@ -95,7 +95,7 @@ SCORED_UNITS = f"""
 SELECT market_ticker, event_ticker, series_ticker, title, resolved_category AS category,
        CAST(last_price * 10000 AS HUGEINT) AS p_u,
        CASE result WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS y,
-       close_time, volume, status, own_category, event_category, event_known
+       close_time, volume, status, own_category, event_category, event_known, market_type
 FROM ({CATEGORIZED}) c
 WHERE status IN ({_in_list(RESOLVED_STATUSES)}) AND result IN ('yes', 'no')
   AND last_price IS NOT NULL
@@ -382,6 +382,12 @@ WHERE json_valid(body) AND json_type(body, '$.' || endpoint) = 'ARRAY'
 GROUP BY page_id
 """
 
+CALIBRATION_BY_MARKET_TYPE_SQL = f"""
+SELECT market_type, {_calibration_select('markets')},
+       CAST(sum(volume) AS DECIMAL(30,0)) AS total_volume
+FROM ({SCORED}) s GROUP BY market_type
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "type_markets": TYPE_MARKETS_SQL,
@@ -416,4 +422,5 @@ REFERENCE_SQL: dict[str, str] = {
     "market_status_transitions": MARKET_STATUS_TRANSITIONS_SQL,
     "event_category_changes": EVENT_CATEGORY_CHANGES_SQL,
     "settlement_latency": SETTLEMENT_LATENCY_SQL,
+    "calibration_by_market_type": CALIBRATION_BY_MARKET_TYPE_SQL,
 }

@@ -107,3 +107,13 @@ def calibration_by_event(spark: SparkSession, root: str) -> DataFrame:
 def calibration_by_close_month(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per category and month of close."""
     return analytics.calibration_by_close_month(scored_markets(spark, root))
+
+
+def calibration_by_market_type(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast accuracy per market type (binary or scalar)."""
+    return analytics.calibration_by_market_type(scored_markets(spark, root, extra=("market_type",)))
+
+
+def calibration_by_volume_decile(spark: SparkSession, root: str) -> DataFrame:
+    """Whether heavily traded markets are better calibrated than thin ones."""
+    return analytics.calibration_by_volume_decile(scored_markets(spark, root))

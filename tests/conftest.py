@@ -16,8 +16,8 @@ TESTS = os.path.dirname(os.path.abspath(__file__))
 if TESTS not in sys.path:
     sys.path.insert(0, TESTS)
 
-from brierworks.session import build_session  # noqa: E402
-from brierworks.sources.tables import RAW_SCHEMA  # noqa: E402
+from brierworks.session import build_session
+from brierworks.sources.tables import RAW_SCHEMA
 
 
 @pytest.fixture(scope="session")

@@ -252,3 +252,39 @@ def test_holdout_mapping_uses_step_function(spark):
     assert (r["train_markets"], r["test_markets"]) == (3, 3)
     assert r["test_brier_recalibrated"] == pytest.approx(((0.5 - 1) ** 2 + 0.25 + 0) / 3)
     assert r["test_brier_raw"] == pytest.approx((0.81 + 0.16 + 0.01) / 3)
+
+
+def test_changed_since_matches_brute_force(spark, small_dir):
+    since = dt.datetime(2026, 1, 15)
+    typed = typing.type_markets(tables.read_raw_markets(spark, small_dir), keep_raw=True)
+    rows = [r.asDict() for r in typed.where(F.col("market_ticker").isNotNull()).collect()]
+    def order(r):
+        return (r["ingested_at"], r["batch_id"], r["raw_json"])
+
+    fields = [c for c in typed.columns if c not in ("ingested_at", "batch_id", "raw_json")]
+    newest, before = {}, {}
+    for r in rows:
+        t = r["market_ticker"]
+        if t not in newest or order(r) > order(newest[t]):
+            newest[t] = r
+        if r["ingested_at"] <= since and (t not in before or order(r) > order(before[t])):
+            before[t] = r
+    want = set()
+    for t, r in newest.items():
+        if r["ingested_at"] <= since:
+            continue
+        if t not in before:
+            kind = "insert"
+        elif any(r[c] != before[t][c] for c in fields):
+            kind = "update"
+        else:
+            continue
+        want.add((t, kind, r["ingested_at"], r["status"], r["last_price"], r["result"]))
+    got = {tuple(r) for r in history_jobs.markets_changed_since(spark, small_dir, since).collect()}
+    assert got == want
+
+
+def test_history_windows_share_one_shuffle(spark, small_dir):
+    plan = history_jobs.market_price_history(spark, small_dir)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -159,3 +159,13 @@ def test_quality_checks_on_built_rows(spark, tmp_root):
     assert report[8] == 1 and report[9] == 1 and report[10] == 1 and report[11] == 1
     assert report[12] == 1 and report[13] == 1 and report[14] == 1
     assert report[1] == 0 and report[7] == 0 and report[2] == 0
+
+
+def test_volume_deciles_cover_scored_markets(spark, small_dir):
+    from brierworks.plans import reports
+    rows = reports.calibration_by_volume_decile(spark, small_dir).orderBy("volume_decile").collect()
+    with_volume = core.score_markets(spark, small_dir).where("volume is not null").count()
+    assert sum(r["markets"] for r in rows) == with_volume
+    assert all(1 <= r["volume_decile"] <= 10 for r in rows)
+    for a, b in zip(rows, rows[1:]):
+        assert a["max_volume"] <= b["min_volume"]
