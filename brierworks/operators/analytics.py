@@ -302,7 +302,10 @@ def orphan_markets(categorized: DataFrame) -> DataFrame:
 
 
 def events_without_markets(events: DataFrame, markets: DataFrame) -> DataFrame:
-    refs = markets.where(F.col("event_ticker").isNotNull()).select(F.col("event_ticker").alias("_r"))
+    # Distinct tickers: a hot event appears once per partition after the map-side
+    # combine, and the exchange this needs is the one the anti-join needs anyway.
+    refs = (markets.where(F.col("event_ticker").isNotNull())
+            .select(F.col("event_ticker").alias("_r")).distinct())
     return (events.where(F.col("event_ticker").isNotNull())
             .join(refs, F.col("event_ticker") == F.col("_r"), "left_anti")
             .select("event_ticker", "series_ticker", "category", "ingested_at"))
