@@ -40,3 +40,47 @@ def test_only_needed_payload_fields_are_extracted(spark, small_dir):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "$['ticker']" in text and "$['status']" in text
     assert "$['liquidity']" not in text
+
+
+def test_hot_event_join_is_split_by_skew_handling(spark):
+    import datetime as dt
+    import json
+
+    from brierworks.operators import scoring, staging
+    from brierworks.sources.tables import RAW_SCHEMA
+
+    t = dt.datetime(2026, 2, 1)
+    # One event holds a third of all markets.
+    markets = [(t, "b1", json.dumps({"ticker": f"M{i}", "event_ticker": "HOT" if i % 3 == 0
+                                     else f"E{i % 300}", "status": "settled",
+                                     "result": "yes" if i % 2 else "no", "last_price": i % 100,
+                                     "title": "x" * 100}))
+               for i in range(3000)]
+    events = [(t, "b1", json.dumps({"event_ticker": name, "category": "Crypto"}))
+              for name in ["HOT"] + [f"E{j}" for j in range(300)]]
+    m = spark.createDataFrame(markets, RAW_SCHEMA)
+    e = spark.createDataFrame(events, RAW_SCHEMA)
+
+    def score():
+        return scoring.score_markets(staging.stage_markets(m), staging.stage_events(e))
+
+    expected = sorted(map(tuple, score().collect()))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = score()
+        assert sorted(map(tuple, df.collect())) == expected
+        assert "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
