@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -142,8 +143,29 @@ def typed_value(v: Column, f: Field) -> Column:
     raise ValueError(f"unsupported field type {f.dtype}")
 
 
-def typed_columns(v: Column, fields: tuple[Field, ...]) -> list[Column]:
-    return [typed_value(v, f).cast(f.dtype).alias(f.column) for f in fields]
+_TYPED_CACHE: dict = {}
+
+
+def typed_columns(v: Column, fields: tuple[Field, ...], payload_name: str | None = None) -> list[Column]:
+    """Typed column expressions for ``fields``.
+
+    When the payload is a named column (``payload_name``), the expressions are
+    built once per Spark context and reused: they are unresolved name-based
+    expressions, and building them costs a few hundred JVM calls.
+    """
+    if payload_name is None:
+        return [typed_value(v, f).cast(f.dtype).alias(f.column) for f in fields]
+    context = id(SparkContext._active_spark_context)
+    if _TYPED_CACHE.get("context") != context:
+        _TYPED_CACHE.clear()
+        _TYPED_CACHE["context"] = context
+    key = (payload_name, fields)
+    cols = _TYPED_CACHE.get(key)
+    if cols is None:
+        col = F.col(payload_name)
+        cols = [typed_value(col, f).cast(f.dtype).alias(f.column) for f in fields]
+        _TYPED_CACHE[key] = cols
+    return list(cols)
 
 
 def conversion_failed(v: Column, f: Field) -> Column:

@@ -32,6 +32,14 @@ def unit_sums() -> list:
     ]
 
 
+def calibration_error(prob: str = "predicted_prob", outcome: str = "actual_outcome"):
+    """Aggregate: mean outcome minus mean probability, exact, rounded once to 4
+    places (positive: ``yes`` happened more often than priced)."""
+    p_u = prob_units(F.col(prob))
+    y_u = outcome_units(F.col(outcome))
+    return rounded_mean(F.sum(y_u - p_u), F.count(F.lit(1)), PROB_UNITS)
+
+
 def finish_means(df: DataFrame, with_error: bool = True) -> list:
     """Rounded mean columns from :func:`unit_sums` output."""
     n = F.col("_n")
@@ -69,19 +77,24 @@ def order_summary(summary: DataFrame) -> DataFrame:
     return summary.orderBy(F.col("total_markets").desc(), F.col("category").asc())
 
 
+def calendar_parts(df: DataFrame, col: str, prefix: str) -> DataFrame:
+    """Adds ``<prefix>_date``, ``_year``, ``_month`` and ``_day`` of a timestamp
+    column (all NULL when it is NULL)."""
+    day = F.to_date(F.col(col))
+    return df.withColumns({f"{prefix}_date": day, f"{prefix}_year": F.year(day),
+                           f"{prefix}_month": F.month(day), f"{prefix}_day": F.dayofmonth(day)})
+
+
 def market_details(scored: DataFrame) -> DataFrame:
     """One unrounded row per scored market with bucket and close-date parts."""
-    close_date = F.to_date(F.col("close_time"))
-    return scored.select(
+    detailed = calendar_parts(scored, "close_time", "close")
+    return detailed.select(
         "market_ticker", "event_ticker", "title", "category",
         probability_bucket(F.col("predicted_prob")).alias("probability_bucket"),
         "predicted_prob",
         F.col("actual_outcome").cast("double").alias("actual_outcome"),
         "brier_score", "close_time", "volume",
-        close_date.alias("close_date"),
-        F.year(close_date).alias("close_year"),
-        F.month(close_date).alias("close_month"),
-        F.dayofmonth(close_date).alias("close_day"),
+        "close_date", "close_year", "close_month", "close_day",
     )
 
 

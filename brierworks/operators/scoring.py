@@ -24,6 +24,28 @@ SCORED_COLUMNS = ("market_ticker", "event_ticker", "series_ticker", "title", "ca
                   "predicted_prob", "actual_outcome", "brier_score", "close_time", "volume")
 
 
+def join_events(markets: DataFrame, events: DataFrame) -> DataFrame:
+    """Many-to-one left join of staged markets to staged events on the exact event
+    ticker. Adds ``event_category`` and ``event_known``; the market's own category
+    becomes ``own_category``. NULL and unknown tickers keep their market row."""
+    ev = events.select(F.col("event_ticker").alias("_ev_ticker"),
+                       F.col("category").alias("event_category"),
+                       F.lit(True).alias("event_known"))
+    return (markets.withColumnRenamed("category", "own_category")
+            .join(ev, F.col("event_ticker") == F.col("_ev_ticker"), "left")
+            .drop("_ev_ticker"))
+
+
+def filter_resolved(df: DataFrame, statuses=RESOLVED_STATUSES) -> DataFrame:
+    """Markets whose status is exactly one of ``statuses``."""
+    return df.where(F.col("status").isin(*statuses))
+
+
+def filter_scorable(df: DataFrame) -> DataFrame:
+    """Rows with a yes/no outcome and a price (``actual_outcome`` already encoded)."""
+    return df.where(F.col("actual_outcome").isNotNull() & F.col("last_price").isNotNull())
+
+
 def attach_category(markets: DataFrame, events: DataFrame, rules=TICKER_RULES) -> DataFrame:
     """Adds the resolved ``category`` to staged markets.
 
@@ -31,12 +53,7 @@ def attach_category(markets: DataFrame, events: DataFrame, rules=TICKER_RULES) -
     ``event_known`` (a staged event has this ticker), ``event_category`` and
     ``rule_category``.
     """
-    ev = events.select(F.col("event_ticker").alias("_ev_ticker"),
-                       F.col("category").alias("event_category"),
-                       F.lit(True).alias("event_known"))
-    joined = (markets.withColumnRenamed("category", "own_category")
-              .join(ev, F.col("event_ticker") == F.col("_ev_ticker"), "left")
-              .drop("_ev_ticker"))
+    joined = join_events(markets, events)
     rule = classify_ticker(F.col("event_ticker"), rules)
     return (joined
             .withColumn("event_known", F.coalesce(F.col("event_known"), F.lit(False)))
@@ -52,10 +69,8 @@ def score_markets(markets: DataFrame, events: DataFrame, statuses=RESOLVED_STATU
     along (for example ``status`` or ``own_category``); ``predicted_dec`` (the
     exact decimal probability) may be asked for too.
     """
-    resolved = (markets
-                .where(F.col("status").isin(*statuses))
-                .withColumn("actual_outcome", encode_outcome(F.col("result")))
-                .where(F.col("actual_outcome").isNotNull() & F.col("last_price").isNotNull()))
+    resolved = filter_scorable(filter_resolved(markets, statuses)
+                               .withColumn("actual_outcome", encode_outcome(F.col("result"))))
     cat = attach_category(resolved, events, rules)
     prob = implied_probability(F.col("last_price"))
     scored = (cat

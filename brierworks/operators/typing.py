@@ -26,7 +26,7 @@ def type_payloads(raw: DataFrame, fields: tuple[Field, ...], keep_raw: bool = Fa
     any ``extra`` columns of ``raw`` when asked)."""
     parsed = with_payload(raw)
     v = F.col(PAYLOAD)
-    cols = typed_columns(v, fields) + [F.col("ingested_at"), F.col("batch_id")]
+    cols = typed_columns(v, fields, PAYLOAD) + [F.col("ingested_at"), F.col("batch_id")]
     if keep_raw:
         cols.append(F.col("raw_json"))
     cols += [F.col(c) for c in extra]

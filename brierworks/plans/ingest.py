@@ -32,13 +32,19 @@ class LoadResult:
     raw_path: str
 
 
-def select_incremental(records: DataFrame, pipeline: str, since: dt.datetime | None) -> DataFrame:
-    """Records past the high-water mark.
+def select_incremental(records: DataFrame, pipeline: str, since: dt.datetime | None,
+                       statuses: tuple[str, ...] | None = None) -> DataFrame:
+    """Records past the high-water mark (and, when given, in one of ``statuses``).
 
     Markets are bounded by their close time (converted as in typing; NULL or
     unconvertible close times are dropped when a bound exists). Event records carry
-    no close time, so events are bounded by the fetch time of their page.
+    no close time, so events are bounded by the fetch time of their page. No status
+    filter applies by default: markets are loaded in every state so that later
+    settlements are seen.
     """
+    if statuses:
+        status = typed_value(parse_payload(F.col("record")), field_by_column(MARKET_FIELDS, "status"))
+        records = records.where(status.isin(*statuses))
     if since is None:
         return records
     bound = F.lit(since).cast("timestamp_ntz")
@@ -56,13 +62,14 @@ def default_load_time(pages: DataFrame, pipeline: str) -> dt.datetime:
 
 def load_increment(spark: SparkSession, pages: DataFrame, ledger: DataFrame, pipeline: str,
                    raw_path: str, batch_id: str | None = None,
-                   load_time: dt.datetime | None = None) -> LoadResult:
+                   load_time: dt.datetime | None = None,
+                   statuses: tuple[str, ...] | None = None) -> LoadResult:
     """Append one pipeline's new records from saved pages as batch ``batch_id``."""
     load_time = load_time or default_load_time(pages, pipeline)
     batch_id = batch_id or raw_store.batch_id_for(load_time)
     since = ledger_ops.high_water_mark(ledger, pipeline)
     records = pages_src.unnest_pages(pages.where(F.col("endpoint") == pipeline))
-    kept = select_incremental(records, pipeline, since)
+    kept = select_incremental(records, pipeline, since, statuses)
     rows = raw_store.append_raw(raw_store.stamp_batch(kept, batch_id, load_time), raw_path)
     new_ledger = ledger_ops.advance(spark, ledger, pipeline, load_time, rows) if rows else ledger
     return LoadResult(pipeline, batch_id, load_time, rows, new_ledger, raw_path)

@@ -43,6 +43,14 @@ def write_ndjson(df: DataFrame, path: str, column: str = "raw_json",
     lines.write.mode("overwrite").option("compression", "gzip").text(path)
 
 
+def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
+    """Each staged JSON record whole, as ``raw_json`` text; a malformed line fails
+    the read (the load is all or nothing)."""
+    records = (spark.read.option("singleVariantColumn", "_v").option("mode", "FAILFAST")
+               .json(path))
+    return records.select(F.to_json(F.col("_v")).alias("raw_json"))
+
+
 def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of an NDJSON folder as ``record`` text (blank lines dropped)."""
     return (spark.read.text(path).where(F.trim(F.col("value")) != "")

@@ -103,3 +103,19 @@ def with_pipeline(events: DataFrame, markets: DataFrame) -> DataFrame:
     """Both raw logs in one frame with a ``pipeline`` column."""
     return (events.withColumn("pipeline", F.lit("events"))
             .unionByName(markets.withColumn("pipeline", F.lit("markets"))))
+
+
+def publish(df: DataFrame, name: str, materialized: str, out: str | None = None) -> DataFrame:
+    """Expose a result by name: ``view`` registers a temporary view of the lazy
+    plan; ``table`` overwrites ``<out>/<name>.parquet`` and registers a view of
+    the written table. Returns what the name now refers to."""
+    if materialized == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if materialized != "table" or out is None:
+        raise ValueError("materialized must be 'view', or 'table' with an output folder")
+    path = table_path(out, name)
+    df.write.mode("overwrite").parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    written.createOrReplaceTempView(name)
+    return written

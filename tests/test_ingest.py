@@ -154,3 +154,32 @@ def test_single_object_check_rejects_trailing_content(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r[0]: r[1] for r in df.select("t", is_single_json_object(F.col("t"))).collect()}
     assert got == cases
+
+
+def test_read_ndjson_fails_on_malformed_line(spark, tmp_root):
+    import pytest as _pytest
+    good = os.path.join(tmp_root, "good")
+    os.makedirs(good)
+    with open(os.path.join(good, "a.ndjson"), "w") as fh:
+        fh.write('{"ticker": "A", "n": 1}\n{"ticker": "B"}\n')
+    got = sorted(json.loads(r["raw_json"])["ticker"] for r in ndjson.read_ndjson(spark, good).collect())
+    assert got == ["A", "B"]
+    bad = os.path.join(tmp_root, "bad")
+    os.makedirs(bad)
+    # A truncated record, made up for the test.
+    with open(os.path.join(bad, "b.ndjson"), "w") as fh:
+        fh.write('{"ticker": "A"}\n{"ticker": \n')
+    with _pytest.raises(Exception):
+        ndjson.read_ndjson(spark, bad).collect()
+
+
+def test_status_filter_is_optional(spark, tmp_root):
+    body = {"markets": [{"ticker": "A", "status": "closed", "close_time": "2026-02-15T00:00:00Z"},
+                        {"ticker": "B", "status": "settled", "close_time": "2026-02-15T00:00:00Z"}]}
+    pg = _pages(spark, [_page(1, "markets", body)])
+    led = _ledger(spark, [])
+    only_closed = ingest.load_increment(spark, pg, led, "markets",
+                                        os.path.join(tmp_root, "c.parquet"), "B", T, ("closed",))
+    everything = ingest.load_increment(spark, pg, led, "markets",
+                                       os.path.join(tmp_root, "d.parquet"), "B", T)
+    assert (only_closed.rows, everything.rows) == (1, 2)
