@@ -388,6 +388,329 @@ SELECT market_type, {_calibration_select('markets')},
 FROM ({SCORED}) s GROUP BY market_type
 """
 
+_P = "CAST(p_u AS DOUBLE) / 1000000"
+_B = "CAST(b_u AS DOUBLE) / 1000000000000"
+
+BRIER_SKILL_SCORE_BY_CATEGORY_SQL = f"""
+WITH g AS (SELECT category, count(*) AS n, CAST(sum(b_u) AS DOUBLE) / 1000000000000 / count(*) AS mb,
+                  CAST(sum(y) AS DOUBLE) / count(*) AS br
+           FROM ({SCORED}) s GROUP BY category)
+SELECT category, n AS markets, mb AS mean_brier, br AS base_rate, br * (1 - br) AS reference_brier,
+       CASE WHEN br * (1 - br) <> 0 THEN 1 - mb / (br * (1 - br)) END AS skill_score
+FROM g
+"""
+
+BRIER_CONFIDENCE_INTERVALS_SQL = f"""
+WITH g AS (SELECT category, count(*) AS n, CAST(sum(b_u) AS DOUBLE) / 1000000000000 / count(*) AS mb,
+                  stddev_samp({_B}) AS sd
+           FROM ({SCORED}) s GROUP BY category)
+SELECT category, n AS markets, mb AS mean_brier, sd AS sd_brier,
+       mb - 1.96 * sd / sqrt(n) AS ci_low, mb + 1.96 * sd / sqrt(n) AS ci_high
+FROM g
+"""
+
+LOG_LOSS_BY_CATEGORY_SQL = f"""
+WITH q AS (SELECT category, y, {_P} AS p, least(greatest({_P}, 0.01), 0.99) AS q
+           FROM ({SCORED}) s)
+SELECT category, count(*) AS markets, avg(-(y * ln(q) + (1 - y) * ln(1 - q))) AS log_loss,
+       count(*) FILTER (WHERE q <> p) AS clipped_markets
+FROM q GROUP BY category
+"""
+
+VOLUME_WEIGHTED_CALIBRATION_SQL = f"""
+SELECT category, count(*) AS weighted_markets, CAST(sum(volume) AS DECIMAL(30,0)) AS total_volume,
+       sum(CAST(volume AS DOUBLE) * {_P}) / sum(CAST(volume AS DOUBLE)) AS vw_predicted_prob,
+       sum(CAST(volume AS DOUBLE) * y) / sum(CAST(volume AS DOUBLE)) AS vw_actual_outcome,
+       sum(CAST(volume AS DOUBLE) * {_B}) / sum(CAST(volume AS DOUBLE)) AS vw_brier
+FROM ({SCORED}) s WHERE volume IS NOT NULL AND volume > 0 GROUP BY category
+"""
+
+_BUCKETS = f"""
+SELECT category, {_bucket('CAST(p_u AS DECIMAL(38,0)) / 1000000')} AS bucket, count(*) AS nb,
+       CAST(sum(p_u) AS DOUBLE) / 1000000 / count(*) AS pb, CAST(sum(y) AS DOUBLE) / count(*) AS yb,
+       sum(y) AS sy, sum(b_u) AS sb
+FROM ({SCORED}) s GROUP BY ALL
+"""
+
+EXPECTED_CALIBRATION_ERROR_BY_CATEGORY_SQL = f"""
+WITH b AS ({_BUCKETS}), n AS (SELECT category, sum(nb) AS total FROM b GROUP BY category)
+SELECT b.category, n.total AS markets, CAST(count(*) AS INTEGER) AS buckets,
+       sum(nb * abs(yb - pb)) / n.total AS ece, max(abs(yb - pb)) AS mce
+FROM b JOIN n USING (category) GROUP BY b.category, n.total
+"""
+
+BRIER_DECOMPOSITION_BY_CATEGORY_SQL = f"""
+WITH b AS ({_BUCKETS}),
+c AS (SELECT category, sum(nb) AS total, CAST(sum(sy) AS DOUBLE) / sum(nb) AS yr,
+             CAST(sum(sb) AS DOUBLE) / 1000000000000 / sum(nb) AS mb FROM b GROUP BY category),
+d AS (SELECT b.category, c.total, c.yr, c.mb, sum(nb * (pb - yb) * (pb - yb)) / c.total AS rel,
+             sum(nb * (yb - c.yr) * (yb - c.yr)) / c.total AS res
+      FROM b JOIN c USING (category) GROUP BY b.category, c.total, c.yr, c.mb)
+SELECT category, total AS markets, rel AS reliability, res AS resolution,
+       yr * (1 - yr) AS uncertainty, mb AS mean_brier, mb - (rel - res + yr * (1 - yr)) AS residual
+FROM d
+"""
+
+CATEGORY_ACCURACY_RANKING_SQL = f"""
+WITH g AS (SELECT category, count(*) AS n, sum(b_u) AS sb FROM ({SCORED}) s GROUP BY category)
+SELECT category, n AS markets, CAST(sb AS DOUBLE) / 1000000000000 / n AS mean_brier,
+       CAST(rank() OVER (ORDER BY CAST(sb AS DECIMAL(38,0)) / n) AS INTEGER) AS accuracy_rank
+FROM g
+"""
+
+DAILY_CLOSING_MARKET_COUNTS_SQL = f"""
+WITH m AS (
+  SELECT CAST(close_time AS DATE) AS close_date, resolved_category AS category,
+         status IN ({_in_list(RESOLVED_STATUSES)}) AND result IN ('yes', 'no')
+           AND last_price IS NOT NULL AS scored,
+         (CAST(last_price * 10000 AS HUGEINT) - CASE WHEN result = 'yes' THEN 1000000 ELSE 0 END)
+           * (CAST(last_price * 10000 AS HUGEINT) - CASE WHEN result = 'yes' THEN 1000000 ELSE 0 END)
+           AS b_u
+  FROM ({CATEGORIZED}) c WHERE close_time IS NOT NULL)
+SELECT close_date, category, count(*) AS closing_markets, count(*) FILTER (WHERE scored) AS scored_markets,
+       CAST(sum(b_u) FILTER (WHERE scored) AS DOUBLE) / 1000000000000
+         / nullif(count(*) FILTER (WHERE scored), 0) AS avg_brier
+FROM m GROUP BY close_date, category
+"""
+
+ROLLING_30D_BRIER_SQL = f"""
+WITH d AS (SELECT category, CAST(close_time AS DATE) AS close_date, count(*) AS n, sum(b_u) AS sb
+           FROM ({SCORED}) s WHERE close_time IS NOT NULL GROUP BY ALL),
+w AS (SELECT category, close_date,
+             sum(n) OVER win AS wn, sum(sb) OVER win AS wb
+      FROM d WINDOW win AS (PARTITION BY category ORDER BY close_date
+                            RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW))
+SELECT category, close_date, CAST(wn AS BIGINT) AS window_markets,
+       CAST(wb AS DOUBLE) / 1000000000000 / wn AS rolling_avg_brier
+FROM w
+"""
+
+MARKET_LIFETIME_STATS_SQL = f"""
+WITH h AS (SELECT resolved_category AS category,
+                  CAST(epoch_us(close_time) - epoch_us(open_time) AS DOUBLE) / 3600000000 AS hours
+           FROM ({CATEGORIZED}) c WHERE open_time IS NOT NULL AND close_time IS NOT NULL)
+SELECT category, count(*) AS markets, avg(hours) AS avg_hours, max(hours) AS max_hours,
+       count(*) FILTER (WHERE hours < 0) AS negative_markets
+FROM h GROUP BY category
+"""
+
+BID_ASK_SPREAD_BY_CATEGORY_SQL = f"""
+SELECT resolved_category AS category, count(*) AS markets,
+       CAST(sum(yes_ask - yes_bid) AS DOUBLE) / count(*) AS avg_spread,
+       CAST(max(yes_ask - yes_bid) AS DECIMAL(10,4)) AS max_spread,
+       count(*) FILTER (WHERE yes_ask - yes_bid <= 1) AS tight_markets
+FROM ({CATEGORIZED}) c
+WHERE status = 'open' AND yes_bid IS NOT NULL AND yes_ask IS NOT NULL
+  AND yes_bid >= 0 AND yes_bid <= yes_ask AND yes_ask <= 100
+GROUP BY resolved_category
+"""
+
+EXCLUSIVE_EVENT_OVERROUND_SQL = f"""
+SELECT m.event_ticker, count(*) AS open_markets, CAST(sum(m.last_price) AS DOUBLE) / 100 AS price_sum,
+       CAST(sum(m.last_price) AS DOUBLE) / 100 - 1 AS overround
+FROM ({STAGED_MARKETS}) m
+WHERE m.status = 'open' AND m.last_price IS NOT NULL
+  AND m.event_ticker IN (SELECT event_ticker FROM ({STAGED_EVENTS}) e WHERE mutually_exclusive)
+GROUP BY m.event_ticker
+"""
+
+EXCLUSIVE_EVENT_MULTIPLE_YES_SQL = f"""
+SELECT event_ticker, count(*) AS scored_markets, count(*) FILTER (WHERE y = 1) AS yes_markets
+FROM ({SCORED}) s
+WHERE event_ticker IN (SELECT event_ticker FROM ({STAGED_EVENTS}) e WHERE mutually_exclusive)
+GROUP BY event_ticker HAVING count(*) FILTER (WHERE y = 1) >= 2
+"""
+
+LATE_EVENT_ARRIVALS_SQL = f"""
+WITH mf AS (SELECT market_ticker, min(ingested_at) AS market_first_seen FROM ({TYPED_MARKETS}) t
+            GROUP BY market_ticker),
+ef AS (SELECT event_ticker, min(ingested_at) AS event_first_seen FROM ({TYPED_EVENTS}) t
+       WHERE event_ticker IS NOT NULL GROUP BY event_ticker)
+SELECT m.market_ticker, m.event_ticker, mf.market_first_seen, ef.event_first_seen,
+       CAST(epoch_us(ef.event_first_seen) - epoch_us(mf.market_first_seen) AS DOUBLE) / 3600000000
+         AS lag_hours
+FROM ({STAGED_MARKETS}) m
+JOIN mf ON m.market_ticker IS NOT DISTINCT FROM mf.market_ticker
+JOIN ef ON m.event_ticker = ef.event_ticker
+WHERE m.event_ticker IS NOT NULL AND ef.event_first_seen > mf.market_first_seen
+"""
+
+LARGEST_PRICE_MOVES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY abs(price_change) DESC, market_ticker, ingested_at)
+            AS INTEGER) AS move_rank,
+       market_ticker, ingested_at, previous_price, last_price, price_change
+FROM ({MARKET_PRICE_HISTORY_SQL}) h WHERE price_change IS NOT NULL
+ORDER BY abs(price_change) DESC, market_ticker, ingested_at LIMIT 50
+"""
+
+_STAGE_CASE = ("CASE status WHEN 'open' THEN 0 WHEN 'active' THEN 0 WHEN 'initialized' THEN 0 "
+               "WHEN 'closed' THEN 1 WHEN 'determined' THEN 2 WHEN 'settled' THEN 3 "
+               "WHEN 'finalized' THEN 4 END")
+
+STALE_SNAPSHOT_REPLAYS_SQL = f"""
+WITH s AS (
+  SELECT market_ticker, ingested_at, batch_id, status, {_STAGE_CASE} AS stage,
+         max({_STAGE_CASE}) OVER (PARTITION BY market_ticker ORDER BY ingested_at
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior,
+         lead(ingested_at) OVER (PARTITION BY market_ticker ORDER BY ingested_at) IS NULL
+           AS is_current
+  FROM ({COUNTED_MARKETS}) c)
+SELECT market_ticker, ingested_at, batch_id, status,
+       CASE prior WHEN 1 THEN 'closed' WHEN 2 THEN 'determined' WHEN 3 THEN 'settled'
+                  WHEN 4 THEN 'finalized' END AS prior_status, is_current
+FROM s WHERE stage IS NOT NULL AND stage < prior
+"""
+
+MARKET_HISTORY_SCD2_SQL = f"""
+WITH c AS (
+  SELECT *, CASE WHEN lag(ingested_at) OVER w IS NULL
+                   OR event_ticker IS DISTINCT FROM lag(event_ticker) OVER w
+                   OR status IS DISTINCT FROM lag(status) OVER w
+                   OR result IS DISTINCT FROM lag(result) OVER w
+                   OR last_price IS DISTINCT FROM lag(last_price) OVER w
+                   OR close_time IS DISTINCT FROM lag(close_time) OVER w THEN 1 ELSE 0 END AS new_run
+  FROM ({COUNTED_MARKETS}) t WINDOW w AS (PARTITION BY market_ticker ORDER BY ingested_at)),
+v AS (SELECT *, sum(new_run) OVER (PARTITION BY market_ticker ORDER BY ingested_at) AS version
+      FROM c),
+r AS (SELECT market_ticker, CAST(version AS INTEGER) AS version, event_ticker, status, result,
+             last_price, close_time, ingested_at AS valid_from FROM v WHERE new_run = 1)
+SELECT *, lead(valid_from) OVER (PARTITION BY market_ticker ORDER BY version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY market_ticker ORDER BY version) IS NULL AS is_current
+FROM r
+"""
+
+HORIZON_CALIBRATION_SQL = f"""
+WITH t AS (SELECT s.*, h.hours FROM ({SCORED}) s,
+           (VALUES (1), (24), (168)) h(hours) WHERE close_time IS NOT NULL),
+m AS (SELECT t.market_ticker, t.hours, t.category, t.y,
+             arg_max(c.last_price, c.ingested_at) AS lp
+      FROM t JOIN ({COUNTED_MARKETS}) c
+        ON c.market_ticker = t.market_ticker AND c.last_price IS NOT NULL
+       AND c.ingested_at <= t.close_time - to_hours(t.hours)
+      GROUP BY t.market_ticker, t.hours, t.category, t.y)
+SELECT category, CAST(hours AS INTEGER) AS horizon_hours, count(*) AS markets,
+       CAST(sum(CAST(lp * 10000 AS HUGEINT)) AS DOUBLE) / 1000000 / count(*) AS avg_forecast,
+       CAST(sum((CAST(lp * 10000 AS HUGEINT) - y * 1000000) * (CAST(lp * 10000 AS HUGEINT) - y * 1000000))
+            AS DOUBLE) / 1000000000000 / count(*) AS avg_brier
+FROM m GROUP BY category, hours
+"""
+
+_DIFFERS = " OR ".join(f"a.{f.column} IS DISTINCT FROM b.{f.column}" for f in MARKET_FIELDS)
+
+MARKETS_CHANGED_SINCE_SQL = f"""
+WITH a AS ({STAGED_MARKETS}),
+b AS (SELECT * FROM ({TYPED_MARKETS}) t WHERE ingested_at <= TIMESTAMP '2026-03-01 00:00:00'
+      QUALIFY row_number() OVER (PARTITION BY market_ticker
+                                 ORDER BY ingested_at DESC, batch_id DESC, raw_json DESC) = 1)
+SELECT a.market_ticker, CASE WHEN b.market_ticker IS NULL THEN 'insert' ELSE 'update' END
+         AS change_type, a.ingested_at, a.status, a.last_price, a.result
+FROM a LEFT JOIN b ON a.market_ticker = b.market_ticker
+WHERE a.market_ticker IS NOT NULL AND a.ingested_at > TIMESTAMP '2026-03-01 00:00:00'
+  AND (b.market_ticker IS NULL OR {_DIFFERS})
+"""
+
+STREAMING_SNAPSHOT_COUNTS_HOURLY_SQL = """
+WITH t AS (SELECT date_trunc('hour', ingested_at) AS h,
+                  CASE WHEN json_valid(raw_json) AND json_type(raw_json) = 'OBJECT'
+                       THEN json_extract_string(raw_json, '$.ticker') END AS ticker
+           FROM raw_markets)
+SELECT h AS window_start, h + INTERVAL 1 HOUR AS window_end, count(*) AS snapshots,
+       count(DISTINCT ticker) AS markets
+FROM t GROUP BY h
+"""
+
+STREAMING_LATEST_MARKET_STATE_SQL = f"""
+SELECT market_ticker, status, last_price, result, close_time, ingested_at, batch_id
+FROM ({STAGED_MARKETS}) m
+"""
+
+STREAMING_NEW_RESOLUTIONS_SQL = f"""
+SELECT market_ticker, ingested_at AS resolved_at, result, last_price
+FROM ({TYPED_MARKETS}) t
+WHERE market_ticker IS NOT NULL AND status IN ({_in_list(RESOLVED_STATUSES)})
+  AND result IN ('yes', 'no')
+QUALIFY row_number() OVER (PARTITION BY market_ticker ORDER BY ingested_at, batch_id, raw_json) = 1
+"""
+
+COLUMN_NULL_RATES_STAGED_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'events' AS table_name, {_q(c)} AS column_name, count(*) AS rows, "
+     f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+     f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) AS null_fraction "
+     f"FROM ({STAGED_EVENTS}) e"
+     for c in [f.column for f in EVENT_FIELDS] + ["ingested_at", "batch_id"]]
+    + [f"SELECT 'markets', {_q(c)}, count(*), count(*) FILTER (WHERE {c} IS NULL), "
+       f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) FROM ({STAGED_MARKETS}) m"
+       for c in [f.column for f in MARKET_FIELDS] + ["ingested_at", "batch_id"]])
+
+INGEST_LEDGER_ROLLUP_SQL = """
+WITH raw AS (
+  SELECT 'events' AS pipeline, max(ingested_at) AS ts, count(*) AS n FROM raw_events
+  UNION ALL SELECT 'markets', max(ingested_at), count(*) FROM raw_markets),
+derived AS (SELECT * FROM raw WHERE n > 0)
+SELECT coalesce(d.pipeline, l.pipeline) AS pipeline,
+       CASE WHEN d.pipeline IS NOT NULL THEN d.ts ELSE l.last_processed_ts END AS last_processed_ts,
+       CASE WHEN d.pipeline IS NOT NULL THEN d.ts ELSE l.last_successful_run END AS last_successful_run,
+       CASE WHEN d.pipeline IS NOT NULL THEN d.n ELSE l.records_processed END AS records_processed,
+       CASE WHEN d.pipeline IS NOT NULL THEN 'SUCCESS' ELSE l.status END AS status
+FROM derived d FULL OUTER JOIN ingest_ledger l ON d.pipeline = l.pipeline
+"""
+
+WRITE_NDJSON_STAGE_SQL = """
+SELECT CASE WHEN regexp_matches(raw_json, '[\\r\\n]') AND json_valid(raw_json)
+            THEN regexp_replace(raw_json, '[\\r\\n]+', ' ', 'g') ELSE raw_json END AS record
+FROM raw_markets
+"""
+
+REFRESH_MARTS_SQL = f"""
+SELECT 'market_details' AS table_name, count(*) AS row_count FROM ({SCORED}) s
+UNION ALL SELECT 'calibration_summary', count(DISTINCT category) FROM ({SCORED}) s
+UNION ALL SELECT 'calibration_buckets', count(*) FROM (
+  SELECT DISTINCT category, {_bucket('CAST(p_u AS DECIMAL(38,0)) / 1000000')} FROM ({SCORED}) s) b
+"""
+
+_CHECKS_SQL = [
+    ("events", "event_ticker", "unique", "error",
+     f"(SELECT count(*) FROM (SELECT event_ticker FROM ({STAGED_EVENTS}) e WHERE event_ticker IS NOT NULL "
+     f"GROUP BY event_ticker HAVING count(*) > 1))"),
+    ("events", "event_ticker", "not_null", "error",
+     f"(SELECT count(*) FROM ({STAGED_EVENTS}) e WHERE event_ticker IS NULL)"),
+    ("events", "series_ticker", "not_null", "error",
+     f"(SELECT count(*) FROM ({STAGED_EVENTS}) e WHERE series_ticker IS NULL)"),
+    ("events", "category", "not_null", "error",
+     f"(SELECT count(*) FROM ({STAGED_EVENTS}) e WHERE category IS NULL)"),
+    ("events", "category", "accepted_values", "warn",
+     f"(SELECT count(DISTINCT category) FROM ({STAGED_EVENTS}) e "
+     f"WHERE category NOT IN ({_in_list(EVENT_CATEGORIES)}))"),
+    ("events", "title", "not_null", "error",
+     f"(SELECT count(*) FROM ({STAGED_EVENTS}) e WHERE title IS NULL)"),
+    ("markets", "market_ticker", "unique", "error",
+     f"(SELECT count(*) FROM (SELECT market_ticker FROM ({STAGED_MARKETS}) m "
+     f"WHERE market_ticker IS NOT NULL GROUP BY market_ticker HAVING count(*) > 1))"),
+    ("markets", "market_ticker", "not_null", "error",
+     f"(SELECT count(*) FROM ({STAGED_MARKETS}) m WHERE market_ticker IS NULL)"),
+    ("markets", "event_ticker", "not_null", "error",
+     f"(SELECT count(*) FROM ({STAGED_MARKETS}) m WHERE event_ticker IS NULL)"),
+    ("markets", "event_ticker", "relationships", "warn",
+     f"(SELECT count(*) FROM ({STAGED_MARKETS}) m WHERE event_ticker IS NOT NULL AND event_ticker "
+     f"NOT IN (SELECT event_ticker FROM ({STAGED_EVENTS}) e WHERE event_ticker IS NOT NULL))"),
+    ("markets", "status", "not_null", "error",
+     f"(SELECT count(*) FROM ({STAGED_MARKETS}) m WHERE status IS NULL)"),
+    ("markets", "status", "accepted_values", "error",
+     f"(SELECT count(DISTINCT status) FROM ({STAGED_MARKETS}) m "
+     f"WHERE status NOT IN ({_in_list(MARKET_STATUSES)}))"),
+    ("markets", "result", "accepted_values", "warn",
+     f"(SELECT count(DISTINCT result) FROM ({STAGED_MARKETS}) m "
+     f"WHERE result NOT IN ({_in_list(MARKET_RESULTS)}))"),
+    ("markets", "close_time", "not_null", "error",
+     f"(SELECT count(*) FROM ({STAGED_MARKETS}) m WHERE close_time IS NULL)"),
+]
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i} AS check_id, {_q(t)} AS table_name, {_q(c)} AS column_name, {_q(k)} AS check_name, "
+    f"{_q(sev)} AS severity, {sub} AS failures, "
+    f"CASE WHEN {sub} = 0 THEN 'pass' ELSE {_q(sev)} END AS status"
+    for i, (t, c, k, sev, sub) in enumerate(_CHECKS_SQL, start=1))
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "type_markets": TYPE_MARKETS_SQL,
@@ -423,4 +746,33 @@ REFERENCE_SQL: dict[str, str] = {
     "event_category_changes": EVENT_CATEGORY_CHANGES_SQL,
     "settlement_latency": SETTLEMENT_LATENCY_SQL,
     "calibration_by_market_type": CALIBRATION_BY_MARKET_TYPE_SQL,
+    "brier_skill_score_by_category": BRIER_SKILL_SCORE_BY_CATEGORY_SQL,
+    "brier_confidence_intervals": BRIER_CONFIDENCE_INTERVALS_SQL,
+    "log_loss_by_category": LOG_LOSS_BY_CATEGORY_SQL,
+    "volume_weighted_calibration": VOLUME_WEIGHTED_CALIBRATION_SQL,
+    "expected_calibration_error_by_category": EXPECTED_CALIBRATION_ERROR_BY_CATEGORY_SQL,
+    "brier_decomposition_by_category": BRIER_DECOMPOSITION_BY_CATEGORY_SQL,
+    "category_accuracy_ranking": CATEGORY_ACCURACY_RANKING_SQL,
+    "daily_closing_market_counts": DAILY_CLOSING_MARKET_COUNTS_SQL,
+    "rolling_30d_brier": ROLLING_30D_BRIER_SQL,
+    "market_lifetime_stats": MARKET_LIFETIME_STATS_SQL,
+    "bid_ask_spread_by_category": BID_ASK_SPREAD_BY_CATEGORY_SQL,
+    "exclusive_event_overround": EXCLUSIVE_EVENT_OVERROUND_SQL,
+    "exclusive_event_multiple_yes": EXCLUSIVE_EVENT_MULTIPLE_YES_SQL,
+    "late_event_arrivals": LATE_EVENT_ARRIVALS_SQL,
+    "largest_price_moves": LARGEST_PRICE_MOVES_SQL,
+    "stale_snapshot_replays": STALE_SNAPSHOT_REPLAYS_SQL,
+    "market_history_scd2": MARKET_HISTORY_SCD2_SQL,
+    "horizon_calibration": HORIZON_CALIBRATION_SQL,
+    "markets_changed_since": MARKETS_CHANGED_SINCE_SQL,
+    "streaming_snapshot_counts_hourly": STREAMING_SNAPSHOT_COUNTS_HOURLY_SQL,
+    "streaming_latest_market_state": STREAMING_LATEST_MARKET_STATE_SQL,
+    "streaming_calibration_summary": CALIBRATION_SUMMARY_SQL,
+    "streaming_new_resolutions": STREAMING_NEW_RESOLUTIONS_SQL,
+    "market_current_state_upsert": STAGE_MARKETS_SQL,
+    "column_null_rates_staged": COLUMN_NULL_RATES_STAGED_SQL,
+    "ingest_ledger_rollup": INGEST_LEDGER_ROLLUP_SQL,
+    "write_ndjson_stage": WRITE_NDJSON_STAGE_SQL,
+    "refresh_marts": REFRESH_MARTS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
 }

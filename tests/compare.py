@@ -12,6 +12,20 @@ import duckdb
 TABLES = ("raw_markets", "raw_events", "response_pages", "landing_lines", "ingest_ledger")
 
 
+class Approx(float):
+    """A float that compares equal to floats within a relative tolerance."""
+
+    def __eq__(self, other):
+        if not isinstance(other, float):
+            return False
+        return math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-12)
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    __hash__ = float.__hash__
+
+
 def normalize(value):
     if value is None:
         return None
@@ -20,7 +34,7 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9) + 0.0
+        return Approx(value + 0.0)
     if isinstance(value, decimal.Decimal):
         return round(float(value), 9) + 0.0
     if isinstance(value, int):
@@ -32,9 +46,17 @@ def normalize(value):
     return value
 
 
+def _sort_key(row):
+    # Order by the non-float values first, then by floats rounded coarsely, so
+    # that rows equal within tolerance land in the same position.
+    exact = tuple(repr(v) for v in row if not isinstance(v, Approx))
+    approx = tuple(round(float(v), 6) for v in row if isinstance(v, Approx))
+    return exact, approx
+
+
 def rows_of(values) -> list[tuple]:
     out = [tuple(normalize(v) for v in row) for row in values]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
@@ -51,8 +73,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
-    from collections import Counter
-    ca, cb = Counter(a), Counter(b)
-    only_a = list((ca - cb).elements())[:limit]
-    only_b = list((cb - ca).elements())[:limit]
-    return f"only spark ({sum((ca - cb).values())}): {only_a}\nonly reference ({sum((cb - ca).values())}): {only_b}"
+    if len(a) != len(b):
+        return f"row counts differ: spark {len(a)}, reference {len(b)}"
+    bad = [(x, y) for x, y in zip(a, b) if x != y][:limit]
+    return "first differing rows (spark, reference): " + repr(bad)
