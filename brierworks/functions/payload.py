@@ -75,9 +75,6 @@ MARKET_FIELDS: tuple[Field, ...] = (
     Field("settlement_value", "settlement_value", "decimal(10,4)"),
 )
 
-LOAD_COLUMNS = ("ingested_at", "batch_id")
-
-
 def field_by_column(fields: tuple[Field, ...], column: str) -> Field:
     for f in fields:
         if f.column == column:

@@ -10,14 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brierworks.functions.scoring import (BRIER_UNITS, PROB_UNITS, brier_units, exact_mean,
-                                          outcome_units, prob_units, probability_bucket,
-                                          rounded_mean)
-
-DETAIL_COLUMNS = ("market_ticker", "event_ticker", "title", "category", "probability_bucket",
-                  "predicted_prob", "actual_outcome", "brier_score", "close_time", "volume",
-                  "close_date", "close_year", "close_month", "close_day")
-
+from brierworks.functions.scoring import (BRIER_UNITS, PROB_UNITS, brier_units, outcome_units,
+                                          prob_units, probability_bucket, rounded_mean)
 
 def unit_sums() -> list:
     """Exact sums shared by the calibration aggregates (over scored columns)."""
@@ -116,8 +110,3 @@ def grouped_calibration(scored: DataFrame, by: list[str], count_name: str,
     if with_volume:
         cols.append("total_volume")
     return agg.select(*cols)
-
-
-def mean_brier_exact(n: str = "_n", total: str = "_sum_b"):
-    """Unrounded mean Brier score from :func:`unit_sums` output."""
-    return exact_mean(F.col(total), F.col(n), BRIER_UNITS)

@@ -169,3 +169,37 @@ def test_volume_deciles_cover_scored_markets(spark, small_dir):
     assert all(1 <= r["volume_decile"] <= 10 for r in rows)
     for a, b in zip(rows, rows[1:]):
         assert a["max_volume"] <= b["min_volume"]
+
+
+def test_generic_checks(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", None), (None, "z"), ("c", "")],
+                               "k string, v string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    assert quality.check_not_null(df, "v").count() == 1
+    assert [tuple(r) for r in quality.check_unique(df, "k").collect()] == [("a", 2)]
+    got = {tuple(r) for r in quality.check_accepted_values(df, "v", ("x", "y")).collect()}
+    assert got == {("z", 1), ("", 1)}
+    orphans = {r["k"] for r in quality.check_relationship(df, "k", parent, "k").collect()}
+    assert orphans == {"b", "c"}
+
+
+def test_calibration_error_and_calendar_parts(spark):
+    df = spark.createDataFrame([(0.25, 1, dt.datetime(2026, 2, 28, 23, 59)),
+                                (0.5, 0, None)],
+                               "predicted_prob double, actual_outcome int, close_time timestamp_ntz")
+    assert df.agg(aggregates.calibration_error()).first()[0] == 0.125
+    parts = aggregates.calendar_parts(df, "close_time", "close").orderBy("predicted_prob").collect()
+    assert (parts[0]["close_date"], parts[0]["close_year"], parts[0]["close_month"],
+            parts[0]["close_day"]) == (dt.date(2026, 2, 28), 2026, 2, 28)
+    assert parts[1]["close_date"] is None and parts[1]["close_day"] is None
+
+
+def test_publish_view_and_table(spark, tmp_root):
+    from brierworks.sources import tables
+    df = spark.createDataFrame([(1,)], "x int")
+    tables.publish(df, "published_view", "view")
+    assert spark.table("published_view").count() == 1
+    written = tables.publish(df, "published_table", "table", tmp_root)
+    assert written.count() == 1 and spark.table("published_table").count() == 1
+    with pytest.raises(ValueError):
+        tables.publish(df, "x", "table")
