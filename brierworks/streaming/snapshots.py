@@ -8,8 +8,8 @@ micro-batch with neither loss nor double counting:
   raw_json)`` grouped by key; an older or stale arrival never beats the state;
 - hourly counts: a streaming count per (hour window, ticker) with no watermark,
   so late rows always land in their own window;
-- first resolution per market: ``applyInPandasWithState`` remembers which
-  markets were emitted; output goes to an append-only file sink (exactly once).
+- first resolution per market: each micro-batch appends alerts for markets not
+  alerted before, as its own output partition (exactly once on retry).
 
 Derived tables (current state, calibration summary, hourly counts) are
 republished by overwrite after every micro-batch from the aggregation's complete
@@ -18,30 +18,22 @@ output, which makes a retried micro-batch harmless.
 
 from __future__ import annotations
 
-import sys
-
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from brierworks.functions.payload import MARKET_FIELDS, field_by_column, parse_payload, typed_value
 from brierworks.functions.scoring import RESOLVED_STATUSES
 from brierworks.operators import aggregates, scoring
 from brierworks.operators.audits import payload_key
+from brierworks.operators.staging import latest_per_key
 from brierworks.operators.typing import type_events, type_markets
 from brierworks.session import fresh_dir
+from brierworks.sources.files import path_exists
 from brierworks.sources.tables import RAW_SCHEMA
 
 
-# Functions of this module run in Python workers; ship them by value so that
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def raw_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw snapshot log (folder of Parquet files) read as a stream."""
@@ -177,46 +169,57 @@ RESOLUTION_SCHEMA = ("market_ticker string, resolved_at timestamp_ntz, result st
                      "last_price decimal(10,4)")
 
 
-def _emit_first(key, frames, state):
-    """Emit the earliest resolving snapshot of a market once, ever."""
-    if state.exists:
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    if rows.empty:
-        return
-    first = rows.sort_values(["ingested_at", "batch_id", "raw_json"], kind="mergesort").iloc[:1]
-    state.update((True,))
-    yield pd.DataFrame({
-        "market_ticker": first["market_ticker"].values,
-        "resolved_at": first["ingested_at"].values,
-        "result": first["result"].values,
-        "last_price": first["last_price"].values,
-    })
+def _resolving(batch: DataFrame) -> DataFrame:
+    """Snapshots that resolve their market (resolved status, yes/no result)."""
+    v = parse_payload(F.col("raw_json"))
+    cols = {c: typed_value(v, field_by_column(MARKET_FIELDS, c))
+            .cast(field_by_column(MARKET_FIELDS, c).dtype).alias(c)
+            for c in ("market_ticker", "status", "result", "last_price")}
+    typed = batch.select("ingested_at", "batch_id", "raw_json", *cols.values())
+    return typed.where(F.col("market_ticker").isNotNull()
+                       & F.col("status").isin(*RESOLVED_STATUSES)
+                       & F.col("result").isin("yes", "no"))
 
 
 def new_resolutions(spark: SparkSession, markets_folder: str, out: str,
                     file_glob: str | None = None, checkpoint: str | None = None,
                     max_files_per_trigger: int | None = None) -> str:
-    """Append one alert per market the first time it loads resolved yes/no."""
+    """Append one alert per market the first time it loads resolved yes/no.
+
+    Each micro-batch keeps the earliest resolving snapshot per market (by
+    ``ingested_at``, ``batch_id``, payload text), drops markets already alerted in
+    earlier micro-batches (an anti-join against the output, which AQE broadcasts
+    while it is small) and writes the rest as the micro-batch's own partition of
+    the output. Earlier partitions are never rewritten (append-only); a retried
+    micro-batch overwrites only its own partition, so no alert is duplicated.
+    """
     path = f"{out}/new_resolutions"
     stream = raw_log_stream(spark, markets_folder, file_glob, max_files_per_trigger)
-    v = parse_payload(F.col("raw_json"))
-    fields = {c: typed_value(v, field_by_column(MARKET_FIELDS, c))
-              for c in ("market_ticker", "status", "result", "last_price")}
-    typed = stream.select("ingested_at", "batch_id", "raw_json",
-                          *[col.cast(field_by_column(MARKET_FIELDS, c).dtype).alias(c)
-                            for c, col in fields.items()])
-    resolving = typed.where(F.col("market_ticker").isNotNull()
-                            & F.col("status").isin(*RESOLVED_STATUSES)
-                            & F.col("result").isin("yes", "no"))
-    alerts = resolving.groupBy("market_ticker").applyInPandasWithState(
-        _emit_first, outputStructType=RESOLUTION_SCHEMA, stateStructType="emitted boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    run_to_end(alerts.writeStream.format("parquet").outputMode("append").option("path", path),
+    order = [F.col("ingested_at").asc(), F.col("batch_id").asc(), F.col("raw_json").asc()]
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        first = latest_per_key(_resolving(batch), "market_ticker", order)
+        alerts = first.select("market_ticker", F.col("ingested_at").alias("resolved_at"),
+                              "result", "last_price")
+        if path_exists(spark, path):
+            emitted = (spark.read.parquet(path).where(F.col("epoch") < epoch_id)
+                       .select(F.col("market_ticker").alias("_seen")))
+            alerts = alerts.join(emitted, F.col("market_ticker") == F.col("_seen"), "left_anti")
+        (alerts.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+
+    run_to_end(stream.writeStream.foreachBatch(handle),
                checkpoint or f"{out}/_checkpoints/new_resolutions")
     return path
 
 
+def read_resolutions(spark: SparkSession, path: str) -> DataFrame:
+    """All alerts written so far (columns of :data:`RESOLUTION_SCHEMA`)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], RESOLUTION_SCHEMA)
+    return spark.read.parquet(path).select("market_ticker", "resolved_at", "result", "last_price")
+
+
 # -- jobs over a folder of tables -------------------------------------------
 
 def streaming_snapshot_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -245,4 +248,4 @@ def streaming_new_resolutions(spark: SparkSession, root: str) -> DataFrame:
     """First resolution alert per market from the snapshot stream."""
     path = new_resolutions(spark, root, fresh_dir(spark, "stream-resolutions"),
                            file_glob="raw_markets.parquet")
-    return spark.read.schema(RESOLUTION_SCHEMA).parquet(path)
+    return read_resolutions(spark, path)

@@ -94,7 +94,7 @@ def test_new_resolutions_once_per_market(spark, small_dir, tmp_path):
     snapshots.new_resolutions(spark, src, out, max_files_per_trigger=1)
     _stage_folder(spark, src, paths, 3)
     path = snapshots.new_resolutions(spark, src, out, max_files_per_trigger=1)
-    got = spark.read.schema(snapshots.RESOLUTION_SCHEMA).parquet(path)
+    got = snapshots.read_resolutions(spark, path)
     assert got.count() == got.select("market_ticker").distinct().count()
     typed = typing.type_markets(raw, keep_raw=True).where(
         F.col("market_ticker").isNotNull() & F.col("status").isin(*RESOLVED_STATUSES)
