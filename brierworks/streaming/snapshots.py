@@ -6,14 +6,15 @@ micro-batch with neither loss nor double counting:
 
 - newest raw row per key: a streaming ``max`` of ``(ingested_at, batch_id,
   raw_json)`` grouped by key; an older or stale arrival never beats the state;
-- hourly counts: a streaming count per (hour window, ticker) with no watermark,
-  so late rows always land in their own window;
+- hourly counts: a streaming count per (hour, ticker) with no watermark, so late
+  rows always land in their own hour; changed totals update only the days they
+  touch;
 - first resolution per market: each micro-batch appends alerts for markets not
   alerted before, as its own output partition (exactly once on retry).
 
-Derived tables (current state, calibration summary, hourly counts) are
-republished by overwrite after every micro-batch from the aggregation's complete
-output, which makes a retried micro-batch harmless.
+Current state and the calibration summary are republished by overwrite after
+every micro-batch from the aggregation's complete output, which makes a retried
+micro-batch harmless.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from brierworks.operators import aggregates, scoring
 from brierworks.operators.audits import payload_key
 from brierworks.operators.staging import latest_per_key
 from brierworks.operators.typing import type_events, type_markets
-from brierworks.session import fresh_dir
+from brierworks.session import fresh_dir, work_root
 from brierworks.sources.files import path_exists
 from brierworks.sources.tables import RAW_SCHEMA
 
@@ -140,29 +141,71 @@ def calibration_summary_stream(spark: SparkSession, markets_folder: str, events_
 
 # -- hourly snapshot counts -------------------------------------------------
 
+PAIR_SCHEMA = "window_start timestamp_ntz, market_ticker string, n bigint, day date"
+HOURLY_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, snapshots bigint, "
+                 "markets bigint, day date")
+
+
+def _overwrite_days(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+
+
 def snapshot_counts_hourly(spark: SparkSession, markets_folder: str, out: str,
                            file_glob: str | None = None, checkpoint: str | None = None,
                            max_files_per_trigger: int | None = None) -> str:
-    """Snapshots and distinct markets per hour of load time; returns its path."""
+    """Snapshots and distinct markets per hour of load time; returns its path.
+
+    A streaming count per (hour, ticker), with no watermark so that late rows
+    always count in their own hour, runs in update mode: each micro-batch sees only
+    the pairs whose totals changed. Those absolute totals replace the stored pairs
+    of the days they touch (a pairs table partitioned by day), and the hourly rows
+    of just those days are rebuilt. Work per micro-batch follows the days it
+    touches, not the length of the history, and replaying a micro-batch writes the
+    same totals again.
+    """
+    work_root(spark)  # checkpoint() below needs the shared checkpoint folder
     path = f"{out}/snapshot_counts_hourly"
+    pairs_path = f"{out}/_hourly_pairs"
     stream = raw_log_stream(spark, markets_folder, file_glob, max_files_per_trigger)
     ticker = F.try_variant_get(parse_payload(F.col("raw_json")), "$['ticker']", "string")
     per_ticker = (stream.withColumn("market_ticker", ticker)
-                  .groupBy(F.window("ingested_at", "1 hour").alias("w"), "market_ticker")
+                  .groupBy(F.window("ingested_at", "1 hour").start.alias("window_start"),
+                           "market_ticker")
                   .agg(F.count(F.lit(1)).alias("n")))
 
-    def build(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("w").agg(
+    def handle(changed: DataFrame, epoch_id: int) -> None:
+        changed = changed.withColumn("day", F.to_date("window_start"))
+        if path_exists(spark, pairs_path):
+            days = changed.select("day").distinct()
+            stored = (spark.read.schema(PAIR_SCHEMA).parquet(pairs_path)
+                      .join(F.broadcast(days), "day", "left_semi")
+                      .join(changed.select("window_start", "market_ticker"),
+                            ["window_start", "market_ticker"], "left_anti"))
+            merged = stored.unionByName(changed.select(*stored.columns))
+        else:
+            merged = changed.select("window_start", "market_ticker", "n", "day")
+        # Cut the lineage to the stored partitions before overwriting them.
+        merged = merged.checkpoint(eager=True)
+        _overwrite_days(merged, pairs_path)
+        hourly = merged.groupBy("day", "window_start").agg(
             F.sum("n").cast("bigint").alias("snapshots"),
-            F.count("market_ticker").cast("bigint").alias("markets"),
-        ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                 "snapshots", "markets")
+            F.count("market_ticker").cast("bigint").alias("markets"))
+        _overwrite_days(hourly.select(
+            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+            "snapshots", "markets", "day"), path)
 
-    run_to_end(per_ticker.writeStream.outputMode("complete").foreachBatch(republish(path, build)),
+    run_to_end(per_ticker.writeStream.outputMode("update").foreachBatch(handle),
                checkpoint or f"{out}/_checkpoints/snapshot_counts_hourly")
     return path
 
 
+def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], HOURLY_SCHEMA).drop("day")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(path).drop("day")
+
+
 # -- first resolution alerts ------------------------------------------------
 
 RESOLUTION_SCHEMA = ("market_ticker string, resolved_at timestamp_ntz, result string, "
@@ -226,7 +269,7 @@ def streaming_snapshot_counts_hourly(spark: SparkSession, root: str) -> DataFram
     """Hourly snapshot and market counts of the streamed market log."""
     path = snapshot_counts_hourly(spark, root, fresh_dir(spark, "stream-hourly"),
                                   file_glob="raw_markets.parquet")
-    return spark.read.parquet(path)
+    return read_hourly_counts(spark, path)
 
 
 def streaming_latest_market_state(spark: SparkSession, root: str) -> DataFrame:

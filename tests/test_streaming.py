@@ -62,6 +62,8 @@ def test_latest_state_matches_staging_across_restarts(spark, market_slices, tmp_
 def test_hourly_counts_match_batch(spark, market_slices, tmp_path):
     raw, paths = market_slices
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _stage_folder(spark, src, paths, 2)
+    snapshots.snapshot_counts_hourly(spark, src, out, max_files_per_trigger=1)
     _stage_folder(spark, src, paths, 4)
     path = snapshots.snapshot_counts_hourly(spark, src, out, max_files_per_trigger=1)
     typed = typing.type_markets(raw)
@@ -69,7 +71,7 @@ def test_hourly_counts_match_batch(spark, market_slices, tmp_path):
             .agg(F.count(F.lit(1)).alias("snapshots"),
                  F.count_distinct("market_ticker").alias("markets"))
             .select("w.start", "w.end", "snapshots", "markets"))
-    assert spark_rows(spark.read.parquet(path)) == spark_rows(want)
+    assert spark_rows(snapshots.read_hourly_counts(spark, path)) == spark_rows(want)
 
 
 def test_calibration_summary_stream_matches_batch(spark, small_dir, tmp_path):
