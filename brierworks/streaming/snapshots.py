@@ -147,7 +147,8 @@ HOURLY_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, snapshot
 
 
 def _overwrite_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the day partitions present in ``df``; one writer per day."""
+    (df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
@@ -174,7 +175,7 @@ def snapshot_counts_hourly(spark: SparkSession, markets_folder: str, out: str,
                            "market_ticker")
                   .agg(F.count(F.lit(1)).alias("n")))
 
-    def handle(changed: DataFrame, epoch_id: int) -> None:
+    def merge(changed: DataFrame) -> None:
         changed = changed.withColumn("day", F.to_date("window_start"))
         if path_exists(spark, pairs_path):
             days = changed.select("day").distinct()
@@ -182,11 +183,10 @@ def snapshot_counts_hourly(spark: SparkSession, markets_folder: str, out: str,
                       .join(F.broadcast(days), "day", "left_semi")
                       .join(changed.select("window_start", "market_ticker"),
                             ["window_start", "market_ticker"], "left_anti"))
-            merged = stored.unionByName(changed.select(*stored.columns))
+            # Cut the lineage to the stored partitions before overwriting them.
+            merged = stored.unionByName(changed.select(*stored.columns)).checkpoint(eager=True)
         else:
-            merged = changed.select("window_start", "market_ticker", "n", "day")
-        # Cut the lineage to the stored partitions before overwriting them.
-        merged = merged.checkpoint(eager=True)
+            merged = changed.select("window_start", "market_ticker", "n", "day").persist()
         _overwrite_days(merged, pairs_path)
         hourly = merged.groupBy("day", "window_start").agg(
             F.sum("n").cast("bigint").alias("snapshots"),
@@ -194,6 +194,15 @@ def snapshot_counts_hourly(spark: SparkSession, markets_folder: str, out: str,
         _overwrite_days(hourly.select(
             "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
             "snapshots", "markets", "day"), path)
+        merged.unpersist()
+
+    def handle(changed: DataFrame, epoch_id: int) -> None:
+        # The micro-batch feeds two writes; keep it so the aggregation runs once.
+        changed.persist()
+        try:
+            merge(changed)
+        finally:
+            changed.unpersist()
 
     run_to_end(per_ticker.writeStream.outputMode("update").foreachBatch(handle),
                checkpoint or f"{out}/_checkpoints/snapshot_counts_hourly")
