@@ -147,3 +147,34 @@ def test_landing_ingest_exactly_once(spark, tmp_path):
     assert all(len(b) == 1 for b in per_file.values())
     rejected = spark.read.parquet(os.path.join(out, "rejected_files.parquet")).collect()
     assert [r["file_name"] for r in rejected] == ["stage/markets/bad.ndjson"]
+
+
+def test_calibration_summary_stream_retracts(spark, tmp_path):
+    import json
+
+    t0, t1 = dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 2)
+
+    def write(folder, name, rows):
+        df = spark.createDataFrame([(t, b, json.dumps(p)) for t, b, p in rows], tables.RAW_SCHEMA)
+        staging_dir = os.path.join(str(tmp_path), "w", name)
+        df.coalesce(1).write.parquet(staging_dir)
+        part = [f for f in os.listdir(staging_dir) if f.endswith(".parquet")][0]
+        os.link(os.path.join(staging_dir, part), os.path.join(folder, f"{name}.parquet"))
+
+    msrc, esrc, out = str(tmp_path / "m"), str(tmp_path / "e"), str(tmp_path / "out")
+    os.makedirs(msrc)
+    os.makedirs(esrc)
+    resolved = {"status": "settled", "result": "yes", "last_price": 80,
+                "close_time": "2026-01-05T00:00:00Z"}
+    write(esrc, "e1", [(t0, "b1", {"event_ticker": "E1", "category": "Climate"})])
+    write(msrc, "m1", [(t0, "b1", {"ticker": "A", "event_ticker": "E1", **resolved}),
+                       (t0, "b1", {"ticker": "B", "event_ticker": "E1", **resolved})])
+    path = snapshots.calibration_summary_stream(spark, msrc, esrc, out)
+    first = {r["category"]: r["total_markets"] for r in spark.read.parquet(path).collect()}
+    assert first == {"Climate": 2}
+    # A newer snapshot of A is unresolved; the event moves to another category.
+    write(msrc, "m2", [(t1, "b2", {"ticker": "A", "event_ticker": "E1", "status": "open"})])
+    write(esrc, "e2", [(t1, "b2", {"event_ticker": "E1", "category": "Weather"})])
+    path = snapshots.calibration_summary_stream(spark, msrc, esrc, out)
+    second = {r["category"]: r["total_markets"] for r in spark.read.parquet(path).collect()}
+    assert second == {"Weather": 1}
