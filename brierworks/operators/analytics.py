@@ -40,11 +40,12 @@ def _mean_outcome() -> F.Column:
 def ranked_top(df: DataFrame, order: list, n: int, rank_name: str) -> DataFrame:
     """First ``n`` rows by ``order`` with their 1-based position.
 
-    Planned as a partial per-partition limit before a single small final sort.
+    ``orderBy().limit()`` plans a top-``n`` per partition merged into one final
+    top-``n``, so no task ever sorts more than ``n`` rows per input partition; the
+    positions are then numbered over those ``n`` rows only.
     """
-    w = Window.orderBy(*order)
-    return (df.withColumn(rank_name, F.row_number().over(w).cast("int"))
-            .where(F.col(rank_name) <= n))
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_markets_by_volume(categorized: DataFrame, n: int = 100) -> DataFrame:

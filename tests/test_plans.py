@@ -84,3 +84,11 @@ def test_hot_event_join_is_split_by_skew_handling(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_top_k_reports_use_partial_top_n(spark, small_dir):
+    from brierworks.plans import history
+    for job in (reports.top_markets_by_volume, reports.top_events_by_market_count,
+                history.largest_price_moves):
+        plan = job(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+        assert "TakeOrderedAndProject" in plan
