@@ -288,3 +288,20 @@ def test_history_windows_share_one_shuffle(spark, small_dir):
     plan = history_jobs.market_price_history(spark, small_dir)._jdf.queryExecution() \
         .executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_bootstrap_is_repeatable_and_matches_analytic_error(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    one = {r["category"]: tuple(r) for r in models.bootstrap_brier_intervals(spark, folder).collect()}
+    two = {r["category"]: tuple(r) for r in models.bootstrap_brier_intervals(spark, folder).collect()}
+    assert one == two
+    ci = {r["category"]: r for r in core.score_markets(spark, folder).groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"), F.stddev_samp("brier_score").alias("sd")).collect()}
+    checked = 0
+    for category, row in one.items():
+        n, sd = ci[category]["n"], ci[category]["sd"]
+        if n >= 100 and sd:
+            boot_se = row[5]
+            assert 0.7 * sd / math.sqrt(n) <= boot_se <= 1.3 * sd / math.sqrt(n)
+            checked += 1
+    assert checked >= 1
