@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,3 +204,26 @@ def test_publish_view_and_table(spark, tmp_root):
     assert written.count() == 1 and spark.table("published_table").count() == 1
     with pytest.raises(ValueError):
         tables.publish(df, "x", "table")
+
+
+def test_daily_refresh_into_its_own_warehouse(spark, small_dir, tmp_path):
+    import shutil
+    warehouse = str(tmp_path / "warehouse")
+    os.makedirs(warehouse)
+    for name in ("raw_events", "raw_markets", "response_pages", "ingest_ledger"):
+        store = os.path.join(warehouse, f"{name}.parquet")
+        if name.startswith("raw_"):
+            # A raw log stored as a folder of batches, as the loader writes it.
+            spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write \
+                .partitionBy("batch_id").parquet(store)
+        else:
+            shutil.copy(os.path.join(small_dir, f"{name}.parquet"), store)
+    counts = {r[0]: r[1] for r in marts.daily_refresh(
+        spark, warehouse, out=warehouse, events_batch="e-new", markets_batch="m-new",
+        load_time=dt.datetime(2026, 4, 1)).collect()}
+    raw_m = spark.read.schema("ingested_at timestamp_ntz, batch_id string, raw_json string") \
+        .parquet(os.path.join(warehouse, "raw_markets.parquet"))
+    base = spark.read.parquet(os.path.join(small_dir, "raw_markets.parquet")).count()
+    assert raw_m.count() == base + counts["raw_markets"]
+    assert counts["market_details"] == spark.read.parquet(
+        os.path.join(warehouse, "market_details.parquet")).count()
