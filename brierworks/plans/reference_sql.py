@@ -21,20 +21,24 @@ def _q(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-def _field_sql(f: Field) -> str:
+def _field_expr(f: Field) -> str:
     path = _q("$." + f.key)
     kind = f"json_type(j, {path})"
     text = f"json_extract_string(j, {path})"
     if f.dtype == "string":
-        return f"{text} AS {f.column}"
+        return text
     if f.dtype == "boolean":
-        return f"CASE WHEN {kind} = 'BOOLEAN' THEN {text} = 'true' END AS {f.column}"
+        return f"CASE WHEN {kind} = 'BOOLEAN' THEN {text} = 'true' END"
     if f.dtype == "timestamp_ntz":
         return (f"CASE WHEN {kind} = 'VARCHAR' THEN TRY_CAST(regexp_replace({text}, "
-                f"'(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') AS TIMESTAMP) END AS {f.column}")
+                f"'(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') AS TIMESTAMP) END")
     dec = f.dtype.upper()
     return (f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') "
-            f"THEN TRY_CAST(trim({text}) AS {dec}) END AS {f.column}")
+            f"THEN TRY_CAST(trim({text}) AS {dec}) END")
+
+
+def _field_sql(f: Field) -> str:
+    return f"{_field_expr(f)} AS {f.column}"
 
 
 def _typed(table: str, fields: tuple[Field, ...]) -> str:
@@ -711,6 +715,27 @@ QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"CASE WHEN {sub} = 0 THEN 'pass' ELSE {_q(sev)} END AS status"
     for i, (t, c, k, sev, sub) in enumerate(_CHECKS_SQL, start=1))
 
+def _failures(pipeline: str, table: str, key: str, fields) -> list[str]:
+    out = []
+    for f in fields:
+        if f.dtype == "string":
+            continue
+        path = _q("$." + f.key)
+        out.append(
+            f"SELECT {_q(pipeline)} AS pipeline, batch_id, ingested_at, "
+            f"json_extract_string(j, {_q('$.' + key)}) AS key_value, {_q(f.column)} AS field, "
+            f"CAST(json_extract(j, {path}) AS VARCHAR) AS raw_value "
+            f"FROM (SELECT *, CASE WHEN json_valid(raw_json) AND json_type(raw_json) = 'OBJECT' "
+            f"THEN raw_json END AS j FROM {table}) src "
+            f"WHERE json_type(j, {path}) IS NOT NULL AND json_type(j, {path}) <> 'NULL' "
+            f"AND ({_field_expr(f)}) IS NULL")
+    return out
+
+
+TYPE_CONVERSION_FAILURES_SQL = "\nUNION ALL\n".join(
+    _failures("events", "raw_events", "event_ticker", EVENT_FIELDS)
+    + _failures("markets", "raw_markets", "ticker", MARKET_FIELDS))
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "type_markets": TYPE_MARKETS_SQL,
@@ -775,4 +800,5 @@ REFERENCE_SQL: dict[str, str] = {
     "write_ndjson_stage": WRITE_NDJSON_STAGE_SQL,
     "refresh_marts": REFRESH_MARTS_SQL,
     "quality_report": QUALITY_REPORT_SQL,
+    "type_conversion_failures": TYPE_CONVERSION_FAILURES_SQL,
 }
