@@ -12,19 +12,20 @@ micro-batch with neither loss nor double counting:
 - first resolution per market: each micro-batch appends alerts for markets not
   alerted before, as its own output partition (exactly once on retry).
 
-Current state and the calibration summary are republished by overwrite after
-every micro-batch from the aggregation's complete output, which makes a retried
-micro-batch harmless.
+Stateful aggregations run in update mode: a micro-batch emits only the keys whose
+state changed, and :func:`upsert_partitions` merges them into a table partitioned
+by day or by a hash bucket of the key, rewriting only the partitions they touch.
+The emitted rows carry absolute values (newest row, total count), so a retried
+micro-batch writes the same result again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brierworks.functions.payload import MARKET_FIELDS, field_by_column, parse_payload, typed_value
+from brierworks.functions.payload import (EVENT_FIELDS, MARKET_FIELDS, field_by_column, parse_payload,
+                                          typed_value)
 from brierworks.functions.scoring import RESOLVED_STATUSES
 from brierworks.operators import aggregates, scoring
 from brierworks.operators.audits import payload_key
@@ -73,72 +74,136 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def republish(path: str, build: Callable[[DataFrame], DataFrame]):
-    """foreachBatch function that overwrites ``path`` with ``build(batch)``."""
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        _overwrite(build(batch), path)
-    return handle
+def upsert_partitions(spark: SparkSession, path: str, changed: DataFrame, keys: list[str],
+                      partition_col: str, schema: str) -> DataFrame:
+    """Replace the rows of ``changed``'s keys in the table at ``path``.
+
+    Only partitions present in ``changed`` are read and rewritten (dynamic
+    partition overwrite, one writer per partition). Keys compare NULL-safe. The
+    merged rows are checkpointed before their partitions are overwritten, since a
+    job cannot overwrite the files it reads. Returns the merged partitions.
+    """
+    if path_exists(spark, path):
+        parts = changed.select(partition_col).distinct()
+        stored = (spark.read.schema(schema).parquet(path)
+                  .join(F.broadcast(parts), partition_col, "left_semi"))
+        incoming = changed.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            eq = F.col(k).eqNullSafe(F.col(f"_in_{k}"))
+            cond = eq if cond is None else cond & eq
+        kept = stored.join(incoming, cond, "left_anti")
+        merged = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
+    else:
+        merged = changed
+    (merged.repartition(partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    return merged
+
+
+def key_bucket(key, buckets: int):
+    """Stable hash bucket of a (possibly NULL) key, for partitioning state tables."""
+    return F.pmod(F.xxhash64(F.coalesce(key.cast("string"), F.lit("\u0000null"))),
+                  F.lit(buckets)).cast("int")
 
 
 # -- current market state ---------------------------------------------------
 
 STATE_COLUMNS = ("market_ticker", "status", "last_price", "result", "close_time",
                  "ingested_at", "batch_id")
+STATE_SCHEMA = ("market_ticker string, status string, last_price decimal(10,4), result string, "
+                "close_time timestamp_ntz, ingested_at timestamp_ntz, batch_id string, bucket int")
 
 
 def latest_market_state(spark: SparkSession, markets_folder: str, out: str,
                         file_glob: str | None = None, checkpoint: str | None = None,
-                        max_files_per_trigger: int | None = None) -> str:
-    """Keep the current state of every market; returns the state table's path."""
+                        max_files_per_trigger: int | None = None, buckets: int = 64) -> str:
+    """Keep the current state of every market; returns the state table's path.
+
+    The newest raw row per ticker lives in the streaming state; in update mode a
+    micro-batch emits only tickers whose newest row changed, and those rows are
+    typed and upserted into the state table (partitioned by a hash bucket of the
+    ticker), rewriting only the buckets they fall in.
+    """
+    work_root(spark)  # the upsert checkpoints merged rows
     path = f"{out}/market_state"
     stream = raw_log_stream(spark, markets_folder, file_glob, max_files_per_trigger)
     state = newest_per_key(stream, "markets")
 
-    def build(batch: DataFrame) -> DataFrame:
-        return type_markets(_winners(batch, "markets")).select(*STATE_COLUMNS)
+    def handle(changed: DataFrame, epoch_id: int) -> None:
+        rows = type_markets(_winners(changed, "markets")).select(*STATE_COLUMNS)
+        rows = rows.withColumn("bucket", key_bucket(F.col("market_ticker"), buckets))
+        upsert_partitions(spark, path, rows, ["market_ticker"], "bucket", STATE_SCHEMA)
 
-    run_to_end(state.writeStream.outputMode("complete").foreachBatch(republish(path, build)),
+    run_to_end(state.writeStream.outputMode("update").foreachBatch(handle),
                checkpoint or f"{out}/_checkpoints/market_state")
     return path
 
 
+def read_market_state(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(path).select(*STATE_COLUMNS)
+
+
 # -- calibration summary ----------------------------------------------------
 
+def _staged_schema(fields) -> str:
+    cols = [f"{f.column} {f.dtype}" for f in fields]
+    return ", ".join(cols + ["ingested_at timestamp_ntz", "batch_id string", "bucket int"])
+
+
 def calibration_summary_stream(spark: SparkSession, markets_folder: str, events_folder: str,
                                out: str, markets_glob: str | None = None,
                                events_glob: str | None = None, checkpoint: str | None = None,
-                               max_files_per_trigger: int | None = None) -> str:
+                               max_files_per_trigger: int | None = None,
+                               buckets: int = 64) -> str:
     """Keep the per-category calibration summary current; returns its path.
 
-    Markets that leave the scored set (a newer unresolved snapshot, a changed
-    event category) drop out because the summary is rebuilt from the current
-    state of every key after each micro-batch.
+    The newest raw row per market and per event lives in the streaming state. In
+    update mode each micro-batch emits the keys whose newest row changed; they are
+    typed once and upserted into staged-market and staged-event tables (only the
+    touched hash buckets are rewritten). The summary is then rebuilt from the
+    staged tables, so a market that leaves the scored set (a newer unresolved
+    snapshot, an event whose category changed) drops out of its old category.
     """
+    work_root(spark)
     path = f"{out}/calibration_summary"
+    markets_path, events_path = f"{out}/_staged_markets", f"{out}/_staged_events"
+    markets_schema, events_schema = _staged_schema(MARKET_FIELDS), _staged_schema(EVENT_FIELDS)
     markets = raw_log_stream(spark, markets_folder, markets_glob, max_files_per_trigger) \
         .withColumn("pipeline", F.lit("markets"))
     events = raw_log_stream(spark, events_folder, events_glob, max_files_per_trigger) \
         .withColumn("pipeline", F.lit("events"))
     state = newest_per_key(markets.unionByName(events))
 
-    def build(batch: DataFrame) -> DataFrame:
-        staged_m = type_markets(_winners(batch, "markets"))
-        staged_e = type_events(_winners(batch, "events"))
-        scored = scoring.score_markets(staged_m, staged_e)
-        return aggregates.order_summary(aggregates.summarize_scores(scored))
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
+    def handle(changed: DataFrame, epoch_id: int) -> None:
+        changed.persist()
         try:
-            _overwrite(build(batch), path)
+            m = type_markets(_winners(changed, "markets"))
+            e = type_events(_winners(changed, "events"))
+            upsert_partitions(spark, markets_path,
+                              m.withColumn("bucket", key_bucket(F.col("market_ticker"), buckets)),
+                              ["market_ticker"], "bucket", markets_schema)
+            upsert_partitions(spark, events_path,
+                              e.withColumn("bucket", key_bucket(F.col("event_ticker"), buckets)),
+                              ["event_ticker"], "bucket", events_schema)
         finally:
-            batch.unpersist()
+            changed.unpersist()
+        staged_m = _read_staged(spark, markets_path, markets_schema)
+        staged_e = _read_staged(spark, events_path, events_schema)
+        scored = scoring.score_markets(staged_m, staged_e)
+        _overwrite(aggregates.order_summary(aggregates.summarize_scores(scored)), path)
 
-    run_to_end(state.writeStream.outputMode("complete").foreachBatch(handle),
+    run_to_end(state.writeStream.outputMode("update").foreachBatch(handle),
                checkpoint or f"{out}/_checkpoints/calibration_summary")
     return path
 
 
+def _read_staged(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).drop("bucket")
+    return spark.read.schema(schema).parquet(path).drop("bucket")
+
+
 # -- hourly snapshot counts -------------------------------------------------
 
 PAIR_SCHEMA = "window_start timestamp_ntz, market_ticker string, n bigint, day date"
@@ -175,32 +240,20 @@ def snapshot_counts_hourly(spark: SparkSession, markets_folder: str, out: str,
                            "market_ticker")
                   .agg(F.count(F.lit(1)).alias("n")))
 
-    def merge(changed: DataFrame) -> None:
-        changed = changed.withColumn("day", F.to_date("window_start"))
-        if path_exists(spark, pairs_path):
-            days = changed.select("day").distinct()
-            stored = (spark.read.schema(PAIR_SCHEMA).parquet(pairs_path)
-                      .join(F.broadcast(days), "day", "left_semi")
-                      .join(changed.select("window_start", "market_ticker"),
-                            ["window_start", "market_ticker"], "left_anti"))
-            # Cut the lineage to the stored partitions before overwriting them.
-            merged = stored.unionByName(changed.select(*stored.columns)).checkpoint(eager=True)
-        else:
-            merged = changed.select("window_start", "market_ticker", "n", "day").persist()
-        _overwrite_days(merged, pairs_path)
-        hourly = merged.groupBy("day", "window_start").agg(
-            F.sum("n").cast("bigint").alias("snapshots"),
-            F.count("market_ticker").cast("bigint").alias("markets"))
-        _overwrite_days(hourly.select(
-            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-            "snapshots", "markets", "day"), path)
-        merged.unpersist()
-
     def handle(changed: DataFrame, epoch_id: int) -> None:
         # The micro-batch feeds two writes; keep it so the aggregation runs once.
         changed.persist()
         try:
-            merge(changed)
+            merged = upsert_partitions(spark, pairs_path,
+                                       changed.withColumn("day", F.to_date("window_start")),
+                                       ["window_start", "market_ticker"], "day", PAIR_SCHEMA)
+            hourly = merged.groupBy("day", "window_start").agg(
+                F.sum("n").cast("bigint").alias("snapshots"),
+                F.count("market_ticker").cast("bigint").alias("markets"))
+            _overwrite_days(hourly.select(
+                "window_start",
+                (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                "snapshots", "markets", "day"), path)
         finally:
             changed.unpersist()
 
@@ -285,7 +338,7 @@ def streaming_latest_market_state(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every market kept from the snapshot stream."""
     path = latest_market_state(spark, root, fresh_dir(spark, "stream-state"),
                                file_glob="raw_markets.parquet")
-    return spark.read.parquet(path)
+    return read_market_state(spark, path)
 
 
 def streaming_calibration_summary(spark: SparkSession, root: str) -> DataFrame:

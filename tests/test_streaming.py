@@ -54,7 +54,7 @@ def test_latest_state_matches_staging_across_restarts(spark, market_slices, tmp_
     snapshots.latest_market_state(spark, src, out, max_files_per_trigger=1)
     _stage_folder(spark, src, paths, 4)
     path = snapshots.latest_market_state(spark, src, out, max_files_per_trigger=1)
-    got = spark_rows(spark.read.parquet(path))
+    got = spark_rows(snapshots.read_market_state(spark, path))
     want = spark_rows(staging.stage_markets(raw).select(*snapshots.STATE_COLUMNS))
     assert got == want
 
