@@ -183,3 +183,44 @@ def test_status_filter_is_optional(spark, tmp_root):
     everything = ingest.load_increment(spark, pg, led, "markets",
                                        os.path.join(tmp_root, "d.parquet"), "B", T)
     assert (only_closed.rows, everything.rows) == (1, 2)
+
+
+def _line_is_bad(line: str) -> bool:
+    text = line.strip(" \t\r\n\x0b\x0c")
+    if not text:
+        return False
+    repeated = []
+
+    def hook(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            repeated.append(True)
+        return dict(pairs)
+
+    try:
+        value = json.loads(text, object_pairs_hook=hook)
+    except ValueError:
+        return True
+    return bool(repeated) or not isinstance(value, dict)
+
+
+def test_landing_validation_matches_strict_parser(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    lines = tables.read_landing_lines(spark, folder)
+    want = {}
+    for r in lines.collect():
+        f = want.setdefault(r["file_name"], {"lines": 0, "blank": 0, "bad": 0, "first": None})
+        f["lines"] += 1
+        if not r["line"].strip(" \t\r\n\x0b\x0c"):
+            f["blank"] += 1
+        elif _line_is_bad(r["line"]):
+            f["bad"] += 1
+            f["first"] = r["line_no"] if f["first"] is None else min(f["first"], r["line_no"])
+    got = {r["file_name"]: r for r in ingest.validate_landing_files(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    assert any(w["bad"] for w in want.values())
+    for name, w in want.items():
+        g = got[name]
+        assert (g["lines"], g["blank_lines"], g["records"], g["bad_lines"], g["first_bad_line"]) == (
+            w["lines"], w["blank"], w["lines"] - w["blank"], w["bad"], w["first"]), name
+        assert g["status"] == ("rejected" if w["bad"] else "accepted")
