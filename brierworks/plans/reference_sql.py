@@ -736,6 +736,18 @@ TYPE_CONVERSION_FAILURES_SQL = "\nUNION ALL\n".join(
     _failures("events", "raw_events", "event_ticker", EVENT_FIELDS)
     + _failures("markets", "raw_markets", "ticker", MARKET_FIELDS))
 
+PAYLOAD_KEY_INVENTORY_SQL = f"""
+WITH r AS (SELECT 'events' AS pipeline, raw_json FROM raw_events
+           UNION ALL SELECT 'markets', raw_json FROM raw_markets),
+o AS (SELECT * FROM r WHERE json_valid(raw_json) AND json_type(raw_json) = 'OBJECT'),
+k AS (SELECT pipeline, raw_json, unnest(json_keys(raw_json)) AS key_name FROM o)
+SELECT pipeline, key_name, count(*) AS rows_present,
+       count(*) FILTER (WHERE json_type(raw_json, '$."' || key_name || '"') = 'NULL') AS rows_null,
+       CASE WHEN pipeline = 'markets' THEN key_name IN ({_in_list(f.key for f in MARKET_FIELDS)})
+            ELSE key_name IN ({_in_list(f.key for f in EVENT_FIELDS)}) END AS known
+FROM k GROUP BY pipeline, key_name
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "type_markets": TYPE_MARKETS_SQL,
@@ -801,4 +813,5 @@ REFERENCE_SQL: dict[str, str] = {
     "refresh_marts": REFRESH_MARTS_SQL,
     "quality_report": QUALITY_REPORT_SQL,
     "type_conversion_failures": TYPE_CONVERSION_FAILURES_SQL,
+    "payload_key_inventory": PAYLOAD_KEY_INVENTORY_SQL,
 }
