@@ -132,10 +132,12 @@ def typed_value(v: Column, f: Field) -> Column:
     if f.dtype == "boolean":
         text = raw_value_json(v, f.key)
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
-    kind = F.schema_of_variant(raw_value(v, f.key))
     if f.dtype == "timestamp_ntz":
-        return F.when(kind == "STRING", F.try_variant_get(v, path, "timestamp_ntz"))
+        # Only text converts: numbers, booleans, arrays and objects give NULL.
+        return F.try_variant_get(v, path, "timestamp_ntz")
     if f.dtype.startswith("decimal"):
+        # The variant cast would read a boolean as 1 or 0; booleans are not numbers.
+        kind = F.schema_of_variant(raw_value(v, f.key))
         return F.when(kind != "BOOLEAN", F.try_variant_get(v, path, f.dtype))
     raise ValueError(f"unsupported field type {f.dtype}")
 
