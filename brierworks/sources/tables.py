@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brierworks.sources import files
-
 # Append-only snapshot log (raw_events, raw_markets): one JSON record per row.
 RAW_SCHEMA = "ingested_at timestamp_ntz, batch_id string, raw_json string"
 
@@ -37,19 +35,21 @@ def read_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def spread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def spread(spark: SparkSession, df: DataFrame, path: str | None = None) -> DataFrame:
     """Spread a small input over all cores before the per-row parsing work.
 
     JSON parsing dominates the cost of a raw log. An input smaller than one scan
     split per core may arrive as one or two row groups and would be parsed by one
     or two tasks, so it is repartitioned round-robin. Larger inputs already scan
-    as many partitions and are left alone (no shuffle).
+    as many partitions and are left alone (no shuffle). The size is the planner's
+    estimate from the file listing the scan already made, so no extra listing of
+    the storage is needed.
     """
     cores = spark.sparkContext.defaultParallelism
     split = _conf_bytes(spark, "spark.sql.files.maxPartitionBytes", 128 * 1024 * 1024)
     try:
-        size = files.total_bytes(spark, path)
-    except Exception:  # unknown size: leave the scan as it is
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # no estimate available: leave the scan as it is
         return df
     return df.repartition(cores) if size < split * cores else df
 
