@@ -48,7 +48,7 @@ def spread(spark: SparkSession, df: DataFrame, path: str | None = None) -> DataF
     cores = spark.sparkContext.defaultParallelism
     split = _conf_bytes(spark, "spark.sql.files.maxPartitionBytes", 128 * 1024 * 1024)
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no estimate available: leave the scan as it is
         return df
     return df.repartition(cores) if size < split * cores else df
