@@ -27,6 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brierworks.functions.times import wall_clock
 from brierworks.functions.scoring import BRIER_UNITS, exact_mean
 from brierworks.operators.aggregates import unit_sums
 
@@ -171,7 +172,7 @@ def holdout_evaluation(scored: DataFrame, split) -> DataFrame:
     the mapping is an ordered pass over pooled points per category.
     """
     dated = scored.where(F.col("close_time").isNotNull())
-    cut = F.lit(split).cast("timestamp_ntz")
+    cut = wall_clock(split)
     train = dated.where(F.col("close_time") < cut)
     test = dated.where(F.col("close_time") >= cut)
 

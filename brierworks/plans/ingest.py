@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brierworks.functions.times import wall_clock
 from brierworks.functions.payload import MARKET_FIELDS, field_by_column, parse_payload, typed_value
 from brierworks.operators import ledger as ledger_ops
 from brierworks.session import fresh_dir
@@ -47,7 +48,7 @@ def select_incremental(records: DataFrame, pipeline: str, since: dt.datetime | N
         records = records.where(status.isin(*statuses))
     if since is None:
         return records
-    bound = F.lit(since).cast("timestamp_ntz")
+    bound = wall_clock(since)
     if pipeline == "markets":
         close = typed_value(parse_payload(F.col("record")), field_by_column(MARKET_FIELDS, "close_time"))
         return records.where(close >= bound)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from brierworks.functions.times import wall_clock
 from brierworks.sources.tables import RAW_SCHEMA
 
 
@@ -25,7 +26,7 @@ def stamp_batch(records: DataFrame, batch_id: str | Column,
                 ingested_at: dt.datetime | Column, record_col: str = "record") -> DataFrame:
     """Raw-log rows (``ingested_at``, ``batch_id``, ``raw_json``) for records."""
     b = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
-    t = ingested_at if isinstance(ingested_at, Column) else F.lit(ingested_at).cast("timestamp_ntz")
+    t = ingested_at if isinstance(ingested_at, Column) else wall_clock(ingested_at)
     return records.select(t.cast("timestamp_ntz").alias("ingested_at"), b.alias("batch_id"),
                           F.col(record_col).alias("raw_json"))
 

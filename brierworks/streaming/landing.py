@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brierworks.functions.times import utc_wall_clock
 from brierworks.sources.files import path_exists
 from brierworks.sources.ndjson import line_status, pipeline_of, strip_ws
 from brierworks.sources.tables import RAW_TABLES
@@ -37,7 +38,7 @@ def landing_stream(spark: SparkSession, landing_folder: str,
     path = F.col("_metadata.file_path")
     return df.select(
         F.regexp_extract(path, r"(stage/[^/]+/.+)$", 1).alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("modified_at"),
         F.col("value").alias("content"))
 
 

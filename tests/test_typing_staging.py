@@ -126,3 +126,18 @@ def test_staging_is_idempotent_and_partition_independent(spark, small_dir):
     assert a == sorted(map(tuple, shuffled.collect()), key=repr)
     distinct = typing.type_markets(raw).select("market_ticker").distinct().count()
     assert once.count() == distinct
+
+
+def test_wall_clock_ignores_session_time_zone(spark):
+    from brierworks.functions.times import utc_wall_clock, wall_clock
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.range(1).select(
+            wall_clock(dt.datetime(2026, 3, 8, 2, 30, 0, 123456)).alias("w"),
+            utc_wall_clock(F.timestamp_micros(F.lit(1767225600 * 1_000_000 + 5))).alias("u"),
+        ).first()
+        assert row["w"] == dt.datetime(2026, 3, 8, 2, 30, 0, 123456)
+        assert row["u"] == dt.datetime(2026, 1, 1, 0, 0, 0, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
