@@ -305,3 +305,12 @@ def test_bootstrap_is_repeatable_and_matches_analytic_error(spark, data_dir):
             assert 0.7 * sd / math.sqrt(n) <= boot_se <= 1.3 * sd / math.sqrt(n)
             checked += 1
     assert checked >= 1
+
+
+def test_price_change_of_extreme_prices_does_not_fail(spark):
+    rows = [(T[0], "b", {"ticker": "A", "last_price": 999999}),
+            (T[1], "b", {"ticker": "A", "last_price": -999999}),
+            (T[2], "b", {"ticker": "A", "last_price": -999990})]
+    typed = typing.type_markets(raw_frame(spark, rows), keep_raw=True)
+    got = [r["price_change"] for r in history.market_price_history(typed).orderBy("ingested_at").collect()]
+    assert got[0] is None and got[1] is None and float(got[2]) == 9.0
