@@ -28,9 +28,9 @@ PROB_UNITS = 10 ** 6        # predicted probability carries 6 decimal places
 BRIER_UNITS = 10 ** 12      # Brier score of such a probability carries 12
 
 
-def implied_probability(price_cents: Column) -> Column:
-    """Exact ``price / 100`` as ``decimal(12,6)``."""
-    return (price_cents.cast("decimal(10,4)") / F.lit(100)).cast("decimal(12,6)")
+def implied_probability(price: Column, scale: int = 100) -> Column:
+    """Exact ``price / scale`` as ``decimal(12,6)`` (prices in cents by default)."""
+    return (price.cast("decimal(10,4)") / F.lit(scale)).cast("decimal(12,6)")
 
 
 def encode_outcome(result: Column) -> Column:
