@@ -339,3 +339,11 @@ def calibration_by_volume_decile(scored: DataFrame, accuracy: int = 10000) -> Da
         *unit_sums(), F.min("volume").alias("min_volume"), F.max("volume").alias("max_volume"))
     return agg.select("volume_decile", F.col("_n").cast("bigint").alias("markets"),
                       "min_volume", "max_volume", *finish_means(agg))
+
+
+def calibration_by_strike_period(scored: DataFrame, events: DataFrame) -> DataFrame:
+    """Forecast accuracy per strike period of the market's event (``daily``,
+    ``weekly``, ``monthly``, ...); markets without a known event form the NULL group."""
+    periods = events.select(F.col("event_ticker").alias("_e"), "strike_period")
+    joined = scored.join(periods, F.col("event_ticker") == F.col("_e"), "left")
+    return grouped_calibration(joined, ["strike_period"], "markets")

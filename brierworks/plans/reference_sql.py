@@ -748,6 +748,12 @@ SELECT pipeline, key_name, count(*) AS rows_present,
 FROM k GROUP BY pipeline, key_name
 """
 
+CALIBRATION_BY_STRIKE_PERIOD_SQL = f"""
+SELECT e.strike_period, {_calibration_select('markets')}
+FROM ({SCORED}) s LEFT JOIN ({STAGED_EVENTS}) e ON s.event_ticker = e.event_ticker
+GROUP BY e.strike_period
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "type_markets": TYPE_MARKETS_SQL,
@@ -814,4 +820,5 @@ REFERENCE_SQL: dict[str, str] = {
     "quality_report": QUALITY_REPORT_SQL,
     "type_conversion_failures": TYPE_CONVERSION_FAILURES_SQL,
     "payload_key_inventory": PAYLOAD_KEY_INVENTORY_SQL,
+    "calibration_by_strike_period": CALIBRATION_BY_STRIKE_PERIOD_SQL,
 }

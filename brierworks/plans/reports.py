@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brierworks.operators import aggregates, analytics
+from brierworks.operators import aggregates, analytics, scoring
 from brierworks.plans.core import categorized_markets, scored_markets, staged
 
 
@@ -117,3 +117,9 @@ def calibration_by_market_type(spark: SparkSession, root: str) -> DataFrame:
 def calibration_by_volume_decile(spark: SparkSession, root: str) -> DataFrame:
     """Whether heavily traded markets are better calibrated than thin ones."""
     return analytics.calibration_by_volume_decile(scored_markets(spark, root))
+
+
+def calibration_by_strike_period(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast accuracy per event strike period (daily, weekly, monthly)."""
+    markets, events = staged(spark, root)
+    return analytics.calibration_by_strike_period(scoring.score_markets(markets, events), events)
