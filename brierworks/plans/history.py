@@ -76,3 +76,8 @@ def markets_changed_since(spark: SparkSession, root: str,
     """Change feed of markets inserted or changed after a load time."""
     fields = [f.column for f in MARKET_FIELDS]
     return history.markets_changed_since(tables.read_raw_markets(spark, root), since, fields)
+
+
+def result_flips(spark: SparkSession, root: str) -> DataFrame:
+    """Markets whose recorded yes/no result changed between snapshots."""
+    return history.result_flips(_typed_markets(spark, root))

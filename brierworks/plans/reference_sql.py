@@ -754,6 +754,14 @@ FROM ({SCORED}) s LEFT JOIN ({STAGED_EVENTS}) e ON s.event_ticker = e.event_tick
 GROUP BY e.strike_period
 """
 
+RESULT_FLIPS_SQL = f"""
+WITH c AS (SELECT * FROM ({COUNTED_MARKETS}) t WHERE result IN ('yes', 'no')),
+p AS (SELECT market_ticker, ingested_at AS changed_at,
+             lag(result) OVER (PARTITION BY market_ticker ORDER BY ingested_at) AS from_result,
+             result AS to_result, status FROM c)
+SELECT * FROM p WHERE from_result IS NOT NULL AND from_result <> to_result
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "type_markets": TYPE_MARKETS_SQL,
@@ -821,4 +829,5 @@ REFERENCE_SQL: dict[str, str] = {
     "type_conversion_failures": TYPE_CONVERSION_FAILURES_SQL,
     "payload_key_inventory": PAYLOAD_KEY_INVENTORY_SQL,
     "calibration_by_strike_period": CALIBRATION_BY_STRIKE_PERIOD_SQL,
+    "result_flips": RESULT_FLIPS_SQL,
 }

@@ -314,3 +314,15 @@ def test_price_change_of_extreme_prices_does_not_fail(spark):
     typed = typing.type_markets(raw_frame(spark, rows), keep_raw=True)
     got = [r["price_change"] for r in history.market_price_history(typed).orderBy("ingested_at").collect()]
     assert got[0] is None and got[1] is None and float(got[2]) == 9.0
+
+
+def test_result_flips_on_built_rows(spark):
+    rows = [(T[0], "b", {"ticker": "A", "status": "settled", "result": "yes"}),
+            (T[1], "b", {"ticker": "A", "status": "settled", "result": "void"}),
+            (T[2], "b", {"ticker": "A", "status": "finalized", "result": "no"}),
+            (T[3], "b", {"ticker": "A", "status": "finalized", "result": "no"}),
+            (T[3], "a", {"ticker": "A", "status": "finalized", "result": "yes"}),  # older batch at T3
+            (T[0], "b", {"ticker": "B", "status": "settled", "result": "no"})]
+    typed = typing.type_markets(raw_frame(spark, rows), keep_raw=True)
+    got = [tuple(r) for r in history.result_flips(typed).collect()]
+    assert got == [("A", T[2], "yes", "no", "finalized")]
