@@ -26,3 +26,19 @@ def utc_wall_clock(instant: Column) -> Column:
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.unix_micros(instant)
     return epoch + F.make_dt_interval(secs=(micros / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` clock reading,
+    computed from its calendar parts so that no time zone (and no daylight-saving
+    shift) enters."""
+    day = F.unix_date(F.to_date(ts)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with microsecond fraction
+    return (day * F.lit(86_400_000_000) + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("bigint"))
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """``end - start`` in hours (negative when ``end`` is earlier), zone-free."""
+    return (wall_micros(end) - wall_micros(start)) / F.lit(3.6e9)

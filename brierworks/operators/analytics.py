@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 from brierworks.functions.scoring import (BRIER_UNITS, PROB_UNITS, RESOLVED_STATUSES,
                                           brier_units, encode_outcome, exact_mean,
                                           implied_probability, outcome_units, rounded_mean)
+from brierworks.functions.times import hours_between
 from brierworks.operators.aggregates import (finish_means, grouped_calibration, reliability_table,
                                              unit_sums)
 
 
-def _hours_between(start, end):
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3.6e9)
-
-
 def _mean_brier() -> F.Column:
     return exact_mean(F.col("_sum_b"), F.col("_n"), BRIER_UNITS)
 
@@ -105,7 +102,7 @@ def exclusive_event_overround(markets: DataFrame, events: DataFrame) -> DataFram
 
 def market_lifetime_stats(categorized: DataFrame) -> DataFrame:
     ok = categorized.where(F.col("open_time").isNotNull() & F.col("close_time").isNotNull())
-    hours = _hours_between(F.col("open_time"), F.col("close_time"))
+    hours = hours_between(F.col("open_time"), F.col("close_time"))
     return (ok.withColumn("_h", hours).groupBy("category")
             .agg(F.count(F.lit(1)).cast("bigint").alias("markets"),
                  F.avg("_h").alias("avg_hours"), F.max("_h").alias("max_hours"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from brierworks.operators import audits, staging, typing
@@ -141,3 +142,18 @@ def test_wall_clock_ignores_session_time_zone(spark):
         assert row["u"] == dt.datetime(2026, 1, 1, 0, 0, 0, 5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_hours_between_ignores_daylight_saving(spark):
+    from brierworks.functions.times import hours_between
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 0, 0), dt.datetime(2026, 3, 8, 12, 0, 0, 500000))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        assert df.select(hours_between(F.col("a"), F.col("b"))).first()[0] == pytest.approx(
+            12 + 0.5 / 3600)
+        assert df.select(hours_between(F.col("b"), F.col("a"))).first()[0] == pytest.approx(
+            -(12 + 0.5 / 3600))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
