@@ -55,9 +55,12 @@ def select_incremental(records: DataFrame, pipeline: str, since: dt.datetime | N
     return records.where(F.col("fetched_at") >= bound)
 
 
-def default_load_time(pages: DataFrame, pipeline: str) -> dt.datetime:
-    """Latest fetch time of the pipeline's pages (the end of the extract)."""
-    row = pages.where(F.col("endpoint") == pipeline).agg(F.max("fetched_at")).first()
+def default_load_time(pages: DataFrame, pipeline: str | None) -> dt.datetime:
+    """Latest fetch time of the pipeline's pages, or of all pages when ``pipeline``
+    is None (the end of the extract)."""
+    if pipeline is not None:
+        pages = pages.where(F.col("endpoint") == pipeline)
+    row = pages.agg(F.max("fetched_at")).first()
     return row[0] if row and row[0] else dt.datetime(1970, 1, 1)
 
 
