@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brierworks.functions.categories import TICKER_RULES, classify_ticker
+from brierworks.functions.categories import TICKER_RULES, classify_ticker, resolve_category
 from brierworks.functions.scoring import (RESOLVED_STATUSES, brier_score, encode_outcome,
                                           implied_probability)
 
@@ -54,11 +54,11 @@ def attach_category(markets: DataFrame, events: DataFrame, rules=TICKER_RULES) -
     ``rule_category``.
     """
     joined = join_events(markets, events)
-    rule = classify_ticker(F.col("event_ticker"), rules)
-    return (joined
-            .withColumn("event_known", F.coalesce(F.col("event_known"), F.lit(False)))
-            .withColumn("rule_category", rule)
-            .withColumn("category", F.coalesce(F.col("event_category"), F.col("rule_category"))))
+    return joined.withColumns({
+        "event_known": F.coalesce(F.col("event_known"), F.lit(False)),
+        "rule_category": classify_ticker(F.col("event_ticker"), rules),
+        "category": resolve_category(F.col("event_category"), F.col("event_ticker"), rules),
+    })
 
 
 def score_markets(markets: DataFrame, events: DataFrame, statuses=RESOLVED_STATUSES,

@@ -379,13 +379,6 @@ FROM ({STAGED_MARKETS}) m JOIN first_resolved f USING (market_ticker)
 WHERE m.close_time IS NOT NULL
 """
 
-UNNEST_RESPONSE_PAGES_COUNTS_SQL = """
-SELECT page_id, count(*) AS records FROM response_pages,
-     unnest(CAST(json_extract(body, '$.' || endpoint) AS JSON[])) AS r(rec)
-WHERE json_valid(body) AND json_type(body, '$.' || endpoint) = 'ARRAY'
-GROUP BY page_id
-"""
-
 CALIBRATION_BY_MARKET_TYPE_SQL = f"""
 SELECT market_type, {_calibration_select('markets')},
        CAST(sum(volume) AS DECIMAL(30,0)) AS total_volume
