@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from brierworks.operators import ledger as ledger_ops
@@ -133,15 +134,24 @@ def test_landing_validation_rules(spark):
     }
 
 
-def test_unnest_row_count_law(spark, small_dir):
-    df = ingest.unnest_response_pages(spark, small_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_unnest_row_count_law(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    df = ingest.unnest_response_pages(spark, folder)
     per_page = {r[0]: r[1] for r in df.groupBy("page_id").count().collect()}
-    pages_df = tables.read_pages(spark, small_dir)
+    pages_df = tables.read_pages(spark, folder)
     for r in pages_df.collect():
-        body = json.loads(r["body"]) if r["body"].startswith("{") else {}
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            body = {}
         arr = body.get(r["endpoint"]) if isinstance(body, dict) else None
         expected = len(arr) if isinstance(arr, list) else 0
         assert per_page.get(r["page_id"], 0) == expected
+        if expected:
+            got = {x["position"]: json.loads(x["record"])
+                   for x in df.where(F.col("page_id") == r["page_id"]).collect()}
+            assert [got[i] for i in range(expected)] == arr
     assert df.where(F.col("record").isNull()).count() == 0
 
 
