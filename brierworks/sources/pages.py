@@ -26,10 +26,32 @@ def record_array(body, endpoint, endpoints=ENDPOINTS):
     return expr
 
 
+def record_texts(body, endpoint, endpoints=ENDPOINTS):
+    """The same array with each element's JSON text as written in the page
+    (numbers keep their form, e.g. ``14843.0``)."""
+    schema = "struct<" + ", ".join(f"`{name}`: array<string>" for name in endpoints) + ">"
+    parsed = F.from_json(body, schema)
+    expr = None
+    for name in endpoints:
+        arr = parsed[name]
+        expr = F.when(endpoint == name, arr) if expr is None else expr.when(endpoint == name, arr)
+    return expr
+
+
 def unnest_pages(pages: DataFrame, endpoints=ENDPOINTS) -> DataFrame:
-    """One row per record: page_id, extract_id, endpoint, page_no, position, record."""
-    arr = record_array(F.col("body"), F.col("endpoint"), endpoints)
-    return (pages.select("page_id", "extract_id", "endpoint", "page_no", "fetched_at",
-                         F.posexplode(arr).alias("position", "_rec"))
-            .select("page_id", "extract_id", "endpoint", "page_no", "fetched_at",
-                    F.col("position").cast("int"), F.to_json("_rec").alias("record")))
+    """One row per record: page_id, extract_id, endpoint, page_no, position, record.
+
+    Which records exist follows the parsed page (a VARIANT array); the record text
+    is the element as written when it is an object or array, so numbers keep their
+    form, and the element re-serialized otherwise.
+    """
+    values = record_array(F.col("body"), F.col("endpoint"), endpoints)
+    texts = record_texts(F.col("body"), F.col("endpoint"), endpoints)
+    zipped = F.arrays_zip(values.alias("v"), texts.alias("t"))
+    exploded = pages.select("page_id", "extract_id", "endpoint", "page_no", "fetched_at",
+                            F.posexplode(zipped).alias("position", "_e"))
+    written = F.col("_e.t")
+    as_written = written.startswith("{") | written.startswith("[")
+    record = F.when(as_written, written).otherwise(F.to_json(F.col("_e.v")))
+    return exploded.select("page_id", "extract_id", "endpoint", "page_no", "fetched_at",
+                           F.col("position").cast("int"), record.alias("record"))

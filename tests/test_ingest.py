@@ -234,3 +234,40 @@ def test_landing_validation_matches_strict_parser(spark, data_dir):
         assert (g["lines"], g["blank_lines"], g["records"], g["bad_lines"], g["first_bad_line"]) == (
             w["lines"], w["blank"], w["lines"] - w["blank"], w["bad"], w["first"]), name
         assert g["status"] == ("rejected" if w["bad"] else "accepted")
+
+
+def _close_time(value):
+    if not isinstance(value, str) or not value:
+        return None
+    try:
+        parsed = dt.datetime.fromisoformat(value)
+    except ValueError:
+        return None
+    return parsed.replace(tzinfo=None)
+
+
+def test_incremental_markets_match_brute_force(spark, data_dir, tmp_root):
+    folder = os.path.join(data_dir, "sf0.1")
+    pages_df = tables.read_pages(spark, folder)
+    ledger = tables.read_ledger(spark, folder)
+    mark = ledger.where("pipeline = 'markets'").first()["last_processed_ts"]
+    want = []
+    for r in pages_df.where("endpoint = 'markets'").collect():
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            continue
+        records = body.get("markets") if isinstance(body, dict) else None
+        if not isinstance(records, list):
+            continue
+        for rec in records:
+            close = _close_time(rec.get("close_time")) if isinstance(rec, dict) else None
+            if mark is None or (close is not None and close >= mark):
+                want.append(rec)
+    got = ingest.incremental_load_markets(spark, folder, out=tmp_root).collect()
+    assert len(got) == len(want)
+    def canon(value):
+        return json.dumps(value, sort_keys=True)
+
+    assert sorted(canon(json.loads(r["raw_json"])) for r in got) == sorted(canon(v) for v in want)
+    assert len({(r["batch_id"], r["ingested_at"]) for r in got}) == 1
