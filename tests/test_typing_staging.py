@@ -82,12 +82,16 @@ def test_non_object_payloads_give_null_fields(spark):
 
 def test_conversion_failures_listed_per_field(spark):
     markets = raw_frame(spark, [(T0, "b1", {"ticker": "M", "last_price": "abc", "volume": "12",
-                                            "close_time": "", "yes_bid": None})])
+                                            "close_time": "", "yes_bid": None,
+                                            "open_interest": 123456789012345678901234,
+                                            "no_bid": True})])
     events = raw_frame(spark, [(T0, "b1", {"event_ticker": "E", "mutually_exclusive": "yes"})])
     got = {(r["pipeline"], r["key_value"], r["field"], r["raw_value"])
            for r in audits.type_conversion_failures(with_pipeline(events, markets)).collect()}
     assert got == {("markets", "M", "last_price", '"abc"'),
                    ("markets", "M", "close_time", '""'),
+                   ("markets", "M", "open_interest", "123456789012345678901234"),
+                   ("markets", "M", "no_bid", "true"),
                    ("events", "E", "mutually_exclusive", '"yes"')}
 
 
