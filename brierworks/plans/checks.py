@@ -11,6 +11,7 @@ from brierworks.sources import tables
 
 
 def raw_union(spark: SparkSession, root: str) -> DataFrame:
+    """Both raw snapshot logs in one frame, with a ``pipeline`` column."""
     return tables.with_pipeline(tables.read_raw_events(spark, root),
                                 tables.read_raw_markets(spark, root))
 

@@ -18,6 +18,7 @@ def staged(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def scored_markets(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Scored resolved markets, optionally with ``extra`` categorized columns."""
     markets, events = staged(spark, root)
     return scoring.score_markets(markets, events, extra=extra)
 
