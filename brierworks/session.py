@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall-clock, adaptive execution with
 # skew-join splitting and partition coalescing, and no UI server.
@@ -40,11 +40,16 @@ def build_session(master: str | None = None, app_name: str = "brierworks",
     return builder.getOrCreate()
 
 
+# Folders that this process has written with :func:`materialize`, and only those.
+_written: set[str] = set()
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When it
-    is unset, creates a local folder and registers it as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When it is
+    unset on a local master, creates a local folder and registers it; on a cluster
+    executors could not share such a folder, so that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -53,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="brierworks-")
     sc.setCheckpointDir(local)
     # setCheckpointDir may add a per-application subfolder; use what it chose.
@@ -64,11 +71,27 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str, folder: str | None = None):
+def materialize(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet (under ``folder`` or a fresh work folder) and read it
     back: later steps reuse the written rows instead of recomputing them, and the
     lineage is cut, so a lost executor costs a re-read rather than a recompute."""
     spark = df.sparkSession
     path = f"{folder}/{name}.parquet" if folder else f"{fresh_dir(spark, name)}/{name}.parquet"
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    if not folder:
+        _written.add(path)
+        written.work_path = path
+    return written
+
+
+def release(df: DataFrame) -> None:
+    """Delete the work files behind a frame that :func:`materialize` returned, after
+    its last reader has run. Files of any other origin are left alone."""
+    path = getattr(df, "work_path", None)
+    if path in _written:
+        spark = df.sparkSession
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        files.delete(target.getParent(), True)
+        _written.discard(path)
