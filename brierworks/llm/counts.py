@@ -1,4 +1,4 @@
-"""Hashed counts over a whole corpus in arrays of fixed size."""
+"""How frequent hashed things are in a whole corpus, in arrays of fixed size."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-CELLS = 1 << 20
+CELLS = 1 << 22
 
 
 def cells(hashes: np.ndarray) -> np.ndarray:
@@ -17,23 +17,33 @@ def cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes.view(np.uint64) & np.uint64(CELLS - 1)).astype(np.int64)
 
 
-def summed_counts(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
-    """Sum of the arrays of ``CELLS`` counts that ``count(batch, total)`` fills, one a
-    task; a few tasks add them up first, so the driver receives a few arrays only."""
+def frequency_levels(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
+    """One byte a cell that grows with the logarithm of its count; 0 only for none.
+
+    ``count(batch, total)`` adds to the counts of one task; within a task a cell counts
+    to 255 at most. A few tasks add up the others, then one of them all, so the driver
+    receives a single array whatever the corpus.
+    """
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, dtype=np.int64)
+        total = np.zeros(CELLS, dtype=np.int32)
         for batch in batches:
             count(batch, total)
-        yield pa.RecordBatch.from_pydict({"counts": pa.array([total.astype(np.int32).tobytes()], pa.binary())})
+        yield _row(np.minimum(total, 255).astype(np.uint8))
 
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, dtype=np.int64)
-        for batch in batches:
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), dtype=np.int32)
-        yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
+    def add(kind: type) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(CELLS, dtype=np.uint32)
+            for batch in batches:
+                for counts in batch.column("counts"):
+                    total += np.frombuffer(counts.as_buffer(), dtype=kind)
+            yield _row(total if kind is np.uint8 else np.minimum(np.ceil(8 * np.log2(1 + total)), 255).astype(np.uint8))
+        return run
 
     width = max(1, math.isqrt(rows.sparkSession.sparkContext.defaultParallelism))
-    parts = rows.mapInArrow(fill, "counts binary").repartition(width).mapInArrow(add, "counts binary")
-    return sum((np.frombuffer(row["counts"], dtype=np.int64) for row in parts.collect()),
-               np.zeros(CELLS, dtype=np.int64))
+    result = (rows.mapInArrow(fill, "counts binary").repartition(width).mapInArrow(add(np.uint8), "counts binary")
+              .repartition(1).mapInArrow(add(np.uint32), "counts binary").first())
+    return np.frombuffer(result["counts"], dtype=np.uint8)
+
+
+def _row(counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"counts": pa.array([counts.tobytes()], pa.binary())})

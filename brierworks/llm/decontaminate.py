@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brierworks.llm.counts import cells, summed_counts
+from brierworks.llm.counts import cells, frequency_levels
 from brierworks.llm.tokens import NON_ALPHANUMERIC, hash_tokens, slices
 from brierworks.session import materialize
 
@@ -54,7 +54,7 @@ def contamination(docs: DataFrame, tests: DataFrame, window: int = 10, near_span
     """
     words = tests.select(F.col("item_id").cast("string").alias("item"), "text")
     index = materialize(build_index(docs, _term_filter(words)), "postings")
-    frequency = summed_counts(index.select("terms", "ends"), _count_terms)
+    frequency = frequency_levels(index.select("terms", "ends"), _count_terms)
     none = F.array().cast("array<string>")
     found = index.select("*", F.array().cast("array<int>").alias("hits"), none.alias("items"),
                          none.alias("near_items"))
@@ -109,7 +109,7 @@ def _term_filter(words: DataFrame) -> np.ndarray:
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for part in slices(batch, "text"):
             total[cells(hash_tokens(part.column("text"), NON_ALPHANUMERIC, fold_case=True)[0])] = 1
-    return summed_counts(words.select("text"), count) > 0
+    return frequency_levels(words.select("text"), count) > 0
 
 
 def _count_terms(batch: pa.RecordBatch, total: np.ndarray) -> None:

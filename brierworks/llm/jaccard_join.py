@@ -2,8 +2,8 @@
 
 A document's set holds its distinct word shingles. Two sets of sizes ``m`` and ``n``
 reach the wanted similarity only if they share at least ``T`` shingles, so one of the
-rarest ``n - T + 1`` shingles of each must be shared (the short inverted lists). The
-join runs in these steps:
+rarest ``n - T + 1`` shingles of each must be shared (the short inverted lists), and one
+more for each list beyond that number. The join runs in these steps:
 
 1. A fixed-size count sketch of all shingles of the corpus orders them by rarity.
    The order only decides how short the lists are; any order gives the same links.
@@ -33,11 +33,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brierworks.llm.components import connected_components
-from brierworks.llm.counts import cells, summed_counts
+from brierworks.llm.counts import cells, frequency_levels
 from brierworks.llm.runs import key_runs
 from brierworks.llm.tokens import BLANKS, hash_tokens, shingle_hashes, slices
 from brierworks.session import materialize, release
 
+# Short lists of a set beyond the number that any similar set must share one of.
+SPARE_LISTS = 2
+
 
 def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
                       group_sets: int = 4000) -> DataFrame:
@@ -74,7 +77,7 @@ def _rarity(texts: DataFrame, shingle_words: int) -> np.ndarray:
             words, bounds = hash_tokens(part.column("text"), BLANKS, fold_case=True)
             for start, stop in zip(bounds[:-1], bounds[1:]):
                 np.add.at(total, cells(shingle_hashes(words[start:stop], shingle_words)), 1)
-    return summed_counts(texts.select("text"), count)
+    return frequency_levels(texts.select("text"), count)
 
 
 def _describe_sets(texts: DataFrame, order: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
@@ -90,7 +93,7 @@ def _describe_sets(texts: DataFrame, order: np.ndarray, shingle_words: int, perc
                 sizes, keys, rare = [], [], []
                 for start, stop in zip(bounds[:-1], bounds[1:]):
                     found = shingle_hashes(words[start:stop], shingle_words)
-                    short = len(found) - least_overlap(len(found), percent) + 1 if len(found) else 0
+                    short = len(found) - least_overlap(len(found), percent) + 1 + SPARE_LISTS
                     ranked = np.lexsort((found, frequency[cells(found)]))[:short]
                     sizes.append(len(found))
                     keys.append(_set_key(found))
@@ -121,15 +124,24 @@ def _group_members(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
     """``(hub, low_part, high_part, part, set_key)``: the sets that meet in each group."""
     distinct = sets.where("n_shingles > 0").select("set_key", "n_shingles", "rare").dropDuplicates(["set_key"])
     lists = distinct.select("set_key", "n_shingles", F.explode("rare").alias("shingle"))
-    shared = lists.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+    common = lists.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+    shared = materialize(lists.join(common, "shingle"), "shared-lists")
     # Sizes of similar sets differ by at most one band; each band also takes the next one.
     band = F.floor(F.log(F.col("n_shingles")) / math.log(100 / (percent - 1)))
-    banded = lists.join(shared, "shingle").withColumn("band", F.explode(F.array(band, band - 1)))
+    banded = shared.withColumn("band", F.explode(F.array(band, band - 1)))
     hubs = (banded.groupBy("shingle", "band")
             .agg(F.min(F.struct("n_shingles", "set_key")).alias("hub"), F.count("*").alias("sets"))
-            .where("sets > 1").select("shingle", "band", F.col("hub.set_key").alias("hub")))
-    members = banded.join(hubs, ["shingle", "band"]).select("hub", "set_key").distinct()
-    parts = members.groupBy("hub").agg(F.ceil(F.count("*") / group_sets).cast("int").alias("parts"))
+            .where("sets > 1").select("shingle", "band", "sets", F.col("hub.set_key").alias("hub"),
+                                      F.col("hub.n_shingles").alias("hub_size")))
+    # A similar pair shares more than SPARE_LISTS lists (or all that it has). If no third
+    # set is on any of them, one of the two is the hub of all, so fewer lists than that
+    # between a set and a hub mean that they only meet by chance.
+    least = F.least(F.lit(SPARE_LISTS + 1), F.ceil(F.col("hub_size") * percent / 100))
+    members = (banded.join(hubs, ["shingle", "band"]).groupBy("hub", "hub_size", "set_key", "band")
+               .agg(F.count("*").alias("lists"), F.max("sets").alias("sets"))
+               .where((F.col("lists") >= least) | (F.col("sets") > 2)).select("hub", "set_key").distinct())
+    parts = (members.groupBy("hub").agg(F.count("*").alias("sets")).where("sets > 1")
+             .select("hub", F.ceil(F.col("sets") / group_sets).cast("int").alias("parts")))
     own = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
     return (members.join(parts, "hub").withColumn("part", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -139,34 +151,50 @@ def _group_members(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
 
 def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between set keys that connect each group's similar sets."""
-    wanted = members.select("set_key").distinct()
-    chosen = (sets.join(wanted, "set_key", "left_semi").groupBy("set_key")
-              .agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-              .select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_key").alias("chosen_key")))
-    read = texts.join(chosen, texts.doc_id.eqNullSafe(chosen.chosen_id)
-                      & (texts.text_key == chosen.chosen_key), "left_semi").select("text")
+    row_key = F.xxhash64("doc_id", "text_key")
+    chosen = materialize(sets.select("set_key", row_key.alias("row_key"))
+                         .join(members.select("set_key").distinct(), "set_key", "left_semi")
+                         .groupBy("set_key").agg(F.min("row_key").alias("row_key")), "chosen-rows")
+
+    def mark(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        total[cells(batch.column("row_key").to_numpy())] = 1
+
+    # Most texts are in no group: their cell is not marked and they are skipped unread.
+    marked = texts.sparkSession.sparkContext.broadcast(frequency_levels(chosen.select("row_key"), mark) > 0)
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marked.value[cells(batch.column("row_key").to_numpy())]))
             for part in slices(batch, "text"):
                 words, bounds = hash_tokens(part.column("text"), BLANKS, fold_case=True)
-                found = [shingle_hashes(words[a:b], shingle_words) for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_key(s) for s in found], pa.int64()),
-                     pa.array([s.tobytes() for s in found], pa.binary())], ["set_key", "shingles"])
+                found = [pack(shingle_hashes(words[a:b], shingle_words)) for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays([part.column("row_key"), pa.array(found, pa.binary())],
+                                                 ["row_key", "shingles"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_runs(batches, ["hub", "low_part", "high_part"]):
             held = dict(zip(group.column("set_key").to_pylist(), group.column("shingles")))
             keys = np.array(list(held), dtype=np.int64)
-            links = connecting_links([np.frombuffer(s.as_buffer(), np.uint64) for s in held.values()], percent)
+            links = connecting_links([unpack(s.as_buffer()) for s in held.values()], percent)
             if links:
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
 
-    full = read.mapInArrow(shingle, "set_key bigint, shingles binary")
-    return (members.join(full, "set_key").repartition("hub", "low_part", "high_part")
-            .sortWithinPartitions("hub", "low_part", "high_part").mapInArrow(search, "a bigint, b bigint"))
+    full = texts.select(row_key.alias("row_key"), "text").mapInArrow(shingle, "row_key bigint, shingles binary")
+    return (full.join(chosen, "row_key").select("set_key", "shingles").join(members, "set_key")
+            .repartition("hub", "low_part", "high_part").sortWithinPartitions("hub", "low_part", "high_part")
+            .mapInArrow(search, "a bigint, b bigint"))
+
+
+def pack(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: enough to compare the sets of one group."""
+    return np.ascontiguousarray(shingles.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def unpack(data: pa.Buffer) -> np.ndarray:
+    shingles = np.zeros((len(data) // 6, 8), dtype=np.uint8)
+    shingles[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return shingles.view(np.uint64).ravel()
 
 
 def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
