@@ -24,6 +24,7 @@ from brierworks.functions.scoring import (BRIER_UNITS, PROB_UNITS, RESOLVED_STAT
 from brierworks.functions.times import hours_between
 from brierworks.operators.aggregates import (finish_means, grouped_calibration, reliability_table,
                                              unit_sums)
+from brierworks.operators.scoring import attach_category
 
 
 def _mean_brier() -> F.Column:
@@ -91,10 +92,11 @@ def exclusive_event_overround(markets: DataFrame, events: DataFrame) -> DataFram
     me = events.where(F.col("mutually_exclusive") == F.lit(True)).select(
         F.col("event_ticker").alias("_e"))
     open_m = markets.where((F.col("status") == "open") & F.col("last_price").isNotNull())
-    joined = open_m.join(me, F.col("event_ticker") == F.col("_e"), "left_semi")
-    agg = joined.groupBy("event_ticker").agg(
+    # Sum by event first: a hot event is one row by the time of the join.
+    sums = open_m.groupBy("event_ticker").agg(
         F.count(F.lit(1)).cast("bigint").alias("open_markets"),
         F.sum(implied_probability(F.col("last_price"))).alias("_sum"))
+    agg = sums.join(me, F.col("event_ticker") == F.col("_e"), "left_semi")
     return agg.select("event_ticker", "open_markets",
                       F.col("_sum").cast("double").alias("price_sum"),
                       (F.col("_sum") - F.lit(1)).cast("double").alias("overround"))
@@ -271,10 +273,12 @@ def calibration_by_close_month(scored: DataFrame) -> DataFrame:
     return grouped_calibration(with_month, ["category", "close_month"], "markets")
 
 
-def calibration_by_event(scored: DataFrame) -> DataFrame:
-    agg = scored.groupBy("event_ticker").agg(
-        *unit_sums(), F.max("category").alias("category"),
-        F.sum("actual_outcome").alias("_yes"))
+def calibration_by_event(scored: DataFrame, events: DataFrame) -> DataFrame:
+    """Accuracy per event, from markets scored without a category; each event's category
+    is looked up once, after its markets are summed."""
+    sums = scored.groupBy("event_ticker").agg(
+        *unit_sums(), F.max("category").alias("category"), F.sum("actual_outcome").alias("_yes"))
+    agg = attach_category(sums, events)
     return agg.select(
         "event_ticker", "category", F.col("_n").cast("bigint").alias("markets"),
         F.col("_yes").cast("bigint").alias("yes_markets"),
@@ -286,11 +290,10 @@ def calibration_by_event(scored: DataFrame) -> DataFrame:
 def exclusive_event_multiple_yes(events: DataFrame, scored: DataFrame) -> DataFrame:
     me = events.where(F.col("mutually_exclusive") == F.lit(True)).select(
         F.col("event_ticker").alias("_e"))
-    joined = scored.join(me, F.col("event_ticker") == F.col("_e"), "left_semi")
-    agg = joined.groupBy("event_ticker").agg(
+    counts = scored.groupBy("event_ticker").agg(
         F.count(F.lit(1)).cast("bigint").alias("scored_markets"),
         F.count_if(F.col("actual_outcome") == 1).cast("bigint").alias("yes_markets"))
-    return agg.where("yes_markets >= 2")
+    return counts.where("yes_markets >= 2").join(me, F.col("event_ticker") == F.col("_e"), "left_semi")
 
 
 def orphan_markets(categorized: DataFrame) -> DataFrame:

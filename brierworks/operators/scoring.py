@@ -61,17 +61,21 @@ def attach_category(markets: DataFrame, events: DataFrame, rules=TICKER_RULES) -
     })
 
 
-def score_markets(markets: DataFrame, events: DataFrame, statuses=RESOLVED_STATUSES,
+def score_markets(markets: DataFrame, events: DataFrame | None, statuses=RESOLVED_STATUSES,
                   rules=TICKER_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
     """Scored rows of resolved markets (see :data:`SCORED_COLUMNS`).
 
     ``extra`` names more columns of :func:`attach_category`'s output to carry
     along (for example ``status`` or ``own_category``); ``predicted_dec`` (the
-    exact decimal probability) may be asked for too.
+    exact decimal probability) may be asked for too. Without ``events`` no category is
+    looked up (it is NULL), for reports that do not need one.
     """
     resolved = filter_scorable(filter_resolved(markets, statuses)
                                .withColumn("actual_outcome", encode_outcome(F.col("result"))))
-    cat = attach_category(resolved, events, rules)
+    if events is None:
+        cat = resolved.withColumn("category", F.lit(None).cast("string"))
+    else:
+        cat = attach_category(resolved, events, rules)
     prob = implied_probability(F.col("last_price"))
     scored = (cat
               .withColumn("predicted_dec", prob)

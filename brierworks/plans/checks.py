@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brierworks.operators import analytics, audits, quality, scoring
 from brierworks.plans.core import categorized_markets, scored_markets, staged
-from brierworks.session import materialize
+from brierworks.session import fresh_dir, materialize, release
 from brierworks.sources import tables
 
 
@@ -16,14 +16,18 @@ def raw_union(spark: SparkSession, root: str) -> DataFrame:
                                 tables.read_raw_markets(spark, root))
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The fourteen declared checks on current events and markets.
+def quality_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The fourteen declared checks on current events and markets, written as the table
+    ``quality_report`` under ``out``.
 
     The staged tables are written once and every check reads the written rows.
     """
-    markets, events = staged(spark, root)
-    return quality.quality_report(materialize(events, "stage_events"),
-                                  materialize(markets, "stage_markets"))
+    markets, events = (materialize(df, "staged") for df in staged(spark, root))
+    report = tables.publish(quality.quality_report(events, markets), "quality_report", "table",
+                            out or fresh_dir(spark, "reports"))
+    release(events)
+    release(markets)
+    return report
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +79,7 @@ def settlement_value_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def exclusive_event_multiple_yes(spark: SparkSession, root: str) -> DataFrame:
     """Mutually exclusive events with more than one market resolved yes."""
     markets, events = staged(spark, root)
-    return analytics.exclusive_event_multiple_yes(events, scoring.score_markets(markets, events))
+    return analytics.exclusive_event_multiple_yes(events, scoring.score_markets(markets, None))
 
 
 def duplicate_keys_within_batch(spark: SparkSession, root: str) -> DataFrame:

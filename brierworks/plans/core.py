@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brierworks.operators import aggregates, scoring, staging, typing
 from brierworks.functions.categories import classify_ticker
+from brierworks.session import fresh_dir
 from brierworks.sources import tables
 
 
@@ -63,17 +64,26 @@ def classify_event_tickers(spark: SparkSession, root: str) -> DataFrame:
                          F.col("markets").cast("bigint"))
 
 
-def market_details(spark: SparkSession, root: str) -> DataFrame:
-    """Per-market detail rows with probability bucket and close-date parts."""
-    return aggregates.market_details(scored_markets(spark, root))
+def market_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-market detail rows with probability bucket and close-date parts.
 
+    Like the two tables below, it overwrites its table under ``out`` (by default a fresh
+    work folder) and returns the written rows."""
+    return _published(aggregates.market_details(scored_markets(spark, root)), "market_details", out)
 
-def calibration_summary(spark: SparkSession, root: str) -> DataFrame:
+
+def calibration_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Accuracy per category, most markets first."""
-    return aggregates.order_summary(aggregates.summarize_scores(scored_markets(spark, root)))
+    summary = aggregates.summarize_scores(scored_markets(spark, root))
+    return aggregates.order_summary(_published(summary, "calibration_summary", out))
 
 
-def calibration_buckets(spark: SparkSession, root: str) -> DataFrame:
+def calibration_buckets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Reliability table per category and probability bucket."""
     details = aggregates.market_details(scored_markets(spark, root))
-    return aggregates.reliability_table(details).orderBy("category", "probability_bucket")
+    table = _published(aggregates.reliability_table(details), "calibration_buckets", out)
+    return table.orderBy("category", "probability_bucket")
+
+
+def _published(df: DataFrame, name: str, out: str | None) -> DataFrame:
+    return tables.publish(df, name, "table", out or fresh_dir(df.sparkSession, "marts"))

@@ -89,9 +89,9 @@ def _incremental(spark: SparkSession, root: str, pipeline: str, batch_id, load_t
     raw_path = tables.table_path(out, tables.RAW_TABLES[pipeline])
     result = load_increment(spark, tables.read_pages(spark, root), tables.read_ledger(spark, root),
                             pipeline, raw_path, batch_id, load_time)
-    write_ledger(result.ledger, tables.table_path(out, "ingest_ledger"))
-    if not result.rows:
+    if not result.rows:  # nothing loaded: the stored ledger stays as it is
         return spark.createDataFrame([], tables.RAW_SCHEMA)
+    write_ledger(result.ledger, tables.table_path(out, "ingest_ledger"))
     return raw_store.read_batch(spark, raw_path, result.batch_id)
 
 

@@ -12,6 +12,11 @@ def _details(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.market_details(scored_markets(spark, root))
 
 
+def _uncategorized(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Scored markets for reports that need no category: no join with the events."""
+    return scoring.score_markets(staged(spark, root)[0], None, extra=extra)
+
+
 def top_markets_by_volume(spark: SparkSession, root: str) -> DataFrame:
     """The hundred current markets with the highest traded volume."""
     return analytics.top_markets_by_volume(categorized_markets(spark, root))
@@ -91,17 +96,18 @@ def rolling_30d_brier(spark: SparkSession, root: str) -> DataFrame:
 
 def overall_reliability_curve(spark: SparkSession, root: str) -> DataFrame:
     """Forecast versus observed frequency per bucket across all categories."""
-    return analytics.overall_reliability_curve(_details(spark, root))
+    return analytics.overall_reliability_curve(aggregates.market_details(_uncategorized(spark, root)))
 
 
 def calibration_by_series(spark: SparkSession, root: str) -> DataFrame:
     """Forecast accuracy per market series."""
-    return analytics.calibration_by_series(scored_markets(spark, root))
+    return analytics.calibration_by_series(_uncategorized(spark, root))
 
 
 def calibration_by_event(spark: SparkSession, root: str) -> DataFrame:
     """Forecast accuracy per event."""
-    return analytics.calibration_by_event(scored_markets(spark, root))
+    markets, events = staged(spark, root)
+    return analytics.calibration_by_event(scoring.score_markets(markets, None), events)
 
 
 def calibration_by_close_month(spark: SparkSession, root: str) -> DataFrame:
@@ -111,12 +117,12 @@ def calibration_by_close_month(spark: SparkSession, root: str) -> DataFrame:
 
 def calibration_by_market_type(spark: SparkSession, root: str) -> DataFrame:
     """Forecast accuracy per market type (binary or scalar)."""
-    return analytics.calibration_by_market_type(scored_markets(spark, root, extra=("market_type",)))
+    return analytics.calibration_by_market_type(_uncategorized(spark, root, extra=("market_type",)))
 
 
 def calibration_by_volume_decile(spark: SparkSession, root: str) -> DataFrame:
     """Whether heavily traded markets are better calibrated than thin ones."""
-    return analytics.calibration_by_volume_decile(scored_markets(spark, root))
+    return analytics.calibration_by_volume_decile(_uncategorized(spark, root))
 
 
 def calibration_by_strike_period(spark: SparkSession, root: str) -> DataFrame:

@@ -27,19 +27,9 @@ def single_line_json(text: Column) -> Column:
                   F.regexp_replace(text, "[\\r\\n]+", " ")).otherwise(text)
 
 
-def write_ndjson(df: DataFrame, path: str, column: str = "raw_json",
-                 min_files: int | None = None) -> None:
-    """Write one JSON record per line, gzip-compressed, as many files.
-
-    When the input has fewer partitions than ``min_files`` (default: the
-    cluster's parallelism), rows are spread round-robin first; larger inputs keep
-    their partitioning and write one file per partition.
-    """
-    spark = df.sparkSession
-    target = min_files or spark.sparkContext.defaultParallelism
+def write_ndjson(df: DataFrame, path: str, column: str = "raw_json") -> None:
+    """Write one JSON record per line, gzip-compressed, one file per partition."""
     lines = df.select(single_line_json(F.col(column)).alias("value"))
-    if lines.rdd.getNumPartitions() < target:
-        lines = lines.repartition(target)
     lines.write.mode("overwrite").option("compression", "gzip").text(path)
 
 

@@ -79,7 +79,10 @@ def ingest_landing(spark: SparkSession, landing_folder: str, out: str,
     """Load every new landing file under ``landing_folder`` into ``out``'s raw logs."""
 
     def handle(files: DataFrame, epoch_id: int) -> None:
-        batch_id = f"landing-{epoch_id:010d}"
+        # Micro-batches are numbered within one checkpoint; its id keeps the batches of
+        # different checkpoints apart and stays the same over restarts.
+        query_id = files.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch_id = f"landing-{query_id}-{epoch_id:010d}"
         files.persist()
         try:
             accepted, rejected = split_batch(files, batch_id)

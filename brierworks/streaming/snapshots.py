@@ -32,8 +32,8 @@ from brierworks.operators.audits import payload_key
 from brierworks.operators.staging import latest_per_key
 from brierworks.operators.typing import type_events, type_markets
 from brierworks.session import fresh_dir, work_root
-from brierworks.sources.files import path_exists
-from brierworks.sources.tables import RAW_SCHEMA
+from brierworks.sources.files import is_folder, path_exists
+from brierworks.sources.tables import RAW_SCHEMA, table_path
 
 
 def raw_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -307,7 +307,7 @@ def new_resolutions(spark: SparkSession, markets_folder: str, out: str,
         alerts = first.select("market_ticker", F.col("ingested_at").alias("resolved_at"),
                               "result", "last_price")
         if path_exists(spark, path):
-            emitted = (spark.read.parquet(path).where(F.col("epoch") < epoch_id)
+            emitted = (spark.read.schema(f"{RESOLUTION_SCHEMA}, epoch int").parquet(path).where(F.col("epoch") < epoch_id)
                        .select(F.col("market_ticker").alias("_seen")))
             alerts = alerts.join(emitted, F.col("market_ticker") == F.col("_seen"), "left_anti")
         (alerts.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
@@ -322,35 +322,44 @@ def read_resolutions(spark: SparkSession, path: str) -> DataFrame:
     """All alerts written so far (columns of :data:`RESOLUTION_SCHEMA`)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], RESOLUTION_SCHEMA)
-    return spark.read.parquet(path).select("market_ticker", "resolved_at", "result", "last_price")
+    return (spark.read.schema(f"{RESOLUTION_SCHEMA}, epoch int").parquet(path)
+            .select("market_ticker", "resolved_at", "result", "last_price"))
 
 
 # -- jobs over a folder of tables -------------------------------------------
 
+def _stream_source(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream a table: a folder of files (plain or
+    partitioned by batch) is streamed itself, a single file out of its folder."""
+    path = table_path(root, table)
+    return (path, None) if is_folder(spark, path) else (root, f"{table}.parquet")
+
+
 def streaming_snapshot_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly snapshot and market counts of the streamed market log."""
-    path = snapshot_counts_hourly(spark, root, fresh_dir(spark, "stream-hourly"),
-                                  file_glob="raw_markets.parquet")
+    folder, glob = _stream_source(spark, root, "raw_markets")
+    path = snapshot_counts_hourly(spark, folder, fresh_dir(spark, "stream-hourly"), file_glob=glob)
     return read_hourly_counts(spark, path)
 
 
 def streaming_latest_market_state(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every market kept from the snapshot stream."""
-    path = latest_market_state(spark, root, fresh_dir(spark, "stream-state"),
-                               file_glob="raw_markets.parquet")
+    folder, glob = _stream_source(spark, root, "raw_markets")
+    path = latest_market_state(spark, folder, fresh_dir(spark, "stream-state"), file_glob=glob)
     return read_market_state(spark, path)
 
 
 def streaming_calibration_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-category calibration summary kept current from both snapshot streams."""
-    path = calibration_summary_stream(spark, root, root, fresh_dir(spark, "stream-summary"),
-                                      markets_glob="raw_markets.parquet",
-                                      events_glob="raw_events.parquet")
+    markets, markets_glob = _stream_source(spark, root, "raw_markets")
+    events, events_glob = _stream_source(spark, root, "raw_events")
+    path = calibration_summary_stream(spark, markets, events, fresh_dir(spark, "stream-summary"),
+                                      markets_glob=markets_glob, events_glob=events_glob)
     return aggregates.order_summary(spark.read.parquet(path))
 
 
 def streaming_new_resolutions(spark: SparkSession, root: str) -> DataFrame:
     """First resolution alert per market from the snapshot stream."""
-    path = new_resolutions(spark, root, fresh_dir(spark, "stream-resolutions"),
-                           file_glob="raw_markets.parquet")
+    folder, glob = _stream_source(spark, root, "raw_markets")
+    path = new_resolutions(spark, folder, fresh_dir(spark, "stream-resolutions"), file_glob=glob)
     return read_resolutions(spark, path)

@@ -104,8 +104,9 @@ def test_ndjson_round_trip_keeps_multiset(spark, small_dir, tmp_root):
     parsed = sorted(json.dumps(json.loads(r["record"]), sort_keys=True) for r in back.collect())
     want = sorted(json.dumps(json.loads(r["raw_json"]), sort_keys=True) for r in raw.collect())
     assert parsed == want
+    ndjson.write_ndjson(raw.repartition(3), out)
     files = [f for f in os.listdir(out) if f.endswith(".gz")]
-    assert len(files) > 1
+    assert len(files) == 3  # one for each partition
     assert all(os.path.getsize(os.path.join(out, f)) > 20 for f in files)
 
 

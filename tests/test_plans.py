@@ -92,8 +92,3 @@ def test_top_k_reports_use_partial_top_n(spark, small_dir):
                 history.largest_price_moves):
         plan = job(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
         assert "TakeOrderedAndProject" in plan
-
-
-def test_small_raw_log_is_spread_over_cores(spark, small_dir):
-    df = tables.read_raw_markets(spark, small_dir)
-    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
