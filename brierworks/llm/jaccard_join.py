@@ -56,7 +56,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     texts = docs.select(F.col("doc_id"), F.col("text"), F.xxhash64("text").alias("text_key"))
     order = _rarity(texts, shingle_words)
     sets = materialize(_describe_sets(texts, order, shingle_words, percent), "shingle-sets")
-    members = materialize(_group_members(sets, percent, group_sets), "set-groups")
+    members = _group_members(sets, percent, group_sets)
     links = materialize(_links(texts, sets, members, shingle_words, percent), "set-links")
     release(members)
     components = connected_components(links)
@@ -143,10 +143,13 @@ def _group_members(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
     parts = (members.groupBy("hub").agg(F.count("*").alias("sets")).where("sets > 1")
              .select("hub", F.ceil(F.col("sets") / group_sets).cast("int").alias("parts")))
     own = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
-    return (members.join(parts, "hub").withColumn("part", own)
+    groups = (members.join(parts, "hub").withColumn("part", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("hub", F.least("part", "other").alias("low_part"),
                     F.greatest("part", "other").alias("high_part"), "set_key"))
+    written = materialize(groups, "set-groups")
+    release(shared)
+    return written
 
 
 def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
