@@ -87,25 +87,30 @@ def _path(key: str) -> str:
 
 
 def parse_payload(text: Column) -> Column:
-    """JSON text to VARIANT; invalid JSON (or a repeated key) gives NULL."""
-    return F.try_parse_json(text)
-
-
-def is_single_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (no repeated keys, nothing after it).
+    """JSON text to VARIANT; invalid JSON, a repeated key or anything after the value
+    gives NULL.
 
     Spark's JSON parsers stop after the first complete value, so the text is parsed
-    wrapped as ``[text,0]`` and as ``[text,1]``: only when the text is one whole
-    value do both give a two-element array ending in their own sentinel. Text
-    with anything after its first value cannot end both ways at once.
+    inside an array that ends in the text's own hash: only when the text is one whole
+    value is the hash the second element.
     """
-    def wrapped(sentinel: int) -> Column:
-        arr = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{sentinel}]"))),
-                                "$", "array<variant>")
-        return ((F.size(arr) == 2)
-                & (F.try_variant_get(arr[1], "$", "int") == sentinel)
-                & F.try_variant_get(arr[0], "$", "map<string,variant>").isNotNull())
-    return F.coalesce(wrapped(0) & wrapped(1), F.lit(False))
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(wrapped, "$[1]", "bigint") == mark
+    # Picked from an array, not inside ``when``: Spark then parses the text once for both.
+    return F.get(F.array(F.variant_get(wrapped, "$[0]", "variant")), F.when(whole, F.lit(0)))
+
+
+def is_single_json_value(text: Column) -> Column:
+    """True when ``text`` is one JSON value with nothing after it; keys may repeat."""
+    mark = F.xxhash64(text).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>")
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
+
+
+def is_single_json_object(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object (no repeated keys, nothing after it)."""
+    return F.try_variant_get(parse_payload(text), "$", "map<string,variant>").isNotNull()
 
 
 def raw_value(v: Column, key: str) -> Column:

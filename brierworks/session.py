@@ -76,12 +76,12 @@ def materialize(df: DataFrame, name: str, folder: str | None = None) -> DataFram
     back: later steps reuse the written rows instead of recomputing them, and the
     lineage is cut, so a lost executor costs a re-read rather than a recompute."""
     spark = df.sparkSession
-    path = f"{folder}/{name}.parquet" if folder else f"{fresh_dir(spark, name)}/{name}.parquet"
+    home = folder or fresh_dir(spark, name)
+    path = f"{home}/{name}.parquet"
     df.write.mode("overwrite").parquet(path)
     written = spark.read.schema(df.schema).parquet(path)
-    if not folder:
-        _written.add(path)
-        written.work_path = path
+    written.work_path = path if folder else home
+    _written.add(written.work_path)
     return written
 
 
@@ -93,5 +93,5 @@ def release(df: DataFrame) -> None:
         spark = df.sparkSession
         target = spark._jvm.org.apache.hadoop.fs.Path(path)
         files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        files.delete(target.getParent(), True)
+        files.delete(target, True)
         _written.discard(path)

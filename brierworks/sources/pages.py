@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brierworks.functions.payload import parse_payload
+from brierworks.functions.payload import is_single_json_value, parse_payload
 
 ENDPOINTS = ("events", "markets")
 
@@ -43,15 +43,20 @@ def unnest_pages(pages: DataFrame, endpoints=ENDPOINTS) -> DataFrame:
 
     Which records exist follows the parsed page (a VARIANT array); the record text
     is the element as written when it is an object or array, so numbers keep their
-    form, and the element re-serialized otherwise.
+    form, and the element re-serialized otherwise. A page in which some object repeats
+    a key has no VARIANT: its records follow the written elements.
     """
-    values = record_array(F.col("body"), F.col("endpoint"), endpoints)
-    texts = record_texts(F.col("body"), F.col("endpoint"), endpoints)
+    body = F.col("body")
+    texts = record_texts(body, F.col("endpoint"), endpoints)
+    unparsed = F.when(parse_payload(body).isNull() & is_single_json_value(body),
+                      F.transform(texts, lambda t: F.lit(None).cast("variant")))
+    values = F.coalesce(record_array(body, F.col("endpoint"), endpoints), unparsed)
     zipped = F.arrays_zip(values.alias("v"), texts.alias("t"))
     exploded = pages.select("page_id", "extract_id", "endpoint", "page_no", "fetched_at",
                             F.posexplode(zipped).alias("position", "_e"))
     written = F.col("_e.t")
     as_written = written.startswith("{") | written.startswith("[")
-    record = F.when(as_written, written).otherwise(F.to_json(F.col("_e.v")))
+    record = F.when(as_written, written).otherwise(
+        F.coalesce(F.to_json(F.col("_e.v")), written, F.lit("null")))
     return exploded.select("page_id", "extract_id", "endpoint", "page_no", "fetched_at",
                            F.col("position").cast("int"), record.alias("record"))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from brierworks.__main__ import jobs, main
+import datetime as dt
+
+import pytest
+
+from brierworks.__main__ import job_options, jobs, main
 
 
 def test_list_names_every_job(capsys):
@@ -14,3 +18,12 @@ def test_list_names_every_job(capsys):
                      "streaming_new_resolutions", "market_history_scd2"):
         assert required in names
     assert all(len(line.split(maxsplit=1)) == 2 for line in out.strip().splitlines())
+
+
+def test_loads_take_batch_and_time_and_reports_do_not():
+    time = dt.datetime(2026, 1, 1)
+    load, report = jobs()["incremental_load_markets"], jobs()["log_loss_by_category"]
+    assert job_options(load, out="w", batch_id="b", load_time=time) == {"out": "w", "batch_id": "b", "load_time": time}
+    assert job_options(report, out="w", batch_id=None, load_time=None) == {}
+    with pytest.raises(ValueError):
+        job_options(report, out=None, batch_id="b", load_time=None)

@@ -90,6 +90,7 @@ def test_current_state_upsert_equals_staging_for_any_grouping(spark, small_dir,
     want = sorted(map(tuple, core.stage_markets(spark, small_dir).collect()), key=repr)
     raw = tables.read_raw_markets(spark, small_dir)
     one = marts.merge_pending_batches(spark, raw, str(tmp_path / "a"))
+    assert len(list((tmp_path / "a").glob("v*"))) == 1  # replaced versions are gone
     assert sorted(map(tuple, one.collect()), key=repr) == want
     # Three batches per run, stopped after the first run and restarted.
     state = str(tmp_path / "b")
@@ -102,6 +103,17 @@ def test_current_state_upsert_equals_staging_for_any_grouping(spark, small_dir,
     assert sorted(map(tuple, twice.collect()), key=repr) == want
 
 
+def test_replaced_batches_are_merged_again(spark, tmp_path):
+    state = str(tmp_path)
+    at = [dt.datetime(2026, 1, day) for day in (1, 2)]
+    first = [(at[0], "b1", {"ticker": "A", "status": "open"}), (at[1], "b2", {"ticker": "A", "status": "closed"})]
+    more = first + [(at[1], "b2", {"ticker": "B", "status": "open"}), (at[1], None, {"ticker": "C", "status": "open"})]
+    for rows, want in ((first, {"A": "closed"}), (more, {"A": "closed", "B": "open", "C": "open"}),
+                       (more[:1] + more[2:], {"A": "open", "B": "open", "C": "open"})):
+        table = marts.merge_pending_batches(spark, raw_frame(spark, rows), state)
+        assert {r["market_ticker"]: r["status"] for r in table.collect()} == want
+
+
 def _brute_isotonic(x, y):
     """Least-squares isotonic fit by the min-max formula over observed values."""
     pts = sorted(zip(x, y))

@@ -43,6 +43,14 @@ def test_unnest_pages_edge_bodies(spark):
                    (5, 0, {"event_ticker": "E"}), (5, 1, {"event_ticker": "E"})]
 
 
+def test_repeated_key_or_trailing_text_in_pages(spark):
+    repeated = '{"markets": [{"ticker": "A", "ticker": "B"}, {"ticker": "C", "price": 1.0}, null]}'
+    df = _pages(spark, [_page(1, "markets", repeated), _page(2, "markets", '{"markets": [{"ticker": "D"}]} more')])
+    got = [(r["page_id"], r["position"], r["record"])
+           for r in pages.unnest_pages(df).orderBy("page_id", "position").collect()]
+    assert got == [(1, 0, '{"ticker":"A","ticker":"B"}'), (1, 1, '{"ticker":"C","price":1.0}'), (1, 2, "null")]
+
+
 def _ledger(spark, rows):
     return spark.createDataFrame(rows, tables.LEDGER_SCHEMA)
 

@@ -74,9 +74,10 @@ def test_event_booleans_only_from_json_booleans(spark):
 
 
 def test_non_object_payloads_give_null_fields(spark):
-    rows = [(T0, "b1", "[1, 2]"), (T0, "b1", "not json"), (T0, "b1", '"text"')]
+    rows = [(T0, "b1", "[1, 2]"), (T0, "b1", "not json"), (T0, "b1", '"text"'),
+            (T0, "b1", '{"ticker": "A"} more'), (T0, "b1", '{"ticker": "A"},0] more')]
     typed = typing.type_markets(raw_frame(spark, rows)).collect()
-    assert len(typed) == 3
+    assert len(typed) == 5
     assert all(r["market_ticker"] is None and r["last_price"] is None for r in typed)
 
 
