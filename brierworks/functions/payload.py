@@ -3,8 +3,8 @@
 Raw snapshots keep each exchange record as JSON text. Typing parses the text once
 into a ``VARIANT`` and extracts one top-level key per column. The conversion rules:
 
-- A missing key or JSON ``null`` gives NULL; text that is not a JSON object gives
-  NULL in every field. Keys are case-sensitive.
+- A missing key or JSON ``null`` gives NULL; text that is not exactly one JSON object
+  gives NULL in every field. Keys are case-sensitive.
 - ``string``: text is kept exactly; a number or boolean gives its JSON text.
 - ``boolean``: only JSON ``true`` / ``false``; anything else is NULL.
 - ``timestamp_ntz``: ISO text only; a trailing ``Z`` or offset is dropped without
