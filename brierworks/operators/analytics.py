@@ -15,6 +15,8 @@ never over raw markets of a whole category.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -273,6 +275,27 @@ def calibration_by_close_month(scored: DataFrame) -> DataFrame:
     return grouped_calibration(with_month, ["category", "close_month"], "markets")
 
 
+def calibration_drift_alerts(monthly: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Months whose calibration error differs by more than ``threshold`` from that of the
+    calendar month before, from the rows of :func:`calibration_by_close_month`.
+
+    Errors are compared as decimals of four places. A category without markets in the
+    month before gives no alert.
+    """
+    months = monthly.where(F.col("close_month").isNotNull()).select(
+        "category", "close_month", "markets", F.col("calibration_error").cast("decimal(10,4)").alias("error"),
+        F.try_to_date(F.concat("close_month", F.lit("-01"))).alias("month"))
+    earlier = F.lag(F.struct("month", "markets", "error")).over(Window.partitionBy("category").orderBy("month"))
+    change = F.col("error") - F.col("earlier.error")
+    return (months.withColumn("earlier", earlier)
+            .where((F.add_months("month", -1) == F.col("earlier.month"))
+                   & (F.abs(change) > F.lit(Decimal(str(threshold)))))
+            .select("category", "close_month", "markets", F.col("earlier.markets").alias("previous_markets"),
+                    F.col("error").cast("double").alias("calibration_error"),
+                    F.col("earlier.error").cast("double").alias("previous_error"),
+                    change.cast("double").alias("change")))
+
+
 def calibration_by_event(scored: DataFrame, events: DataFrame) -> DataFrame:
     """Accuracy per event, from markets scored without a category; each event's category
     is looked up once, after its markets are summed."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brierworks.functions.payload import MARKET_FIELDS
 from brierworks.operators import history, typing
-from brierworks.plans.core import scored_markets, staged
+from brierworks.plans.core import categorized_markets, scored_markets, staged
 from brierworks.sources import tables
 
 # Default load time for the change feed: changes loaded after March 1st, 2026.
@@ -59,6 +59,13 @@ def settlement_latency(spark: SparkSession, root: str) -> DataFrame:
     return history.settlement_latency(_typed_markets(spark, root), markets)
 
 
+def settlement_latency_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th-percentile settlement latency per category, to watch feed delays."""
+    markets = categorized_markets(spark, root)
+    latencies = history.settlement_latency(_typed_markets(spark, root), markets, extra=("category",))
+    return history.settlement_latency_by_category(latencies)
+
+
 def late_event_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Markets first loaded before their event."""
     markets, _ = staged(spark, root)

@@ -114,6 +114,11 @@ def unnest_response_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages_src.unnest_pages(tables.read_pages(spark, root)).drop("fetched_at")
 
 
+def extract_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Saved extract runs with failed or missing pages, to fetch again before a load."""
+    return pages_src.audit_runs(tables.read_pages(spark, root))
+
+
 def ingest_ledger_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Each pipeline's mark, last success and record count from raw logs and ledger."""
     return ledger_ops.ledger_rollup(tables.read_raw_events(spark, root),

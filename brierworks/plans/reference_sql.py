@@ -379,6 +379,50 @@ FROM ({STAGED_MARKETS}) m JOIN first_resolved f USING (market_ticker)
 WHERE m.close_time IS NOT NULL
 """
 
+SETTLEMENT_LATENCY_BY_CATEGORY_SQL = f"""
+SELECT c.resolved_category AS category, count(*) AS markets,
+       quantile_cont(l.latency_hours, 0.5) AS median_hours, quantile_cont(l.latency_hours, 0.9) AS p90_hours
+FROM ({SETTLEMENT_LATENCY_SQL}) l JOIN ({CATEGORIZED}) c USING (market_ticker)
+GROUP BY c.resolved_category
+"""
+
+CALIBRATION_DRIFT_ALERTS_SQL = f"""
+WITH monthly AS (
+  SELECT category, close_month, markets, CAST(calibration_error AS DECIMAL(10,4)) AS error,
+         CAST(close_month || '-01' AS DATE) AS month
+  FROM ({CALIBRATION_BY_CLOSE_MONTH_SQL}) m WHERE close_month IS NOT NULL)
+SELECT a.category, a.close_month, a.markets, b.markets AS previous_markets,
+       CAST(a.error AS DOUBLE) AS calibration_error, CAST(b.error AS DOUBLE) AS previous_error,
+       CAST(a.error - b.error AS DOUBLE) AS change
+FROM monthly a JOIN monthly b ON a.category = b.category AND b.month = a.month - INTERVAL 1 MONTH
+WHERE abs(a.error - b.error) > 0.05
+"""
+
+EXTRACT_RUN_AUDIT_SQL = """
+WITH runs AS (
+  SELECT extract_id, endpoint
+  FROM (SELECT DISTINCT extract_id FROM response_pages) r, (VALUES ('events'), ('markets')) e (endpoint)),
+read AS (
+  SELECT extract_id, endpoint, page_no,
+         CASE WHEN json_valid(body) AND json_type(body, '$.' || endpoint) = 'ARRAY'
+              THEN CAST(json_array_length(body, '$.' || endpoint) AS BIGINT) END AS records,
+         CASE WHEN json_valid(body) THEN coalesce(json_extract_string(body, '$.cursor'), '') = '' END AS last
+  FROM response_pages),
+counted AS (
+  SELECT r.extract_id, r.endpoint, count(p.endpoint) AS pages,
+         count(p.endpoint) - count(p.records) AS failed_pages,
+         greatest(coalesce(max(p.page_no) + 1, 0), 0)
+           - count(DISTINCT CASE WHEN p.records IS NOT NULL AND p.page_no >= 0 THEN p.page_no END) AS missing_pages,
+         CAST(coalesce(sum(p.records), 0) AS BIGINT) AS records, max(p.page_no) AS top
+  FROM runs r LEFT JOIN read p ON r.extract_id IS NOT DISTINCT FROM p.extract_id AND r.endpoint = p.endpoint
+  GROUP BY r.extract_id, r.endpoint)
+SELECT c.extract_id, c.endpoint, pages, failed_pages, missing_pages, records, reached_end,
+       reached_end AND missing_pages = 0 AS complete
+FROM (SELECT *, EXISTS (SELECT 1 FROM read p WHERE p.extract_id IS NOT DISTINCT FROM counted.extract_id
+                        AND p.endpoint = counted.endpoint AND p.page_no = counted.top
+                        AND p.records IS NOT NULL AND p.last) AS reached_end FROM counted) c
+"""
+
 CALIBRATION_BY_MARKET_TYPE_SQL = f"""
 SELECT market_type, {_calibration_select('markets')},
        CAST(sum(volume) AS DECIMAL(30,0)) AS total_volume
@@ -789,6 +833,9 @@ REFERENCE_SQL: dict[str, str] = {
     "market_status_transitions": MARKET_STATUS_TRANSITIONS_SQL,
     "event_category_changes": EVENT_CATEGORY_CHANGES_SQL,
     "settlement_latency": SETTLEMENT_LATENCY_SQL,
+    "settlement_latency_by_category": SETTLEMENT_LATENCY_BY_CATEGORY_SQL,
+    "calibration_drift_alerts": CALIBRATION_DRIFT_ALERTS_SQL,
+    "extract_run_audit": EXTRACT_RUN_AUDIT_SQL,
     "calibration_by_market_type": CALIBRATION_BY_MARKET_TYPE_SQL,
     "brier_skill_score_by_category": BRIER_SKILL_SCORE_BY_CATEGORY_SQL,
     "brier_confidence_intervals": BRIER_CONFIDENCE_INTERVALS_SQL,

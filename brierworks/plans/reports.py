@@ -115,6 +115,11 @@ def calibration_by_close_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.calibration_by_close_month(scored_markets(spark, root))
 
 
+def calibration_drift_alerts(spark: SparkSession, root: str, threshold: float = 0.05) -> DataFrame:
+    """Categories whose monthly calibration error moved by more than a threshold."""
+    return analytics.calibration_drift_alerts(calibration_by_close_month(spark, root), threshold)
+
+
 def calibration_by_market_type(spark: SparkSession, root: str) -> DataFrame:
     """Forecast accuracy per market type (binary or scalar)."""
     return analytics.calibration_by_market_type(_uncategorized(spark, root, extra=("market_type",)))

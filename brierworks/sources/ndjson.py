@@ -7,10 +7,13 @@ validated per file: a file loads whole or not at all.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brierworks.functions.payload import is_single_json_object, parse_payload
+from brierworks.sources.raw_store import append_raw, read_store, stamp_batch
 
 WHITESPACE = r"^\s+|\s+$"
 
@@ -28,17 +31,31 @@ def single_line_json(text: Column) -> Column:
 
 
 def write_ndjson(df: DataFrame, path: str, column: str = "raw_json") -> None:
-    """Write one JSON record per line, gzip-compressed, one file per partition."""
-    lines = df.select(single_line_json(F.col(column)).alias("value"))
+    """Write one JSON record per line, gzip-compressed, one file per partition. Rows
+    without a record give no line."""
+    lines = df.where(F.col(column).isNotNull()).select(single_line_json(F.col(column)).alias("value"))
     lines.write.mode("overwrite").option("compression", "gzip").text(path)
 
 
 def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
-    """Each staged JSON record whole, as ``raw_json`` text; a malformed line fails
-    the read (the load is all or nothing)."""
-    records = (spark.read.option("singleVariantColumn", "_v").option("mode", "FAILFAST")
-               .json(path))
-    return records.select(F.to_json(F.col("_v")).alias("raw_json"))
+    """Each staged JSON record as ``raw_json``, its text as written. A line that is not
+    exactly one JSON object, or repeats a key inside an object, fails the read."""
+    line = F.col("value")
+    refused = F.raise_error(F.concat(F.lit("not exactly one JSON object: "), F.substring(line, 1, 200)))
+    return spark.read.text(path).select(
+        F.when(is_single_json_object(line), line).otherwise(refused.cast("string")).alias("raw_json"))
+
+
+def load_ndjson(spark: SparkSession, folder: str, raw_path: str, batch_id: str,
+                load_time: dt.datetime) -> DataFrame:
+    """Append all staged files of ``folder`` to the raw log at ``raw_path`` as one batch;
+    the whole log read back.
+
+    All or nothing: a malformed line anywhere ends the load with an error and leaves the
+    log as it was. Loading under the same ``batch_id`` again replaces that batch.
+    """
+    append_raw(stamp_batch(read_ndjson(spark, folder), batch_id, load_time, "raw_json"), raw_path)
+    return read_store(spark, raw_path)
 
 
 def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:

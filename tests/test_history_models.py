@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brierworks.operators import history, recalibration, sketches, staging, typing
+from brierworks.operators import analytics, history, recalibration, sketches, staging, typing
 from brierworks.plans import core, history as history_jobs, marts, models
 from brierworks.sources import tables
 from conftest import raw_frame
@@ -338,3 +338,23 @@ def test_result_flips_on_built_rows(spark):
     typed = typing.type_markets(raw_frame(spark, rows), keep_raw=True)
     got = [tuple(r) for r in history.result_flips(typed).collect()]
     assert got == [("A", T[2], "yes", "no", "finalized")]
+
+
+def test_latency_quantiles_are_exact_with_ties_and_negative_values(spark):
+    groups = {"one": [7.25], "two": [-3.5, 10.0], "equal": [4.0] * 9 + [5.5], "wide": [i * i / 7 - 20 for i in range(57)]}
+    rows = [(c, v) for c, values in groups.items() for v in values]
+    got = history.settlement_latency_by_category(
+        spark.createDataFrame(rows, "category string, latency_hours double")).collect()
+    assert {r["category"]: r["markets"] for r in got} == {c: len(v) for c, v in groups.items()}
+    for r in got:
+        want = np.quantile(groups[r["category"]], [0.5, 0.9])
+        assert (r["median_hours"], r["p90_hours"]) == pytest.approx(tuple(want), abs=1e-9)
+
+
+def test_drift_alerts_compare_neighbouring_months_only(spark):
+    rows = [("A", "2025-12", 5, 0.01), ("A", "2026-01", 6, 0.0601), ("A", "2026-02", 7, 0.0101),
+            ("A", "2026-04", 8, 0.9), ("A", None, 9, -0.9), ("B", "2026-03", 4, 0.5)]
+    got = analytics.calibration_drift_alerts(spark.createDataFrame(
+        rows, "category string, close_month string, markets bigint, calibration_error double")).collect()
+    # The change in February is exactly the threshold; March is missing.
+    assert [tuple(r) for r in got] == [("A", "2026-01", 6, 5, 0.0601, 0.01, 0.0501)]

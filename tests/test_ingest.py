@@ -192,6 +192,50 @@ def test_read_ndjson_fails_on_malformed_line(spark, tmp_root):
         ndjson.read_ndjson(spark, bad).collect()
 
 
+def test_staged_files_load_as_one_batch_or_not_at_all(spark, tmp_root):
+    raw = os.path.join(tmp_root, "raw_markets.parquet")
+    # Records made up for the test: repeats, nested keys and a line break between tokens.
+    records = ['{"ticker": "A", "x": {"y": [1.50]}}', '{"ticker": "A", "x": {"y": [1.50]}}', '{"ticker":\n"B"}', None]
+    good = os.path.join(tmp_root, "stage")
+    ndjson.write_ndjson(spark.createDataFrame([(r,) for r in records], "raw_json string"), good)
+
+    def load(folder, batch):
+        rows = ndjson.load_ndjson(spark, folder, raw, batch, dt.datetime(2026, 4, 1, 2)).collect()
+        assert {r["ingested_at"] for r in rows} == {dt.datetime(2026, 4, 1, 2)}
+        return sorted((r["batch_id"], json.dumps(json.loads(r["raw_json"]))) for r in rows)
+
+    want = sorted(("one", json.dumps(json.loads(r))) for r in records if r)
+    assert load(good, "one") == want
+    assert load(good, "one") == want
+    both = load(good, "two")
+    assert both == want + [("two", r) for _, r in want]
+    for i, line in enumerate(['{"ticker": ', '{"a": {"b": 1, "b": 2}}', '{"a": 1} {"a": 2}', "[]", ""]):
+        bad = os.path.join(tmp_root, f"bad{i}")
+        os.makedirs(bad)
+        with open(os.path.join(bad, "a.ndjson"), "w") as fh:
+            fh.write('{"ticker": "C"}\n' + line + "\n")
+        with pytest.raises(Exception, match="not exactly one JSON object"):
+            ndjson.load_ndjson(spark, bad, raw, "one", dt.datetime(2026, 4, 1, 2))
+    assert sorted((r["batch_id"], json.dumps(json.loads(r["raw_json"])))
+                  for r in raw_store.read_store(spark, raw).collect()) == both
+
+
+def test_run_audit_finds_gaps_and_open_ends(spark):
+    # Pages made up for the test: (extract, endpoint, page number, body).
+    more, last, failed = '{"markets": [{}, {}], "cursor": "c"}', '{"markets": [], "cursor": ""}', '{"error": 1}'
+    rows = [("whole", "markets", 0, more), ("whole", "markets", 1, failed), ("whole", "markets", 1, last),
+            ("gap", "markets", 0, more), ("gap", "markets", 2, last),
+            ("open", "markets", 0, more), ("open", "markets", 1, failed),
+            (None, "events", 0, '{"events": [{"a": 1, "a": 2}]}'), (None, "events", 0, None)]
+    saved = spark.createDataFrame(rows, "extract_id string, endpoint string, page_no int, body string")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in pages.audit_runs(saved).collect()}
+    none = (0, 0, 0, 0, False, False)
+    assert got == {("whole", "markets"): (3, 1, 0, 2, True, True), ("whole", "events"): none,
+                   ("gap", "markets"): (2, 0, 1, 2, True, False), ("gap", "events"): none,
+                   ("open", "markets"): (2, 1, 1, 2, False, False), ("open", "events"): none,
+                   (None, "events"): (2, 1, 0, 1, True, True), (None, "markets"): none}
+
+
 def test_status_filter_is_optional(spark, tmp_root):
     body = {"markets": [{"ticker": "A", "status": "closed", "close_time": "2026-02-15T00:00:00Z"},
                         {"ticker": "B", "status": "settled", "close_time": "2026-02-15T00:00:00Z"}]}
