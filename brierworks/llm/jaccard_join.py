@@ -122,8 +122,9 @@ def _set_key(shingles: np.ndarray) -> int:
 
 def _group_members(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
     """``(hub, low_part, high_part, part, set_key)``: the sets that meet in each group."""
-    distinct = sets.where("n_shingles > 0").select("set_key", "n_shingles", "rare").dropDuplicates(["set_key"])
-    lists = distinct.select("set_key", "n_shingles", F.explode("rare").alias("shingle"))
+    # As one struct, both readers of the lists need the same columns and share one shuffle.
+    distinct = sets.where("n_shingles > 0").groupBy("set_key").agg(F.first(F.struct("n_shingles", "rare")).alias("of"))
+    lists = distinct.select("set_key", "of.n_shingles", F.explode("of.rare").alias("shingle"))
     common = lists.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
     shared = materialize(lists.join(common, "shingle"), "shared-lists")
     # Sizes of similar sets differ by at most one band; each band also takes the next one.
