@@ -2,18 +2,18 @@
 
 Documents overlap where they share line hashes. Each shared line leads from a later
 document to the first document that holds it, so a line that a million documents share
-gives a million pairs, not their square; the rarer the line, the fewer. Every such pair
-is aligned as patience diff does: among the lines that stand for themselves in both
-documents, the longest sequence in the same order in both is the alignment (the second
-occurrence of a line only matches a second occurrence). Runs of aligned lines with
-enough words are deleted from the later document; the earlier one keeps them.
+gives a million pairs, not their square; the rarer the line, the fewer. As in patience
+diff, the second occurrence of a line only matches a second occurrence. A passage is a
+run of shared lines that stand in the same order in the earlier document; the passages
+themselves may have changed places. Those with enough words are deleted from the later
+document; the earlier one keeps them.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     ``n_lines`` and ``n_removed`` (lines with words before, and how many went).
 
     Lines end at ``\\n``; they match when their characters are the same. Lines without
-    words separate nothing and go with the lines around them. A passage is deleted if
-    the aligned lines in a row have at least ``min_words`` words. The document with the
+    words separate nothing and go with the lines around them. Every passage with at
+    least ``min_words`` words is deleted, wherever it stands. The document with the
     smaller ``doc_id`` is the earlier one (nulls come last; then the hash of the text
     decides); rows that repeat both ``doc_id`` and ``text`` count as one document and
     get the same result. A copy of an earlier document ends with an empty text; null
@@ -53,10 +53,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
                       F.col("first.line").alias("earlier_line")))
     shared = (placed.select("document", "line", "hash", "nth").join(firsts, ["hash", "nth"])
               .where("document <> earlier").select("document", "earlier", "line", "earlier_line").distinct())
-    aligned = (shared.repartition("document").sortWithinPartitions("document", "earlier", "line")
-               .mapInArrow(_aligned_lines, "document bigint, aligned array<int>"))
+    runs = (shared.repartition("document").sortWithinPartitions("document", "line")
+            .mapInArrow(_shared_runs, "document bigint, shared array<int>, starts array<int>"))
     sizes = lines.select("doc_id", "text_key", document.alias("document"), "words", "numbers", "n_rows").distinct()
-    kept = (sizes.join(aligned, "document").mapInArrow(
+    kept = (sizes.join(runs, "document").mapInArrow(
         _kept_ranges(min_words), f"kept_id {docs.schema['doc_id'].dataType.simpleString()}, kept_key bigint, "
                                  "gone int, ranges array<struct<first: int, length: int>>"))
     text_lines = F.split("text", "\n")
@@ -113,53 +113,41 @@ def _count_words(line: str) -> int:
     return len(line.encode("utf-8", "surrogatepass").split())
 
 
-def _aligned_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per later document, its lines that are aligned with any earlier document."""
-    for document, pairs in _by_document(batches):
-        found = sorted(set().union(*pairs))
+def _shared_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per later document, its shared lines and where the run that ends at each starts."""
+    for run in key_runs(batches, ["document"]):
+        lines = run.column("line").to_pylist()
+        starts = run_starts(lines, run.column("earlier").to_pylist(), run.column("earlier_line").to_pylist())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([document], pa.int64()), pa.array([found], pa.list_(pa.int32()))], ["document", "aligned"])
-
-
-def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[set[int]]]]:
-    document, pairs = None, []
-    for run in key_runs(batches, ["document", "earlier"]):
-        own = run.column("document")[0].as_py()
-        if pairs and own != document:
-            yield document, pairs
-            pairs = []
-        document = own
-        lines, earlier = run.column("line").to_pylist(), run.column("earlier_line").to_pylist()
-        pairs.append({lines[i] for i in longest_increasing(earlier)})
-    if pairs:
-        yield document, pairs
-
-
-def longest_increasing(values: list[int]) -> list[int]:
-    """Places of a longest strictly increasing subsequence, by patience sorting."""
-    tops: list[int] = []
-    places: list[int] = []
-    before: list[int] = []
-    for i, value in enumerate(values):
-        pile = bisect_left(tops, value)
-        before.append(places[pile - 1] if pile else -1)
-        tops[pile:pile + 1] = [value]
-        places[pile:pile + 1] = [i]
-    out = []
-    at = places[-1] if places else -1
-    while at >= 0:
-        out.append(at)
-        at = before[at]
-    return out[::-1]
+            [run.column("document").chunk(0)[:1], pa.array([lines], pa.list_(pa.int32())),
+             pa.array([starts], pa.list_(pa.int32()))], ["document", "shared", "starts"])
+
+
+def run_starts(lines: list[int], documents: list[int], places: list[int]) -> list[int]:
+    """For each of the ascending ``lines``, the first line of the longest run without a gap
+    that ends there and keeps the order of ``places`` within each of the ``documents``."""
+    starts: list[int] = []
+    last: dict[int, tuple[int, int]] = {}
+    start, following = 0, -1
+    for line, document, place in zip(lines, documents, places):
+        if line != following:
+            start = line
+        before, at = last.get(document, (-1, -1))
+        if place <= before:
+            start = max(start, at + 1)
+        last[document] = place, line
+        following = line + 1
+        starts.append(start)
+    return starts
 
 
 def _kept_ranges(min_words: int):
-    """Turns aligned lines into the ranges of text lines that stay."""
+    """Turns runs of shared lines into the ranges of text lines that stay."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone, ranges = [], []
-            for row in batch.select(["aligned", "words", "numbers", "n_rows"]).to_pylist():
-                deleted = _deleted_blocks(row["aligned"], row["words"], min_words)
+            for row in batch.select(["shared", "starts", "words", "numbers", "n_rows"]).to_pylist():
+                deleted = _deleted_blocks(row["shared"], row["starts"], row["words"], min_words)
                 gone.append(sum(stop - start for start, stop in deleted))
                 ranges.append(_complement(deleted, row["numbers"], row["n_rows"]))
             yield pa.RecordBatch.from_arrays(
@@ -169,15 +157,16 @@ def _kept_ranges(min_words: int):
     return cut
 
 
-def _deleted_blocks(aligned: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Runs ``(start, stop)`` of consecutive aligned lines with enough words."""
-    blocks: list[list[int]] = []
-    for line in aligned:
-        if blocks and blocks[-1][1] == line:
-            blocks[-1][1] += 1
-        else:
-            blocks.append([line, line + 1])
-    return [(a, b) for a, b in blocks if sum(words[a:b]) >= min_words]
+def _deleted_blocks(lines: list[int], starts: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """Lines ``(start, stop)`` covered by runs with enough words; overlapping runs are one."""
+    before = list(accumulate(words, initial=0))
+    blocks: list[tuple[int, int]] = []
+    for line, start in zip(lines, starts):
+        if before[line + 1] - before[start] >= min_words:
+            if blocks and start <= blocks[-1][1]:
+                start = blocks.pop()[0]
+            blocks.append((start, line + 1))
+    return blocks
 
 
 def _complement(deleted: list[tuple[int, int]], numbers: list[int], n_rows: int) -> list[dict[str, int]]:

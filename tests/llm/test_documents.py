@@ -16,7 +16,7 @@ import pytest
 from brierworks.llm.components import connected_components
 from brierworks.llm.decontaminate import contamination
 from brierworks.llm.jaccard_join import connecting_links, similar_documents
-from brierworks.llm.line_dedup import longest_increasing, remove_repeated_passages
+from brierworks.llm.line_dedup import remove_repeated_passages, run_starts
 
 DOCS = "doc_id bigint, text string, extra string"
 
@@ -131,14 +131,18 @@ def test_near_items_in_another_order(spark):
     assert {(r.doc_id, r.n_items, r.n_near_items) for r in found.collect()} == {(1, 0, 1), (2, 0, 0)}
 
 
-def test_longest_increasing():
+def test_run_starts_equal_all_runs():
     rng = random.Random(2)
-    for _ in range(200):
-        values = [rng.randrange(8) for _ in range(rng.randrange(9))]
-        best = max(n for n in range(len(values) + 1) for c in combinations(values, n)
-                   if all(a < b for a, b in zip(c, c[1:])))
-        found = [values[i] for i in longest_increasing(values)]
-        assert len(found) == best and all(a < b for a, b in zip(found, found[1:]))
+    for _ in range(300):
+        lines = sorted(rng.sample(range(12), rng.randrange(12)))
+        documents = [rng.randrange(2) for _ in lines]
+        places = rng.sample(range(20), len(lines))
+
+        def in_order(i: int, k: int) -> bool:
+            kept = all(places[a] < places[b] for a, b in combinations(range(i, k + 1), 2) if documents[a] == documents[b])
+            return kept and lines[k] - lines[i] == k - i
+        assert run_starts(lines, documents, places) == [
+            lines[min(i for i in range(k + 1) if in_order(i, k))] for k in range(len(lines))]
 
 
 def test_repeated_passages_leave_the_later_document(spark):
@@ -151,8 +155,17 @@ def test_repeated_passages_leave_the_later_document(spark):
         ("d", "short\nfirst\nend", 3, 0), ("e", None, 0, 0), ("f", "", 0, 0), ("g", "last", 5, 4)}
 
 
-def test_moved_lines_are_not_aligned(spark):
+def test_moved_passages_leave_the_later_document(spark):
     lines = [" ".join(f"q{i}{j}" for j in range(30)) for i in range(3)]
     docs = [(1, "\n".join(lines), None), (2, "\n".join([lines[2], lines[0], lines[1]]), None)]
     found = remove_repeated_passages(spark.createDataFrame(docs, DOCS)).where("doc_id = 2").first()
-    assert (found.text, found.n_removed) == (lines[2], 2)
+    assert (found.text, found.n_removed) == ("", 3)
+
+
+def test_swapped_passages_leave_and_reversed_lines_stay(spark):
+    p, q, r = ([" ".join(f"{name}{i}{j}" for j in range(10)) for i in range(n)] for name, n in (("p", 5), ("q", 3), ("r", 4)))
+    docs = [(1, "\n".join(p + q + r), None), (2, "\n".join(["start", *q, "middle", *p, "end"]), None),
+            (3, "\n".join(q + p), None), (4, "\n".join(r[::-1]), None)]
+    found = remove_repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert {(x.doc_id, x.text, x.n_removed) for x in found} == {
+        (1, docs[0][1], 0), (2, "start\nmiddle\nend", 8), (3, "", 8), (4, docs[3][1], 0)}
