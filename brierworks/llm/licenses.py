@@ -1,7 +1,8 @@
 """License scan: an exact containment join between text blocks and license notices.
 
-A block (a line) matches a notice if it contains at least the given share of the
-notice's distinct words. The join compares only what can match: words are ordered by
+A block is a line and, as notices are wrapped, as many words after it as the longest
+notice has. It matches a notice if it contains at least the given share of the notice's
+distinct words. The join compares only what can match: words are ordered by
 their frequency in the whole corpus; the first (rarest) words of both sides must share
 one; a block needs enough words; and the places of the shared word must leave room for
 the rest. Built-in functions do all of it. The notices are a short constant list.
@@ -48,7 +49,7 @@ def scan_licenses(docs: DataFrame, percent: int = 90) -> DataFrame:
     ``n_words``; ``n_base`` (places of the phrases), ``first_word`` and ``last_word``
     (smallest and largest word number where one starts, or null); ``base_labels`` (of
     the phrases) and ``labels`` (of phrases and notices), distinct, sorted and joined by
-    commas; ``score``: 1 with a phrase, else the largest share of a notice that a line
+    commas; ``score``: 1 with a phrase, else the largest share of a notice that a block
     contains, if it reaches ``percent``, else 0. A-Z count as a-z. Null and empty texts
     have no words. Rows that repeat ``doc_id`` and text get the same result.
     """
@@ -94,18 +95,24 @@ def _phrase_findings(text: Column) -> Column:
     return let(counts, places)
 
 
+def _blocks(text: Column) -> Column:
+    """Every line with a word, and the words after it that can belong to the same notice."""
+    longest = max(len(re.findall("[0-9A-Za-z]+", notice)) for _, notice in NOTICES)
+    after = f"(?:{GAP}{WORD}+){{0,{longest}}}"
+    return F.regexp_extract_all(text, F.lit(f"(?<![^\\n])(?=([^\\n]*?{WORD}[^\\n]*+{after}))"), F.lit(1))
+
+
 def matching_notices(keyed: DataFrame, percent: int) -> DataFrame:
-    """``(doc_id, text_key, notice_labels, share)`` of the documents with a line that
+    """``(doc_id, text_key, notice_labels, share)`` of the documents with a block that
     contains a notice."""
     spark = keyed.sparkSession
     notices = [(i, label, sorted(set(re.findall("[0-9a-z]+", text.lower()))))
                for i, (label, text) in enumerate(NOTICES)]
     least = {i: -(-percent * len(words) // 100) for i, _, words in notices}
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, _, words in notices for w in words})])
-    line = F.explode(F.split("text", "\n"))
     blocks = materialize(
-        keyed.select("doc_id", "text_key", line.alias("line"))
-        .select("doc_id", "text_key", F.array_intersect(vocabulary, F.split(F.lower("line"), GAP)).alias("words"))
+        keyed.select("doc_id", "text_key", F.explode(_blocks(F.col("text"))).alias("block"))
+        .select("doc_id", "text_key", F.array_intersect(vocabulary, F.split(F.lower("block"), GAP)).alias("words"))
         .where(F.size("words") >= min(least.values())), "license-blocks")
     frequency = {r["word"]: r["n"] for r in blocks.select(F.explode("words").alias("word"))
                  .groupBy("word").agg(F.count("*").alias("n")).collect()}

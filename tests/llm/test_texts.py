@@ -131,6 +131,18 @@ def test_license_phrases_and_notices(spark):
     assert (found[8].labels, found[8].score) == ("apache-2.0", 1.0) and found[9].labels == ""
 
 
+def test_wrapped_license_notices(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files, to deal in the Software")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    texts = [mit, bsd, "x\n\n * " + mit.replace("\n", "\n * "), bsd.replace(" ", "\n"), mit.split("\n")[0],
+             "\n".join(["Permission is hereby granted, free of charge,", "other words " * 20, "to any person obtaining a copy"])]
+    found = rows_by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [(found[i].labels, found[i].score) for i in range(6)] == [
+        ("mit", 1.0), ("bsd", 1.0), ("mit", 1.0), ("bsd", 1.0), ("", 0.0), ("", 0.0)]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(11)
     docs = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.randrange(1, 60)) for i in range(3000)]
