@@ -41,26 +41,40 @@ class Automaton(NamedTuple):
 def learn_automata(labelled: DataFrame, reference_chars: int = 20_000, max_letters: int = 100) -> list[Automaton]:
     """One automaton for each non-null ``lang`` of ``labelled (text, lang)``.
 
-    The learning text of a language is a sample, drawn by the hash of the text, of about
-    four times ``reference_chars`` characters, of which the first ``reference_chars``
-    are used. Letters beyond the ``max_letters`` most frequent count as unknown.
+    A language learns from its texts with the smallest hashes, copies counted once, until
+    they have ``reference_chars`` letters, or from all; so every language with a letter
+    gets an automaton. Letters beyond the ``max_letters`` most frequent count as unknown.
     """
-    labelled = labelled.where("lang is not null and length(text) > 0").select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
-    if not sizes:
+    keyed = labelled.where("lang is not null").select(
+        "lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("text_key"))
+    # Hashes with fewer binary digits are smaller: one count for each number of digits.
+    digits = F.length(F.bin("text_key"))
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    counts = (keyed.select("lang", "text_key", letters.alias("letters")).where("letters > 0")
+              .groupBy("lang", "text_key").agg(F.max("letters").alias("letters"))
+              .groupBy("lang", digits.alias("digits")).agg(F.sum("letters").alias("letters")).collect())
+    if not counts:
         return []
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                                        for x in (lang, min(1.0, 4 * reference_chars / n))]), F.col("lang"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= share * (1 << 30)
+    most: dict[str, int] = {}
+    held: Counter = Counter()
+    for r in sorted(counts, key=lambda r: r["digits"]):
+        if held[r["lang"]] < reference_chars:
+            most[r["lang"]] = r["digits"]
+            held[r["lang"]] += r["letters"]
+    limit = F.element_at(F.create_map(*[F.lit(x) for pair in most.items() for x in pair]), F.col("lang"))
+    # No text gives more than the whole reference, so the rest of a long one stays behind.
+    start = F.left(F.regexp_replace("text", r"\P{L}+", " "), F.lit(reference_chars + 1))
+    drawn = (keyed.where((digits <= limit) & F.col("text").rlike(r"\p{L}"))
+             .select("lang", "text_key", start.alias("text")).dropDuplicates(["lang", "text_key"]))
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        texts = group.sort_values("text")["text"].drop_duplicates().sample(frac=1, random_state=0)
-        reference = " ".join(_words(" ".join(texts)[:2 * reference_chars]))[:reference_chars]
+        texts = group.sort_values("text_key")["text"]
+        reference = " ".join(_words(" ".join(texts)))[:reference_chars]
         letters = "".join(c for c, _ in Counter(reference.replace(" ", "")).most_common(max_letters))
         return pd.DataFrame({"lang": group["lang"].iloc[:1], "letters": letters, "size": len(reference),
                              "table": [build_table(reference, letters).tobytes()]})
 
-    rows = labelled.where(drawn).groupBy("lang").applyInPandas(
+    rows = drawn.groupBy("lang").applyInPandas(
         learn, "lang string, letters string, size long, table binary").collect()
     return [Automaton(r["lang"], r["letters"], float(np.log2(r["size"] + 2)), np.frombuffer(r["table"], np.int32))
             for r in sorted(rows, key=lambda r: r["lang"])]

@@ -75,6 +75,15 @@ def test_languages_of_new_texts_and_odd_rows(spark):
     assert {r.lang_pred for r in predict_languages(frame, learn_automata(learned.limit(0))).collect()} == {"und"}
 
 
+def test_every_language_with_letters_is_learned(spark):
+    rng = random.Random(12)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    rows = [(text(100), f"long{i}") for i in range(30) for _ in range(4)]
+    rows += [("the same text", "copied")] * 500 + [("another one", "copied"), ("12 !", "numbers"), ("ab", "short")]
+    automata = learn_automata(spark.createDataFrame(rows, "text string, lang string"), reference_chars=50)
+    assert [a.lang for a in automata] == sorted({lang for _, lang in rows} - {"numbers"})
+
+
 def test_severity_recognises_new_abusive_texts(spark):
     rng = random.Random(8)
     plain = [f"word{i}" for i in range(80)]
