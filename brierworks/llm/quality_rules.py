@@ -4,8 +4,9 @@ Sequential covering learns one rule after the other. A rule grows by the thresho
 condition that best separates low-quality texts among those still uncovered, is pruned
 on texts that took no part in growing it, and joins the list if it is precise enough
 there. The list becomes one ordered Spark conditional expression. All of it runs on
-built-in functions: a growing step is one grouped count over binned statistics, of
-which the driver sees a few rows per statistic.
+built-in functions: a growing step bins the statistics of the rows that the rule still
+covers, so it finds a rare kind of low quality far out in a tail too, and counts each
+bin; the driver sees a few rows per statistic.
 """
 
 from __future__ import annotations
@@ -96,26 +97,22 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
     Rows with another or no ``quality`` are left out; without rows of both kinds there
     are no rules. Two thirds of the rows (by hash) grow rules, the others prune them. A
     rule is a conjunction of conditions; equal gains go to the first measure by name.
+    Conditions that narrow an earlier one do not count towards ``max_conditions``.
     """
     names = sorted(MEASURES)
-    rows = labelled.where("quality in (0, 1)").select(
+    rows = materialize(labelled.where("quality in (0, 1)").select(
         (F.col("quality") == 0).cast("bigint").alias("bad"),
         (F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) > 0).alias("growing"),
-        *[F.expr(MEASURES[m]).alias(m) for m in names])
-    shares = [i / bins for i in range(1, bins)]
-    cuts = rows.agg(*[F.percentile_approx(m, shares, 10_000).alias(m) for m in names]).first()
-    if cuts[names[0]] is None:
-        return []
-    thresholds = {m: sorted(set(cuts[m])) for m in names}
-    binned = materialize(rows.select("bad", "growing", *[
-        sum(((F.col(m) > t).cast("int") for t in thresholds[m]), F.lit(0)).alias(m) for m in names]), "binned")
+        *[F.expr(MEASURES[m]).alias(m) for m in names]), "measures")
     rules: list[list[Condition]] = []
-    left = binned
-    growing = binned.where("growing")
+    left = rows
+    growing = rows.where("growing")
     for _ in range(max_rules):
-        grown: list[tuple[str, bool, int]] = []
+        grown: list[Condition] = []
         inside = growing
-        while len(grown) < max_conditions and (best := _best_condition(inside, names)):
+        while best := _best_condition(inside, names, bins):
+            if len({(c.measure, c.above) for c in [*grown, best]}) > max_conditions:
+                break
             grown.append(best)
             inside = inside.where(_holds(best))
         kept = _prune(left.where("not growing"), grown, least_precision, least_covered)
@@ -124,28 +121,42 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
         # Also a rule that fails on the other rows has used up those it was grown for.
         growing = growing.where(~_all(kept or grown))
         if kept:
-            rules.append([Condition(m, above, thresholds[m][cut]) for m, above, cut in kept])
+            rules.append(kept)
             left = left.where(~_all(kept))
-    release(binned)
+    release(rows)
     return rules
 
 
-def _holds(condition: tuple[str, bool, int]) -> Column:
-    measure, above, cut = condition
-    return F.col(measure) > cut if above else F.col(measure) <= cut
+def _holds(condition: Condition) -> Column:
+    """The condition over measures that are already columns."""
+    measure, above, threshold = condition
+    return F.col(measure) > threshold if above else F.col(measure) <= threshold
 
 
-def _all(conditions: list[tuple[str, bool, int]]) -> Column:
+def _all(conditions: list[Condition]) -> Column:
     out = F.lit(True)
     for condition in conditions:
         out = out & _holds(condition)
     return out
 
 
-def _best_condition(rows: DataFrame, names: list[str]) -> tuple[str, bool, int] | None:
-    """The condition with the largest information gain over the low-quality rows."""
-    bins = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("bin")) for m in names]))
-    counts = (rows.select("bad", bins.alias("at")).groupBy("at.measure", "at.bin")
+def _best_condition(rows: DataFrame, names: list[str], bins: int) -> Condition | None:
+    """The condition with the largest information gain over the low-quality rows. It cuts
+    at a quantile of all rows, or right below or above one of the low-quality rows."""
+    shares = [i / bins for i in range(bins + 1)]
+    cuts = rows.agg(*[c for m in names for c in (
+        F.percentile_approx(m, shares, 10_000).alias(m),
+        F.percentile_approx(F.when(F.col("bad") == 1, F.col(m)), shares, 10_000).alias(f"bad_{m}"))]).first()
+    if cuts[f"bad_{names[0]}"] is None:
+        return None
+    thresholds = {m: sorted({*cuts[m], *cuts[f"bad_{m}"], *(math.nextafter(t, -math.inf) for t in cuts[f"bad_{m}"])})
+                  for m in names}
+
+    def binned(m: str) -> Column:
+        return F.size(F.filter(F.lit(thresholds[m]), lambda t: t < F.col(m)))
+
+    at = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), binned(m).alias("bin")) for m in names]))
+    counts = (rows.select("bad", at.alias("at")).groupBy("at.measure", "at.bin")
               .agg(F.sum("bad").alias("bad"), F.count("*").alias("rows")).collect())
     table = {m: sorted((r["bin"], r["bad"], r["rows"]) for r in counts if r["measure"] == m) for m in names}
     all_bad = sum(bad for _, bad, _ in table[names[0]])
@@ -160,12 +171,12 @@ def _best_condition(rows: DataFrame, names: list[str]) -> tuple[str, bool, int]
             for above, b, n in ((False, bad, total), (True, all_bad - bad, all_rows - total)):
                 gain = b * (math.log2(b / n) - math.log2(all_bad / all_rows)) if b else 0
                 if gain > best:
-                    best, found = gain, (m, above, cut)
+                    best, found = gain, Condition(m, above, thresholds[m][cut])
     return found
 
 
-def _prune(rows: DataFrame, grown: list[tuple[str, bool, int]], least_precision: float,
-           least_covered: int) -> list[tuple[str, bool, int]]:
+def _prune(rows: DataFrame, grown: list[Condition], least_precision: float,
+           least_covered: int) -> list[Condition]:
     """The beginning of the rule that does best on rows it was not grown on, if any
     beginning is precise enough there."""
     if not grown:

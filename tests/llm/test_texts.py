@@ -125,6 +125,16 @@ def test_rules_find_the_planted_threshold(spark):
     assert learn_rules(known.where("quality = 1")) == [] and learn_rules(known.limit(0)) == []
 
 
+def test_rules_find_rare_low_quality_in_a_tail(spark):
+    rng = random.Random(13)
+    rows = [(i, int(i % 100 > 0), 100, rng.randrange(300, 700) if i % 100 else rng.randrange(800, 2000), 0, 0, 0)
+            for i in range(4000)]
+    known = spark.createDataFrame(rows, "doc_id long, quality int, n_words long, word_chars long, n_symbols long, "
+                                        "n_dup_lines long, n_repeat_words long")
+    rejected = known.where(~decision(learn_rules(known))[0]).groupBy("quality").count().collect()
+    assert [r.quality for r in rejected] == [0] and rejected[0]["count"] >= 36
+
+
 def test_license_phrases_and_notices(spark):
     texts = ODD_TEXTS + ["CC-BY cc by, accby ccby cc  by", "All rights\nreserved. GNU General Public License!",
                          "x\nLicensed under the Apache License, Version 2.0.\ny", "the license version under apache"]
