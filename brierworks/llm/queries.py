@@ -7,6 +7,8 @@ unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from brierworks.llm.languages import learn_automata, predict_languages
 from brierworks.llm.licenses import scan_licenses
 from brierworks.llm.line_dedup import remove_repeated_passages
 from brierworks.llm.mixing import mix_documents
+from brierworks.llm.packing import pack_documents
 from brierworks.llm.quality_rules import judge_quality
 from brierworks.llm.secrets import find_secrets
 from brierworks.llm.text_columns import count_words
@@ -92,3 +95,13 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word shingles."""
     return similar_documents(read_documents(spark, root))
+
+
+def packed_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2048, with a checksum of
+    each piece. ``tokenizer_dir`` (by default from the environment variable ``TOKENIZER_DIR``)
+    holds the vocabulary; id 1 ends each document."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(read_documents(spark, root).select("doc_id", "text"), vocabulary, 2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
