@@ -9,77 +9,66 @@ Only the last sequence can be short.
 
 from __future__ import annotations
 
-import os
+import json
+import re
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brierworks.llm.token_counts import SPLIT_PATTERN
 from brierworks.llm.tokens import slices
 from brierworks.session import materialize
 
 PIECE_COLUMNS = "doc_tokens bigint, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
-_CACHED_CHUNKS = 500_000
+PART_CHARS = 1_000_000
+_BREAK = re.compile(r"(?<=[!-~])[ \n]")
+_LONG_BLANKS = re.compile(r"[ \t-\r]{10000,}(?=\S)")
+# White space at the end of a text is matched without the backtracking that long runs exhaust.
+PACKING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"\s++$|\s+(?!\S)")
 
 
-class ChunkTokenizer:
-    """Token ids of texts under a byte-level byte-pair vocabulary, each chunk encoded once.
+def byte_ranks(definition: str) -> dict[bytes, int]:
+    """The token ids of a byte-level byte-pair tokenizer (its JSON text) by their bytes.
 
-    Such a tokenizer never joins a blank to the text before it, so a text may be cut before
-    every blank that follows another character: its ids are those of the chunks in a row.
-    Corpora repeat most chunks (words, mostly), which saves most of the encoding, and a very
-    long text needs no more memory than its ids. ``definition`` is the tokenizer's JSON text;
-    special tokens within texts are read as ordinary text.
+    Ids must follow the order of the merges, as they do in vocabularies that were built merge
+    by merge: then the lowest id among possible merges is the first one to apply.
     """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the number of ids of each; null has none."""
-        chunks, per_text = split_chunks(texts)
-        distinct = chunks.dictionary_encode()
-        words = distinct.dictionary.to_pylist()
-        if len(self.known) > _CACHED_CHUNKS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype=np.uint32)
-        ids = [self.known[w] for w in words]
-        sizes = np.array([len(i) for i in ids], dtype=np.int64)
-        which = distinct.indices.to_numpy(zero_copy_only=False)
-        lengths = sizes[which]
-        flat = np.concatenate(ids) if ids else np.empty(0, np.uint32)
-        begins = np.cumsum(sizes) - sizes
-        inner = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        totals = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(per_text)])]
-        return flat[np.repeat(begins[which], lengths) + inner], np.diff(totals)
-
-
-def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All texts cut before each blank or line break that follows an ASCII character other
-    than white space, and the number of chunks of each text."""
-    texts = texts.fill_null("").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
-    cut = np.zeros(len(data), dtype=bool)
-    cut[1:] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    cut[offsets[:-1][np.diff(offsets) > 0]] = True
-    starts = np.flatnonzero(cut)
-    bounds = np.append(starts, len(data)).astype(np.int64)
-    chunks = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data.tobytes()))
-    return chunks, np.diff(np.searchsorted(starts, offsets))
+    model = json.loads(definition)["model"]
+    vocabulary = model["vocab"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    merged = [vocabulary["".join(pair)] for pair in pairs]
+    joined = set(merged)
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's ids do not follow the order of its merges")
+    # Such files write printable bytes as themselves and the others as characters from 256 on.
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    written = {chr(b): b for b in printable}
+    written |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
+    return {bytes(written[c] for c in token): number for token, number in vocabulary.items()
+            if all(c in written for c in token) and (len(token) == 1 or number in joined)}
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str | None) -> Iterator[np.ndarray]:
+    """The ids of a text, in parts of bounded size; special tokens in it are ordinary text.
+
+    A blank or line break is never joined to a character before it, so a long text may be cut
+    there without a change to its ids; so may a long run of blanks, before the last of them.
+    """
+    start = 0
+    while text and start < len(text):
+        cut = _BREAK.search(text, start + PART_CHARS)
+        stop = cut.start() if cut else len(text)
+        for blanks in _LONG_BLANKS.finditer(text, start, stop):
+            yield encoding.encode_to_numpy(text[start:blanks.end() - 1], disallowed_special=())
+            start = blanks.end() - 1
+        yield encoding.encode_to_numpy(text[start:stop], disallowed_special=())
+        start = stop
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int = 2048,
@@ -98,19 +87,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
-    ending = np.array([] if end_id is None else [end_id], dtype="<u4")
+        ranks = spark.sparkContext.broadcast(byte_ranks(file.read()))
+    ending = [] if end_id is None else [np.array([end_id], dtype=np.uint32)]
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(definition.value)
+        encoding = tiktoken.Encoding("packing", pat_str=PACKING_PATTERN, special_tokens={}, mergeable_ranks=ranks.value)
         partition, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, sizes = tokenizer.encode(part.column("text"))
-                ends = np.cumsum(sizes)
-                whole = np.insert(ids, np.repeat(ends, len(ending)), np.tile(ending, len(ends))).astype("<u4")
-                sizes = sizes + len(ending)
+                texts = [[*token_ids(encoding, t), *ending] for t in part.column("text").to_pylist()]
+                sizes = np.array([sum(map(len, ids)) for ids in texts], dtype=np.int64)
                 ends = np.cumsum(sizes)
+                whole = np.concatenate([np.empty(0, "<u4"), *(ids for parts in texts for ids in parts)]).astype("<u4")
                 stored = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(sizes), [None, pa.py_buffer(np.append(0, ends * 4)), pa.py_buffer(whole)])
                 yield pa.RecordBatch.from_arrays(
