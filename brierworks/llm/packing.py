@@ -28,7 +28,7 @@ from brierworks.session import materialize
 PIECE_COLUMNS = "doc_tokens bigint, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
 PART_CHARS = 1_000_000
 _BREAK = re.compile(r"(?<=[!-~])[ \n]")
-_LONG_BLANKS = re.compile(r"[ \t-\r]{10000,}(?=\S)")
+_LONG_BLANKS = re.compile(r"(?<![ \t-\r])[ \t-\r]{10000,}")
 # White space at the end of a text is matched without the backtracking that long runs exhaust.
 PACKING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"\s++$|\s+(?!\S)")
 
@@ -65,8 +65,9 @@ def token_ids(encoding: tiktoken.Encoding, text: str | None) -> Iterator[np.ndar
         cut = _BREAK.search(text, start + PART_CHARS)
         stop = cut.start() if cut else len(text)
         for blanks in _LONG_BLANKS.finditer(text, start, stop):
-            yield encoding.encode_to_numpy(text[start:blanks.end() - 1], disallowed_special=())
-            start = blanks.end() - 1
+            if blanks.end() < stop and not text[blanks.end()].isspace():
+                yield encoding.encode_to_numpy(text[start:blanks.end() - 1], disallowed_special=())
+                start = blanks.end() - 1
         yield encoding.encode_to_numpy(text[start:stop], disallowed_special=())
         start = stop
 

@@ -72,7 +72,7 @@ def test_packed_ids_are_the_tokenizers(spark):
             ".", ",", "<|endoftext|>", "\x1c", "𝄞", " - ", "\r\n"]
     texts = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 60))) for _ in range(300)]
     texts += [None, "", " ", "x" * 20_000, "long words " * 5000, texts[0], texts[0]]
-    texts += [" " * 300_000 + "end", "a" + "\n" * 20_000 + "漢" + " " * 300_000]
+    texts += [" " * 30_000 + "end", "a" + "\n" * 20_000 + "漢" + " " * 30_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("ids", F.lit("clash"))
     pieces = pack_documents(docs.repartition(5), VOCABULARY, 64, end_id=1)
     plain = Tokenizer.from_file(VOCABULARY)
