@@ -21,11 +21,11 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from brierworks.plans import checks, core, history, ingest, marts, models, reports
+from brierworks.plans import checks, core, history, ingest, market_state, marts, models, reports
 from brierworks.session import build_session
 from brierworks.streaming import landing, snapshots
 
-JOB_MODULES = (core, marts, checks, reports, history, ingest, models, snapshots)
+JOB_MODULES = (core, marts, market_state, checks, reports, history, ingest, models, snapshots)
 
 
 def jobs() -> dict:

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from brierworks.functions.payload import MARKET_FIELDS
-from brierworks.operators import history, typing
+from brierworks.operators import history, timeline, typing
 from brierworks.plans.core import categorized_markets, scored_markets, staged
+from brierworks.session import fresh_dir
 from brierworks.sources import tables
 
 # Default load time for the change feed: changes loaded after March 1st, 2026.
@@ -88,3 +89,9 @@ def markets_changed_since(spark: SparkSession, root: str,
 def result_flips(spark: SparkSession, root: str) -> DataFrame:
     """Markets whose recorded yes/no result changed between snapshots."""
     return history.result_flips(_typed_markets(spark, root))
+
+
+def calibration_summary_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The calibration summary as it stood at the end of every load day, written as a table."""
+    rows = timeline.summary_history(tables.read_raw_markets(spark, root), tables.read_raw_events(spark, root))
+    return tables.publish(rows, "calibration_summary_history", "table", out or fresh_dir(spark, "summary-history"))

@@ -1,7 +1,9 @@
 """Loading jobs: saved extract pages into the raw logs, the ledger, NDJSON staging.
 
 Loads are replay-safe: a batch is written with dynamic partition overwrite on
-``batch_id``, so running a load again with the same batch id replaces that batch.
+``batch_id``, so running a load again with the same batch id replaces that batch. The
+journal in the output folder keeps the high-water mark each batch was loaded with, so the
+repeated batch holds the same rows although the ledger has moved on.
 The ledger advances only for a pipeline that loaded rows.
 
 Jobs that write take an output folder ``out`` (a warehouse folder); when it is not
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from brierworks.functions.times import wall_clock
 from brierworks.functions.payload import MARKET_FIELDS, field_by_column, parse_payload, typed_value
 from brierworks.operators import ledger as ledger_ops
-from brierworks.session import fresh_dir
-from brierworks.sources import ndjson, pages as pages_src, raw_store, tables
+from brierworks.session import fresh_dir, materialize
+from brierworks.sources import files, ndjson, pages as pages_src, raw_store, tables
+from brierworks.sources.journal import LoadJournal
 
 
 @dataclass
@@ -67,15 +70,26 @@ def default_load_time(pages: DataFrame, pipeline: str | None) -> dt.datetime:
 def load_increment(spark: SparkSession, pages: DataFrame, ledger: DataFrame, pipeline: str,
                    raw_path: str, batch_id: str | None = None,
                    load_time: dt.datetime | None = None,
-                   statuses: tuple[str, ...] | None = None) -> LoadResult:
-    """Append one pipeline's new records from saved pages as batch ``batch_id``."""
+                   statuses: tuple[str, ...] | None = None,
+                   journal: LoadJournal | None = None) -> LoadResult:
+    """Append one pipeline's new records from saved pages as batch ``batch_id``.
+
+    With a ``journal``, a batch that was begun before is loaded with the mark it began with,
+    and the ledger stays that of the newest batch."""
     load_time = load_time or default_load_time(pages, pipeline)
     batch_id = batch_id or raw_store.batch_id_for(load_time)
     since = ledger_ops.high_water_mark(ledger, pipeline)
+    if journal:
+        load, = journal.begin([(pipeline, batch_id, load_time, since)])
+        since = load.since
     records = pages_src.unnest_pages(pages.where(F.col("endpoint") == pipeline))
     kept = select_incremental(records, pipeline, since, statuses)
     rows = raw_store.append_raw(raw_store.stamp_batch(kept, batch_id, load_time), raw_path)
-    new_ledger = ledger_ops.advance(spark, ledger, pipeline, load_time, rows) if rows else ledger
+    if journal:
+        journal.finish([(load, rows, load_time)])
+        new_ledger = journal.apply_to(ledger)
+    else:
+        new_ledger = ledger_ops.advance(spark, ledger, pipeline, load_time, rows) if rows else ledger
     return LoadResult(pipeline, batch_id, load_time, rows, new_ledger, raw_path)
 
 
@@ -83,12 +97,22 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
     ledger.coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def current_ledger(journal: LoadJournal, root: str) -> DataFrame:
+    """The stored ledger, brought up to date from the journal: a run that stopped before it
+    had written the ledger is caught up on."""
+    spark = journal.spark
+    stored = files.path_exists(spark, tables.table_path(root, "ingest_ledger"))
+    ledger = tables.read_ledger(spark, root) if stored else spark.createDataFrame([], tables.LEDGER_SCHEMA)
+    return journal.apply_to(ledger)
+
+
 def _incremental(spark: SparkSession, root: str, pipeline: str, batch_id, load_time,
                  out) -> DataFrame:
     out = out or fresh_dir(spark, f"load-{pipeline}")
     raw_path = tables.table_path(out, tables.RAW_TABLES[pipeline])
-    result = load_increment(spark, tables.read_pages(spark, root), tables.read_ledger(spark, root),
-                            pipeline, raw_path, batch_id, load_time)
+    journal = LoadJournal(spark, out)
+    result = load_increment(spark, tables.read_pages(spark, root), current_ledger(journal, root),
+                            pipeline, raw_path, batch_id, load_time, journal=journal)
     if not result.rows:  # nothing loaded: the stored ledger stays as it is
         return spark.createDataFrame([], tables.RAW_SCHEMA)
     write_ledger(result.ledger, tables.table_path(out, "ingest_ledger"))
@@ -109,6 +133,73 @@ def incremental_load_events(spark: SparkSession, root: str, batch_id: str | None
     return _incremental(spark, root, "events", batch_id, load_time, out)
 
 
+def load_extract_runs(spark: SparkSession, root: str, out: str | None = None, extract_id: str | None = None,
+                      batch_id: str | None = None, load_time: dt.datetime | None = None,
+                      runs_per_write: int = 100) -> DataFrame:
+    """Load all saved extract runs, each as its own batch; the rows they loaded.
+
+    Runs load in order of their first fetch time, which becomes their load time, then of their
+    id, which becomes their batch id. Each run is bounded by the marks that the runs before it
+    left. Which runs raise a mark follows from one figure a run and pipeline (the latest close
+    or fetch time), so many runs are written in one pass; the ledger is stored after each.
+
+    Runs that are already loaded into ``out`` are not written again. With ``extract_id`` only
+    that run is loaded (again), under the given batch id and load time if there are any.
+    """
+    out = out or fresh_dir(spark, "extract-runs")
+    journal = LoadJournal(spark, out)
+    records = _run_records(tables.read_pages(spark, root), extract_id)
+    latest = {(r.extract_id, r.pipeline): r for r in records.groupBy("extract_id", "pipeline").agg(
+        F.min("started").alias("started"), F.max("reached").alias("reached"), F.count("*").alias("records")).collect()}
+    runs = sorted({(r.started, r.extract_id) for r in latest.values()})  # one row per run and pipeline
+    bounds = []
+    for start in range(0, len(runs), runs_per_write):
+        part, ledger = [], current_ledger(journal, root)
+        marks = {p: ledger_ops.high_water_mark(ledger, p) for p in tables.RAW_TABLES}
+        for started, run in runs[start:start + runs_per_write]:
+            for pipeline in (p for p in tables.RAW_TABLES if (run, p) in latest):
+                part.append((run, pipeline, batch_id or run, load_time or started, marks[pipeline]))
+                known = journal.loads.get((pipeline, batch_id or run))
+                since = known.since if known else marks[pipeline]
+                if since is None or (latest[run, pipeline].reached or dt.datetime.min) >= since:
+                    marks[pipeline] = max(marks[pipeline] or part[-1][3], part[-1][3])
+        loads = journal.begin([p[1:] for p in part])
+        bounds += [(run, *load[2:6]) for (run, *_), load in zip(part, loads)]
+        pending = [(p[0], load) for p, load in zip(part, loads) if load.rows is None or extract_id is not None]
+        if pending:
+            kept = _bounded(records, [(run, *load[2:6]) for run, load in pending])
+            for pipeline, name in tables.RAW_TABLES.items():
+                raw_store.append_raw(kept.where(F.col("pipeline") == pipeline), tables.table_path(out, name))
+            counts = {(r.pipeline, r.batch_id): r["count"] for r in kept.groupBy("pipeline", "batch_id").count().collect()}
+            journal.finish([(load, counts.get((load.pipeline, load.batch_id), 0), max(load.load_time, load.since or load.load_time))
+                            for _, load in pending])
+        if any(journal.loads[load.pipeline, load.batch_id].rows for load in loads):
+            write_ledger(journal.apply_to(ledger), tables.table_path(out, "ingest_ledger"))
+    return _bounded(records, bounds)
+
+
+def _run_records(pages: DataFrame, extract_id: str | None) -> DataFrame:
+    """Records of the extract runs, each with its run's first fetch time (``started``) and the
+    time that its pipeline's mark bounds (``reached``): a market's close, an event's fetch."""
+    pages = pages.where("extract_id is not null")
+    if extract_id is not None:
+        pages = pages.where(F.col("extract_id") == extract_id)
+    started = pages.groupBy("extract_id").agg(F.min("fetched_at").alias("started"))
+    close = typed_value(parse_payload(F.col("record")), field_by_column(MARKET_FIELDS, "close_time"))
+    records = pages_src.unnest_pages(pages).select(
+        "extract_id", F.col("endpoint").alias("pipeline"), "page_id", "position", "record",
+        F.when(F.col("endpoint") == "markets", close).otherwise(F.col("fetched_at")).alias("reached"))
+    return materialize(records.join(started, "extract_id"), "run-records")
+
+
+def _bounded(records: DataFrame, bounds: list[tuple]) -> DataFrame:
+    """The records that each load ``(run, pipeline, batch, load time, mark)`` keeps."""
+    loads = records.sparkSession.createDataFrame(
+        bounds, "extract_id string, pipeline string, batch_id string, ingested_at timestamp_ntz, since timestamp_ntz")
+    return (records.join(loads, ["extract_id", "pipeline"]).where("since is null or reached >= since")
+            .select("pipeline", "page_id", "position", "ingested_at", "batch_id", F.col("record").alias("raw_json")))
+
+
 def unnest_response_pages(spark: SparkSession, root: str) -> DataFrame:
     """One row per record of the saved extract pages."""
     return pages_src.unnest_pages(tables.read_pages(spark, root)).drop("fetched_at")

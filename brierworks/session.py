@@ -40,7 +40,7 @@ def build_session(master: str | None = None, app_name: str = "brierworks",
     return builder.getOrCreate()
 
 
-# Folders that this process has written with :func:`materialize`, and only those.
+# Folders that this process has written itself, and only those.
 _written: set[str] = set()
 
 
@@ -88,9 +88,17 @@ def materialize(df: DataFrame, name: str, folder: str | None = None) -> DataFram
 def release(df: DataFrame) -> None:
     """Delete the work files behind a frame that :func:`materialize` returned, after
     its last reader has run. Files of any other origin are left alone."""
-    path = getattr(df, "work_path", None)
+    discard_written(df.sparkSession, getattr(df, "work_path", None))
+
+
+def note_written(paths: list[str]) -> None:
+    """Note folders that this process has just made, so that it may delete them again."""
+    _written.update(paths)
+
+
+def discard_written(spark: SparkSession, path: str | None) -> None:
+    """Delete a folder that this process has written; leave any other alone."""
     if path in _written:
-        spark = df.sparkSession
         target = spark._jvm.org.apache.hadoop.fs.Path(path)
         files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         files.delete(target, True)

@@ -19,3 +19,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
+
+
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the entries of a folder that begin with ``prefix``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith(prefix))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from brierworks.plans import checks, core, history, ingest, marts, models, reports
+from brierworks.plans import checks, core, history, ingest, market_state, marts, models, reports
 from brierworks.streaming import snapshots
 
-MODULES = (core, checks, reports, history, ingest, marts, models, snapshots)
+MODULES = (core, checks, reports, history, ingest, market_state, marts, models, snapshots)
 
 
 def job(name: str):

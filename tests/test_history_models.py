@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brierworks.operators import analytics, history, recalibration, sketches, staging, typing
-from brierworks.plans import core, history as history_jobs, marts, models
+from brierworks.plans import core, history as history_jobs, market_state, models
 from brierworks.sources import tables
 from conftest import raw_frame
 
@@ -89,20 +89,39 @@ def test_horizon_forecast_is_latest_price_before_cutoff(spark):
 def test_current_state_upsert_equals_staging_for_any_grouping(spark, small_dir, tmp_path):
     want = sorted(map(tuple, core.stage_markets(spark, small_dir).collect()), key=repr)
     raw = tables.read_raw_markets(spark, small_dir)
-    one = marts.merge_pending_batches(spark, raw, str(tmp_path / "a"))
-    assert len(list((tmp_path / "a").glob("v*"))) == 1  # replaced versions are gone
+    one = market_state.merge_pending_batches(spark, raw, str(tmp_path / "a"), 25)
+    stored = [p.name for p in (tmp_path / "a").glob("rows/version=*/bucket=*")]
+    assert len(stored) == len(set(stored))  # replaced versions are gone
     assert sorted(map(tuple, one.collect()), key=repr) == want
     # Three batches per run, stopped after the first run and restarted.
     state = str(tmp_path / "b")
     batches = [r[0] for r in raw.select("batch_id").distinct().orderBy("batch_id").collect()]
-    marts.merge_pending_batches(spark, raw.where(F.col("batch_id").isin(batches[:3])), state, 3)
-    again = marts.merge_pending_batches(spark, raw, state, 3)
+    market_state.merge_pending_batches(spark, raw.where(F.col("batch_id").isin(batches[:3])), state, 3)
+    again = market_state.merge_pending_batches(spark, raw, state, 50)
     assert sorted(map(tuple, again.collect()), key=repr) == want
     # Merging everything again changes nothing.
-    twice = marts.merge_pending_batches(spark, raw, state, 3)
+    twice = market_state.merge_pending_batches(spark, raw, state, 3)
     assert sorted(map(tuple, twice.collect()), key=repr) == want
 
 
+def test_a_merge_touches_only_its_buckets_and_batch(spark, tmp_path):
+    def rows(day, tickers):
+        return [(dt.datetime(2026, 1, day), f"b{day}", {"ticker": t, "status": f"s{day}"}) for t in tickers]
+
+    state = str(tmp_path)
+    first = rows(1, [f"M{k}" for k in range(200)])
+    market_state.merge_pending_batches(spark, raw_frame(spark, first), state, buckets=16)
+    before = set(tmp_path.glob("rows/version=*/bucket=*"))
+    assert len(before) == 16
+    # The stored log no longer shows the first batch's rows: they are not read again.
+    later = raw_frame(spark, first[:1] + rows(2, ["M3"]) + rows(3, ["NEW"]))
+    table = market_state.merge_pending_batches(spark, later, state, 1, recheck=False)
+    found = {r["market_ticker"]: r["status"] for r in table.collect()}
+    assert found == {f"M{k}": "s1" for k in range(200)} | {"M3": "s2", "NEW": "s3"}
+    after = set(tmp_path.glob("rows/version=*/bucket=*"))
+    assert len(after) == 16 and len(after - before) <= 2
+
+
 def test_replaced_batches_are_merged_again(spark, tmp_path):
     state = str(tmp_path)
     at = [dt.datetime(2026, 1, day) for day in (1, 2)]
@@ -110,7 +129,7 @@ def test_replaced_batches_are_merged_again(spark, tmp_path):
     more = first + [(at[1], "b2", {"ticker": "B", "status": "open"}), (at[1], None, {"ticker": "C", "status": "open"})]
     for rows, want in ((first, {"A": "closed"}), (more, {"A": "closed", "B": "open", "C": "open"}),
                        (more[:1] + more[2:], {"A": "open", "B": "open", "C": "open"})):
-        table = marts.merge_pending_batches(spark, raw_frame(spark, rows), state)
+        table = market_state.merge_pending_batches(spark, raw_frame(spark, rows), state)
         assert {r["market_ticker"]: r["status"] for r in table.collect()} == want
 
 
