@@ -12,6 +12,7 @@ bin; the driver sees a few rows per statistic.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -155,9 +156,10 @@ def _best_condition(rows: DataFrame, names: list[str], bins: int) -> Condition |
     def binned(m: str) -> Column:
         return F.size(F.filter(F.lit(thresholds[m]), lambda t: t < F.col(m)))
 
-    at = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), binned(m).alias("bin")) for m in names]))
-    counts = (rows.select("bad", at.alias("at")).groupBy("at.measure", "at.bin")
-              .agg(F.sum("bad").alias("bad"), F.count("*").alias("rows")).collect())
+    # A histogram per measure, each from its own scan: no row is multiplied.
+    counts = reduce(DataFrame.unionByName, [
+        rows.groupBy(F.lit(m).alias("measure"), binned(m).alias("bin"))
+        .agg(F.sum("bad").alias("bad"), F.count("*").alias("rows")) for m in names]).collect()
     table = {m: sorted((r["bin"], r["bad"], r["rows"]) for r in counts if r["measure"] == m) for m in names}
     all_bad = sum(bad for _, bad, _ in table[names[0]])
     all_rows = sum(n for _, _, n in table[names[0]])

@@ -23,20 +23,27 @@ from brierworks.llm.quality_rules import judge_quality
 from brierworks.llm.secrets import find_secrets
 from brierworks.llm.text_columns import count_words
 from brierworks.llm.toxicity import fit_severity, score_severity
+from brierworks.session import materialize, release
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def toxicity_severity(spark: SparkSession, root: str) -> DataFrame:
-    """Expected severity of each document, learned from the labelled ones. Toxic texts of
-    low quality count as the worse of two grades above harmless."""
+def toxicity_severity(spark: SparkSession, root: str, labelled_rows: int = 20_000) -> DataFrame:
+    """Expected severity of each document, learned from at most ``labelled_rows`` labelled ones,
+    drawn by hash of the id. Toxic texts of low quality count as the worse of two grades above
+    harmless."""
     docs = read_documents(spark, root).select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet")
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
-    graded = docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id").select("text", "grade")
-    return score_severity(docs, fit_severity(graded))
+    drawn = (labels.select("doc_id", grade.alias("grade")).where("doc_id is not null and grade is not null")
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
+    # The drawn ids are few whatever the corpus, so they go to the texts and not the other way.
+    graded = materialize(docs.join(F.broadcast(drawn), "doc_id").select("text", "grade"), "graded-texts")
+    model = fit_severity(graded, sample_rows=labelled_rows)
+    release(graded)
+    return score_severity(docs, model)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -40,8 +40,10 @@ def fit_severity(graded: DataFrame, vocabulary_size: int = 500, sample_rows: int
     The weights are fitted on at most ``sample_rows`` texts, drawn by hash, so what the
     driver holds is bounded by these two parameters.
     """
-    graded = graded.where("grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
-    features = graded.mapInArrow(_feature_lists(None), "grade int, features array<bigint>")
+    graded = graded.where("grade is not null").select("text", F.col("grade").cast("int").alias("grade"),
+                                                      F.xxhash64("text").alias("text_key"))
+    listed = "grade int, text_key bigint, features array<bigint>"
+    features = graded.mapInArrow(_feature_lists(None), listed)
     totals = {r["high"]: r["n"] for r in graded.groupBy((F.col("grade") > 0).alias("high"))
               .agg(F.count("*").alias("n")).collect()}
     high, low = totals.get(True, 0), totals.get(False, 0)
@@ -54,8 +56,7 @@ def fit_severity(graded: DataFrame, vocabulary_size: int = 500, sample_rows: int
     chosen = (counts.where((F.col("texts") >= least_texts) & (distance >= least_distance))
               .orderBy(distance.desc(), "feature").limit(vocabulary_size))
     vocabulary = np.sort(np.array([r["feature"] for r in chosen.select("feature").collect()], dtype=np.int64))
-    rows = (graded.orderBy(F.xxhash64("text")).limit(sample_rows)
-            .mapInArrow(_feature_lists(vocabulary), "grade int, features array<bigint>").collect())
+    rows = graded.mapInArrow(_feature_lists(vocabulary), listed).orderBy("text_key").limit(sample_rows).collect()
     held = np.zeros((len(rows), len(vocabulary)))
     for i, row in enumerate(rows):
         held[i, np.searchsorted(vocabulary, row["features"])] = 1
@@ -69,7 +70,8 @@ def _feature_lists(vocabulary: np.ndarray | None):
                 text, feature = text_features(part.column("text"), vocabulary)
                 bounds = np.searchsorted(text, np.arange(part.num_rows + 1))
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(feature, pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column("grade"), lists], ["grade", "features"])
+                yield pa.RecordBatch.from_arrays([part.column("grade"), part.column("text_key"), lists],
+                                                 ["grade", "text_key", "features"])
     return read
 
 
