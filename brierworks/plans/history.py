@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from brierworks.functions.payload import MARKET_FIELDS
-from brierworks.operators import history, timeline, typing
+from brierworks.operators import backtest, history, timeline, typing
 from brierworks.plans.core import categorized_markets, scored_markets, staged
 from brierworks.session import fresh_dir
 from brierworks.sources import tables
@@ -95,3 +95,8 @@ def calibration_summary_history(spark: SparkSession, root: str, out: str | None
     """The calibration summary as it stood at the end of every load day, written as a table."""
     rows = timeline.summary_history(tables.read_raw_markets(spark, root), tables.read_raw_events(spark, root))
     return tables.publish(rows, "calibration_summary_history", "table", out or fresh_dir(spark, "summary-history"))
+
+
+def mispricing_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What trading on each category's earlier calibration errors would have earned, by month."""
+    return backtest.trade_on_past_errors(_typed_markets(spark, root), scored_markets(spark, root))
