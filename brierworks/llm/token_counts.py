@@ -81,15 +81,12 @@ def commit_batch(changes: DataFrame, store: str, batch: int, tokenizer: str, ran
                     .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                     .where("documents <> 0 or tokens <> 0"))
         entries = added.unionByName(standing.withColumns({c: -F.col(c) for c in ("documents", "tokens")}))
-    entries = entries.withColumn("batch", F.lit(batch).cast("bigint"))
-    _replace_partition(entries, f"{store}/entries")
-    _replace_partition(spark.read.parquet(f"{store}/entries").where(F.col("batch") == batch)
-                       .groupBy(*KEYS, "batch").agg(F.sum("documents").alias("documents"),
-                                                    F.sum("tokens").alias("tokens")), f"{store}/deltas")
-
-
-def _replace_partition(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+    # Each batch has its own folder, which is replaced even by a batch without entries.
+    entries.write.mode("overwrite").parquet(f"{store}/entries/batch={int(batch)}")
+    written = read_entries(spark, store, changes.schema["doc_id"].dataType.simpleString())
+    (written.where(F.col("batch") == batch).groupBy(*KEYS)
+     .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+     .write.mode("overwrite").parquet(f"{store}/deltas/batch={int(batch)}"))
 
 
 def read_entries(spark: SparkSession, store: str, id_type: str) -> DataFrame | None:

@@ -5,6 +5,7 @@ All texts, labels and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -196,3 +197,16 @@ def test_token_totals_follow_changes_and_ignore_repeats(spark, tmp_root, ranks):
     for number, batch in [(1, batches[0]), (2, batches[1]), (2, batches[1]), (1, batches[0]), (3, batches[2])]:
         commit_batch(spark.createDataFrame(batch, schema), f"{tmp_root}/store", number, "bytes", ranks)
     assert {tuple(r) for r in token_totals(spark, f"{tmp_root}/store").collect()} == {("b", "en", "bytes", 2, 6)}
+
+
+def test_token_batches_without_rows(spark, tmp_path):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    columns = "doc_id long, change string, source string, lang string, text string"
+    none = spark.createDataFrame([], columns)
+    one = spark.createDataFrame([(1, "insert", "web", "en", "one two")], columns)
+    store, totals = str(tmp_path), []
+    # An empty first batch; then a batch that is committed again without its row.
+    for number, changes in ((1, none), (2, one), (2, none)):
+        commit_batch(changes, store, number, "bpe", ranks)
+        totals.append([(r.source, r.documents, r.tokens) for r in token_totals(spark, store).collect()])
+    assert totals == [[], [("web", 1, 2)], []]
