@@ -141,7 +141,7 @@ def load_extract_runs(spark: SparkSession, root: str, out: str | None = None, ex
     Runs load in order of their first fetch time, which becomes their load time, then of their
     id, which becomes their batch id. Each run is bounded by the marks that the runs before it
     left. Which runs raise a mark follows from one figure a run and pipeline (the latest close
-    or fetch time), so many runs are written in one pass; the ledger is stored after each.
+    or fetch time), so many runs are written in one pass; the ledger is stored after each pass.
 
     Runs that are already loaded into ``out`` are not written again. With ``extract_id`` only
     that run is loaded (again), under the given batch id and load time if there are any.
@@ -170,9 +170,9 @@ def load_extract_runs(spark: SparkSession, root: str, out: str | None = None, ex
             kept = _bounded(records, [(run, *load[2:6]) for run, load in pending])
             for pipeline, name in tables.RAW_TABLES.items():
                 raw_store.append_raw(kept.where(F.col("pipeline") == pipeline), tables.table_path(out, name))
-            counts = {(r.pipeline, r.batch_id): r["count"] for r in kept.groupBy("pipeline", "batch_id").count().collect()}
-            journal.finish([(load, counts.get((load.pipeline, load.batch_id), 0), max(load.load_time, load.since or load.load_time))
-                            for _, load in pending])
+            counts = {tuple(r)[:2]: r["count"] for r in kept.groupBy("pipeline", "batch_id").count().collect()}
+            journal.finish([(load, counts.get((load.pipeline, load.batch_id), 0),
+                             max(load.load_time, load.since or load.load_time)) for _, load in pending])
         if any(journal.loads[load.pipeline, load.batch_id].rows for load in loads):
             write_ledger(journal.apply_to(ledger), tables.table_path(out, "ingest_ledger"))
     return _bounded(records, bounds)
