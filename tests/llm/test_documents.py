@@ -16,7 +16,7 @@ import pytest
 from brierworks.llm.components import connected_components
 from brierworks.llm.decontaminate import contamination
 from brierworks.llm.jaccard_join import connecting_links, similar_documents
-from brierworks.llm.line_dedup import remove_repeated_passages, run_starts
+from brierworks.llm.line_dedup import remove_repeated_passages
 
 DOCS = "doc_id bigint, text string, extra string"
 
@@ -131,18 +131,34 @@ def test_near_items_in_another_order(spark):
     assert {(r.doc_id, r.n_items, r.n_near_items) for r in found.collect()} == {(1, 0, 1), (2, 0, 0)}
 
 
-def test_run_starts_equal_all_runs():
+def test_removed_passages_equal_all_common_runs(spark):
+    """Every run of lines with enough words that one earlier document holds goes, nothing else."""
     rng = random.Random(2)
-    for _ in range(300):
-        lines = sorted(rng.sample(range(12), rng.randrange(12)))
-        documents = [rng.randrange(2) for _ in lines]
-        places = rng.sample(range(20), len(lines))
-
-        def in_order(i: int, k: int) -> bool:
-            kept = all(places[a] < places[b] for a, b in combinations(range(i, k + 1), 2) if documents[a] == documents[b])
-            return kept and lines[k] - lines[i] == k - i
-        assert run_starts(lines, documents, places) == [
-            lines[min(i for i in range(k + 1) if in_order(i, k))] for k in range(len(lines))]
+    pool = [" ".join(f"l{i}" for _ in range(rng.choice([1, 3, 8, 12, 30]))) for i in range(14)]
+    texts = []
+    for _ in range(60):
+        lines = [rng.choice(pool) for _ in range(rng.randrange(9))]
+        if texts and rng.random() < 0.5:
+            lines += rng.choice(texts)[rng.randrange(3):]
+        texts.append(lines)
+    found = {r.doc_id: r for r in remove_repeated_passages(
+        spark.createDataFrame([(i, "\n".join(t), None) for i, t in enumerate(texts)], DOCS)).collect()}
+    for i, own in enumerate(texts):
+        gone = set()
+        for start, stop in combinations(range(len(own) + 1), 2):
+            run = own[start:stop]
+            if sum(len(line.split()) for line in run) >= 25 and any(
+                    run == other[k:k + len(run)] for other in texts[:i] for k in range(len(other))):
+                gone |= set(range(start, stop))
+        assert found[i].n_removed == len(gone)
+        assert found[i].text == "\n".join(line for k, line in enumerate(own) if k not in gone)
+
+
+def test_lines_of_different_documents_are_no_passage(spark):
+    lines = [" ".join(f"s{i}{j}" for j in range(10)) for i in range(3)]
+    docs = [(i, line, None) for i, line in enumerate(lines)] + [(5, "\n".join(lines), None)]
+    found = remove_repeated_passages(spark.createDataFrame(docs, DOCS)).where("doc_id = 5").first()
+    assert (found.text, found.n_removed) == ("\n".join(lines), 0)
 
 
 def test_repeated_passages_leave_the_later_document(spark):
