@@ -5,8 +5,9 @@ rates that give each source its target number of words, the balanced ones stay c
 to 1 in relative entropy (each word counting alike); they are exponentials of one dual
 value per source. Newton iterations on the convex dual find those values from sums over
 cells of documents with equal source and size. The rates are then rounded to whole
-copies by systematic selection in the order of size, so the words taken follow the
-target closely and no document exceeds the largest rate. Only built-in functions run.
+copies: many selections of the documents that are rounded up are compared, and each source
+takes the one that comes nearest to its target. No document exceeds the largest rate. Only
+built-in functions run.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from brierworks.session import materialize, release
 # Documents of one source and size are numbered in this many parts, so that a cell with
 # a third of all documents does not meet in one task.
 PARTS = 4096
-# Selections that are compared for the smallest deviation from a source's target.
+# Selections that are compared for the smallest deviation from a source's target. Sources
+# with fewer sizes than SMALL compare more, as each document weighs more in them.
 SELECTIONS = 64
+SMALL = 16384
 
 
 def target_words(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
@@ -103,8 +106,8 @@ def _selected(before: Column, count: Column) -> Column:
     """How many of ``count`` documents after the first ``before`` get one copy more than
     the whole part of their rate: one in every ``1 / fraction`` documents."""
     fraction = F.col("rate") - F.floor("rate")
-    # Each selection starts elsewhere in each range of sizes.
-    start = F.pmod(F.xxhash64(F.length(F.bin("size")), "selection"), F.lit(1 << 20)) / (1 << 20)
+    # Each selection starts elsewhere in each size.
+    start = F.pmod(F.xxhash64("size", "selection"), F.lit(1 << 20)) / (1 << 20)
     return F.floor((before + count) * fraction + start) - F.floor(before * fraction + start)
 
 
@@ -114,7 +117,10 @@ def _places(cells: DataFrame, by_size: DataFrame, rates: DataFrame) -> DataFrame
     sizes = by_size.withColumn("before", F.coalesce(F.sum("documents").over(earlier), F.lit(0))).select(
         F.col("source").alias("size_source"), "size", "documents", "before")
     rated = materialize(sizes.join(rates, F.col("size_source").eqNullSafe(F.col("source"))).drop("size_source"), "rated")
-    starts = (rated.withColumn("selection", F.explode(F.sequence(F.lit(1), F.lit(SELECTIONS))))
+    selections = rated.groupBy("source").agg((SELECTIONS + F.floor(SMALL / F.count("*"))).alias("selections"))
+    starts = (rated.join(selections.withColumnRenamed("source", "own_source"),
+                         F.col("source").eqNullSafe(F.col("own_source")))
+              .withColumn("selection", F.explode(F.sequence(F.lit(1), F.col("selections"))))
               .groupBy("source", "target", "selection")
               .agg(F.sum(F.col("size") * (F.col("documents") * F.floor("rate")
                                           + _selected(F.col("before"), F.col("documents")))).alias("words"))
