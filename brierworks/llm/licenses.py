@@ -2,10 +2,10 @@
 
 A block is a line and, as notices are wrapped, as many words after it as the longest
 notice has. It matches a notice if it contains at least the given share of the notice's
-distinct words. The join compares only what can match: words are ordered by
-their frequency in the whole corpus; the first (rarest) words of both sides must share
-one; a block needs enough words; and the places of the shared word must leave room for
-the rest. Built-in functions do all of it. The notices are a short constant list.
+distinct words, all within one and a half times the notice's length. The join compares only
+what can match: words are ordered by their frequency in the whole corpus; the first (rarest)
+words of both sides must share one; a block needs enough words; and the places of the shared
+word must leave room for the rest. Built-in functions do all of it.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Label of each phrase that names a license by itself.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# Stands for each word that no notice has; notices have ASCII words only.
+OTHER = "\u00b7"
+
 # Customary notices of public licenses.
 NOTICES = (
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -43,7 +46,7 @@ NOTICES = (
 )
 
 
-def scan_licenses(docs: DataFrame, percent: int = 90) -> DataFrame:
+def scan_licenses(docs: DataFrame, percent: int = 90, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """``doc_id`` and the license findings of every text.
 
     ``n_words``; ``n_base`` (places of the phrases), ``first_word`` and ``last_word``
@@ -51,13 +54,15 @@ def scan_licenses(docs: DataFrame, percent: int = 90) -> DataFrame:
     the phrases) and ``labels`` (of phrases and notices), distinct, sorted and joined by
     commas; ``score``: 1 with a phrase, else the largest share of a notice that a block
     contains, if it reaches ``percent``, else 0. A-Z count as a-z. Null and empty texts
-    have no words. Rows that repeat ``doc_id`` and text get the same result.
+    have no words. Rows that repeat ``doc_id`` and text get the same result. ``notices``
+    lists labels and notices; of these only ASCII letters and digits count. It becomes part
+    of the query, so it should stay below some hundred notices.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
     base = keyed.select("doc_id", "text_key", _phrase_findings(F.col("text")).alias("base")).select(
         "doc_id", "text_key", "base.*")
-    found = matching_notices(keyed, percent).select(
+    found = matching_notices(keyed, percent, notices).select(
         F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "notice_labels", "share")
     labels = F.array_sort(F.array_distinct(F.concat(
         "phrase_labels", F.coalesce("notice_labels", F.array().cast("array<string>")))))
@@ -95,44 +100,66 @@ def _phrase_findings(text: Column) -> Column:
     return let(counts, places)
 
 
-def _blocks(text: Column) -> Column:
+def _notice_words(notice: str) -> list[str]:
+    return re.findall("[0-9a-z]+", notice.lower())
+
+
+def _blocks(text: Column, longest: int) -> Column:
     """Every line with a word, and the words after it that can belong to the same notice."""
-    longest = max(len(re.findall("[0-9A-Za-z]+", notice)) for _, notice in NOTICES)
     after = f"(?:{GAP}{WORD}+){{0,{longest}}}"
     return F.regexp_extract_all(text, F.lit(f"(?<![^\\n])(?=([^\\n]*?{WORD}[^\\n]*+{after}))"), F.lit(1))
 
 
-def matching_notices(keyed: DataFrame, percent: int) -> DataFrame:
+def matching_notices(keyed: DataFrame, percent: int, notices: tuple[tuple[str, str], ...]) -> DataFrame:
     """``(doc_id, text_key, notice_labels, share)`` of the documents with a block that
     contains a notice."""
     spark = keyed.sparkSession
-    notices = [(i, label, sorted(set(re.findall("[0-9a-z]+", text.lower()))))
-               for i, (label, text) in enumerate(NOTICES)]
-    least = {i: -(-percent * len(words) // 100) for i, _, words in notices}
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, _, words in notices for w in words})])
+    listed = [(label, _notice_words(notice)) for label, notice in notices if _notice_words(notice)]
+    if not listed:
+        return keyed.select("doc_id", "text_key", F.array(F.lit("")).alias("notice_labels"),
+                            F.lit(0.0).alias("share")).limit(0)
+    least = [-(-percent * len(set(words)) // 100) for _, words in listed]
+    known = sorted({w for _, words in listed for w in words})
+    other = f"(?<!{WORD})(?!(?:{'|'.join(known)})(?!{WORD})){WORD}++"
+    # The text with only the notices' words left: short to store, and places still count.
+    marked = F.regexp_replace(F.lower("text"), other, OTHER)
+    vocabulary = F.array(*[F.lit(w) for w in known])
     blocks = materialize(
-        keyed.select("doc_id", "text_key", F.explode(_blocks(F.col("text"))).alias("block"))
-        .select("doc_id", "text_key", F.array_intersect(vocabulary, F.split(F.lower("block"), GAP)).alias("words"))
-        .where(F.size("words") >= min(least.values())), "license-blocks")
+        keyed.select("doc_id", "text_key",
+                     F.explode(_blocks(marked, max(len(words) for _, words in listed))).alias("block"))
+        .select("doc_id", "text_key", F.array_intersect(vocabulary, F.split("block", GAP)).alias("words"), "block")
+        .where(F.size("words") >= min(least)), "license-blocks")
     frequency = {r["word"]: r["n"] for r in blocks.select(F.explode("words").alias("word"))
                  .groupBy("word").agg(F.count("*").alias("n")).collect()}
-    rank = {w: i for i, w in enumerate(sorted({w for _, _, words in notices for w in words},
-                                              key=lambda w: (frequency.get(w, 0), w)))}
+    rank = {w: i for i, w in enumerate(sorted(known, key=lambda w: (frequency.get(w, 0), w)))}
     prefixes = []
-    for i, label, words in notices:
-        ordered = sorted(rank[w] for w in words)
-        prefixes += [(i, label, ordered, least[i], word, place)
-                     for place, word in enumerate(ordered[:len(ordered) - least[i] + 1])]
-    index = spark.createDataFrame(prefixes, "notice int, label string, notice_words array<int>, least int, "
+    for (label, words), enough in zip(listed, least):
+        ordered = sorted({rank[w] for w in words})
+        prefixes += [(label, sorted(set(words)), -(-3 * len(words) // 2), enough, word, place)
+                     for place, word in enumerate(ordered[:len(ordered) - enough + 1])]
+    index = spark.createDataFrame(prefixes, "label string, notice_words array<string>, span int, least int, "
                                             "word int, notice_place int")
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    ordered = blocks.select("doc_id", "text_key", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("ranks"))
+    ordered = blocks.select("doc_id", "text_key", "block", "words",
+                            F.array_sort(F.transform("words", lambda w: ranks[w])).alias("ranks"))
     # A block that holds `least` words of the notice shares one of its rarest words with it.
     room = 1 + F.least(F.size("ranks") - F.col("place") - 1, F.size("notice_words") - F.col("notice_place") - 1)
-    shared = F.size(F.array_intersect("ranks", "notice_words"))
     return (ordered.select("*", F.posexplode("ranks").alias("place", "word"))
             .join(F.broadcast(index), "word")
             .where((F.size("ranks") >= F.col("least")) & (room >= F.col("least")))
-            .select("doc_id", "text_key", "label", "least", shared.alias("shared"), F.size("notice_words").alias("size"))
+            .where(F.size(F.array_intersect("words", "notice_words")) >= F.col("least"))
+            .select("doc_id", "text_key", "label", "least", _most_together().alias("shared"),
+                    F.size("notice_words").alias("size"))
             .where("shared >= least").groupBy("doc_id", "text_key")
             .agg(F.collect_set("label").alias("notice_labels"), F.max(F.expr("shared / size")).alias("share")))
+
+
+def _most_together() -> Column:
+    """The most distinct ``notice_words`` within ``span`` consecutive words of ``block``."""
+    def most(words: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(words)),
+                          lambda i: F.array_contains("notice_words", F.element_at(words, i)))
+        return F.array_max(F.transform(
+            starts, lambda i: F.size(F.array_intersect(F.slice(words, i, F.col("span")), F.col("notice_words")))))
+
+    return let(F.split("block", GAP), most)

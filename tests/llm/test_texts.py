@@ -163,6 +163,17 @@ def test_wrapped_license_notices(spark):
         ("mit", 1.0), ("bsd", 1.0), ("mit", 1.0), ("bsd", 1.0), ("", 0.0), ("", 0.0)]
 
 
+def test_scattered_words_are_no_license(spark):
+    texts = ["MIT released a study of the city. Under state law every driver needs a license.",
+             "This tool is released under the terms of the MIT license.", "Use it as you like, but keep my name. " * 2]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows_by_id(scan_licenses(frame))
+    assert [(found[i].labels, found[i].score) for i in range(3)] == [("", 0.0), ("mit", 1.0), ("", 0.0)]
+    own = rows_by_id(scan_licenses(frame, notices=(("house", "Use it as you like but keep my name"),)))
+    assert [own[i].labels for i in range(3)] == ["", "", "house"]
+    assert {r.labels for r in scan_licenses(frame, notices=()).collect()} == {""}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(11)
     docs = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.randrange(1, 60)) for i in range(3000)]
@@ -180,6 +191,14 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mix_documents(frame.limit(0)).count() == 0
 
 
+def test_mix_meets_the_targets_of_small_sources(spark):
+    rng = random.Random(15)
+    docs = [(i, f"s{i % 30:02}", rng.randrange(50, 400)) for i in range(300)]
+    found = mix_documents(spark.createDataFrame(docs, "doc_id long, source string, size long"))
+    sums = found.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(sums) == 30 and all(abs(r.taken - r.target) <= 0.01 * r.target for r in sums)
+
+
 @pytest.fixture()
 def ranks(tmp_path) -> str:
     """A vocabulary of single bytes: every byte is one token."""
