@@ -9,6 +9,7 @@ the cross entropy; the language with the smallest estimate wins.
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -23,27 +24,36 @@ from pyspark.sql import functions as F
 from brierworks.llm.tokens import slices
 
 UNDETERMINED = "und"
-# Columns of a transition table before those of the letters.
+# Codes of characters before those of the letters.
 UNKNOWN, GAP, END = 0, 1, 2
-_NEW_PHRASE = 1 << 30
 
 
-class Automaton(NamedTuple):
-    """Transitions of one language, with the start of a new phrase built in: an entry
-    is the row offset of the next state, plus ``_NEW_PHRASE`` where a phrase ends."""
+class Transitions(NamedTuple):
+    """The steps of an automaton, all states in one pair of arrays.
+
+    A state is a place, unlike all others; its step for a code lies that many entries
+    further on, if ``codes`` holds the code there. Otherwise the phrase ends and the next
+    one begins in ``starts[code]``. State 0 is the start.
+    """
 
+    codes: np.ndarray
+    targets: np.ndarray
+    starts: np.ndarray
+
+
+class Automaton(NamedTuple):
     lang: str
     letters: str
     weight: float
-    table: np.ndarray
+    steps: Transitions
 
 
-def learn_automata(labelled: DataFrame, reference_chars: int = 20_000, max_letters: int = 100) -> list[Automaton]:
+def learn_automata(labelled: DataFrame, reference_chars: int = 20_000) -> list[Automaton]:
     """One automaton for each non-null ``lang`` of ``labelled (text, lang)``.
 
     A language learns from its texts with the smallest hashes, copies counted once, until
     they have ``reference_chars`` letters, or from all; so every language with a letter
-    gets an automaton. Letters beyond the ``max_letters`` most frequent count as unknown.
+    gets an automaton, of at most 80 bytes for each of the ``reference_chars``.
     """
     keyed = labelled.where("lang is not null").select(
         "lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("text_key"))
@@ -70,13 +80,15 @@ def learn_automata(labelled: DataFrame, reference_chars: int = 20_000, max_lette
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         texts = group.sort_values("text_key")["text"]
         reference = " ".join(_words(" ".join(texts)))[:reference_chars]
-        letters = "".join(c for c, _ in Counter(reference.replace(" ", "")).most_common(max_letters))
-        return pd.DataFrame({"lang": group["lang"].iloc[:1], "letters": letters, "size": len(reference),
-                             "table": [build_table(reference, letters).tobytes()]})
+        letters = "".join(sorted(set(reference) - {" "}))
+        steps = build_transitions(reference, letters)
+        return pd.DataFrame({"lang": group["lang"].iloc[:1], "letters": letters, "size": len(reference)}
+                            | {name: [values.tobytes()] for name, values in steps._asdict().items()})
 
     rows = drawn.groupBy("lang").applyInPandas(
-        learn, "lang string, letters string, size long, table binary").collect()
-    return [Automaton(r["lang"], r["letters"], float(np.log2(r["size"] + 2)), np.frombuffer(r["table"], np.int32))
+        learn, "lang string, letters string, size long, codes binary, targets binary, starts binary").collect()
+    return [Automaton(r["lang"], r["letters"], float(np.log2(r["size"] + 2)),
+                      Transitions(*[np.frombuffer(r[name], np.int32) for name in Transitions._fields]))
             for r in sorted(rows, key=lambda r: r["lang"])]
 
 
@@ -84,8 +96,9 @@ def _words(text: str) -> list[str]:
     return "".join(c if c.isalpha() else " " for c in text.lower()).split()
 
 
-def build_table(reference: str, letters: str) -> np.ndarray:
-    """The suffix automaton of the reference text as a flat transition table."""
+def build_transitions(reference: str, letters: str) -> Transitions:
+    """The suffix automaton of the reference text, which has no characters but ``letters``
+    and blanks."""
     following: list[dict[str, int]] = [{}]
     link, length = [-1], [0]
     last = 0
@@ -111,18 +124,35 @@ def build_table(reference: str, letters: str) -> np.ndarray:
                 link[target] = target = clone
             link[state] = target
         last = state
-    column = {" ": GAP} | {c: i + END + 1 for i, c in enumerate(letters)}
-    width = len(letters) + END + 1
-    table = np.full((len(following), width), _NEW_PHRASE, dtype=np.int32)
-    for char, state in following[0].items():
-        if char in column:
-            table[:, column[char]] = _NEW_PHRASE + state * width
-    for state, steps in enumerate(following):
-        for char, target in steps.items():
-            if char in column:
-                table[state, column[char]] = target * width
-    table[:, END] = np.arange(len(following)) * width
-    return table.ravel()
+    code = {" ": GAP} | {c: i + END + 1 for i, c in enumerate(letters)}
+    return _pack([{code[c]: target for c, target in steps.items()} for steps in following], len(letters) + END + 1)
+
+
+def _pack(steps: list[dict[int, int]], width: int) -> Transitions:
+    """Gives every state a place where its steps meet no other's. At most half of the
+    entries are taken, so random places soon fit; states with many steps go first."""
+    room = 2 * max(sum(map(len, steps)), len(steps))
+    codes = [UNKNOWN] * (room + width)
+    place = {0: 0}
+    for code in steps[0]:
+        codes[code] = code
+    taken, rng = {0}, random.Random(1)
+    for state in sorted(range(1, len(steps)), key=lambda s: -len(steps[s])):
+        at = int(rng.random() * room)
+        while at in taken or any(codes[at + code] for code in steps[state]):
+            at = int(rng.random() * room)
+        taken.add(at)
+        place[state] = at
+        for code in steps[state]:
+            codes[at + code] = code
+    targets = np.zeros(len(codes), np.int32)
+    starts = np.zeros(width, np.int32)
+    for state, row in enumerate(steps):
+        for code, target in row.items():
+            targets[place[state] + code] = place[target]
+    for code, target in steps[0].items():
+        starts[code] = place[target]
+    return Transitions(np.array(codes, np.int32), targets, starts)
 
 
 def predict_languages(docs: DataFrame, automata: list[Automaton], piece: int = 512) -> DataFrame:
@@ -181,7 +211,7 @@ def _predict_texts(texts: list[str | None], automata: list[Automaton], piece: in
         column[[ord(c) for c in automaton.letters]] = np.arange(len(automaton.letters)) + END + 1
         codes = np.where(letter, column[points], GAP)[places]
         codes[beyond] = END
-        phrases = np.bincount(text_of, weights=_count_phrases(automaton.table, codes), minlength=len(texts))
+        phrases = np.bincount(text_of, weights=count_phrases(automaton.steps, codes), minlength=len(texts))
         estimates[k] = phrases * automaton.weight / np.maximum(lengths, 1)
     best = estimates.argmin(axis=0)
     low = estimates.min(axis=0)
@@ -190,12 +220,14 @@ def _predict_texts(texts: list[str | None], automata: list[Automaton], piece: in
     return [automata[b].lang if n else UNDETERMINED for b, n in zip(best, lengths)], scores
 
 
-def _count_phrases(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Phrases of each column of ``codes``, all columns moving on together."""
+def count_phrases(steps: Transitions, codes: np.ndarray) -> np.ndarray:
+    """Phrases of each column of ``codes``, all columns moving on together. ``END`` fills
+    the rows after the last character."""
     state = np.zeros(codes.shape[1], dtype=np.int32)
-    phrases = np.ones(codes.shape[1], dtype=np.int32)
+    phrases = 1 - np.count_nonzero(codes == END, axis=0)  # each END is counted once below
     for row in codes:
-        state = table[state + row]
-        phrases += state >> 30
-        state &= _NEW_PHRASE - 1
+        entry = state + row
+        ends = (steps.codes[entry] != row) | (row == UNKNOWN)
+        state = np.where(ends, steps.starts[row], steps.targets[entry])
+        phrases += ends
     return phrases

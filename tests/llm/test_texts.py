@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brierworks.llm.languages import build_table, learn_automata, predict_languages
+from brierworks.llm.languages import END, build_transitions, count_phrases, learn_automata, predict_languages
 from brierworks.llm.licenses import PHRASES, scan_licenses
 from brierworks.llm.mixing import mix_documents
 from brierworks.llm.quality_rules import Condition, decision, learn_rules, text_statistics
@@ -45,21 +45,30 @@ def test_secret_spans_equal_single_regexes():
 def test_automaton_counts_longest_phrases():
     rng = random.Random(4)
     reference = "".join(rng.choice("abc ") for _ in range(200))
-    table = build_table(reference, "abc")
-    column = {" ": 1, "a": 3, "b": 4, "c": 5}
+    steps = build_transitions(reference, "abc")
+    code = {"?": 0, " ": 1, "a": 3, "b": 4, "c": 5}
     for _ in range(100):
-        text = "".join(rng.choice("abc ") for _ in range(50))
-        state, phrases, at, expected = 0, 1, 0, 0
-        for char in text:
-            state = int(table[state + column[char]])
-            phrases += state >> 30
-            state &= (1 << 30) - 1
+        text = "".join(rng.choice("abc abc ?") for _ in range(rng.randrange(1, 50)))
+        at, expected = 0, 0
         while at < len(text):
-            end = at + 1
-            while end < len(text) and text[at:end + 1] in reference:
+            start, end = at + (text[at] == "?"), at + 1
+            while end < len(text) and text[start:end + 1] in reference:
                 end += 1
             at, expected = end, expected + 1
-        assert phrases == expected
+        codes = np.array([[code[c]] for c in text] + [[END]] * 5, dtype=np.int32)
+        # A character that the reference lacks begins a phrase; at the start it also ends an empty one.
+        assert count_phrases(steps, codes)[0] == expected + (text[0] == "?")
+
+
+def test_languages_with_thousands_of_letters(spark):
+    rng = random.Random(14)
+    shared = [chr(0x4E00 + i) for i in range(3000)]
+    words = {lang: ["".join(rng.sample(shared, 2)) for _ in range(1500)] for lang in ("xx", "yy")}
+    text = lambda lang, n: " ".join(rng.choice(words[lang]) for _ in range(n))
+    learned = spark.createDataFrame([(text(x, 200), x) for x in words for _ in range(40)], "text string, lang string")
+    docs = [(i, text("xy"[i % 2] * 2, 20)) for i in range(60)]
+    found = rows_by_id(predict_languages(spark.createDataFrame(docs, "doc_id long, text string"), learn_automata(learned)))
+    assert all(found[i].lang_pred == "xy"[i % 2] * 2 for i in range(60))
 
 
 def test_languages_of_new_texts_and_odd_rows(spark):
