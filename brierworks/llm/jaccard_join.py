@@ -185,7 +185,8 @@ def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, shingle_words:
                 yield pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
 
     full = texts.select(row_key.alias("row_key"), "text").mapInArrow(shingle, "row_key bigint, shingles binary")
-    return (full.join(chosen, "row_key").select("set_key", "shingles").join(members, "set_key")
+    # Keys are joined first, so that the shingles are shuffled only to their row's groups.
+    return (full.join(chosen.join(members, "set_key"), "row_key").drop("row_key")
             .repartition("hub", "low_part", "high_part").sortWithinPartitions("hub", "low_part", "high_part")
             .mapInArrow(search, "a bigint, b bigint"))
 
