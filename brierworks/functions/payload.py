@@ -5,7 +5,8 @@ into a ``VARIANT`` and extracts one top-level key per column. The conversion rul
 
 - A missing key or JSON ``null`` gives NULL; text that is not exactly one JSON object
   gives NULL in every field. Keys are case-sensitive.
-- ``string``: text is kept exactly; a number or boolean gives its JSON text.
+- ``string``: text is kept exactly; a number or boolean gives its JSON text as written
+  (``14843.0``, ``1e5``).
 - ``boolean``: only JSON ``true`` / ``false``; anything else is NULL.
 - ``timestamp_ntz``: ISO text only; a trailing ``Z`` or offset is dropped without
   shifting the clock, fractions are kept to microseconds.
@@ -18,6 +19,7 @@ A value that is present but does not convert is a *conversion failure*
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark import SparkContext
@@ -129,11 +131,39 @@ def is_present(v: Column, key: str) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def typed_value(v: Column, f: Field) -> Column:
-    """Extract and convert one field by the rules in the module docstring."""
+# From the end of the last match: strings and anything else up to a number, then the number.
+NUMBER_TOKEN = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(text: Column, fields: tuple[Field, ...]) -> Column:
+    """The ``string`` fields as a struct of texts, if a number may stand in one of them;
+    else NULL.
+
+    Parsers keep the value of a number but not its digits, so these rare payloads are
+    parsed a second time, with all numbers quoted. Others cost one search of the text.
+    """
+    keys = [f.key for f in fields if f.dtype == "string"]
+    # A key can also be spelled with escapes, as in "\\u0074itle".
+    suspect = text.rlike('"(' + "|".join(map(re.escape, keys)) + r')"\s*:\s*[-0-9]|\\u00')
+    quoted = F.regexp_replace(text, F.lit(NUMBER_TOKEN), F.lit('$1"$2"'))
+    return F.when(suspect, F.from_json(quoted, "struct<" + ", ".join(f"`{k}`: string" for k in keys) + ">"))
+
+
+def text_value(text: Column, f: Field) -> Column:
+    """One ``string`` field, straight from JSON text."""
+    return typed_value(parse_payload(text), f, numbers_as_text(text, (f,)))
+
+
+def typed_value(v: Column, f: Field, numbers: Column | None = None) -> Column:
+    """Extract and convert one field by the rules in the module docstring. A number in a
+    ``string`` field keeps its digits only with ``numbers`` (:func:`numbers_as_text`)."""
     path = _path(f.key)
     if f.dtype == "string":
-        return F.try_variant_get(v, path, "string")
+        shown = F.try_variant_get(v, path, "string")
+        if numbers is None:
+            return shown
+        is_number = F.schema_of_variant(raw_value(v, f.key)).rlike("^(BIGINT|DECIMAL|FLOAT|DOUBLE)")
+        return F.when(numbers.isNotNull() & is_number, F.coalesce(numbers[f.key], shown)).otherwise(shown)
     if f.dtype == "boolean":
         text = raw_value_json(v, f.key)
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
@@ -150,24 +180,22 @@ def typed_value(v: Column, f: Field) -> Column:
 _TYPED_CACHE: dict = {}
 
 
-def typed_columns(v: Column, fields: tuple[Field, ...], payload_name: str | None = None) -> list[Column]:
-    """Typed column expressions for ``fields``.
+def typed_columns(payload_name: str, numbers_name: str, fields: tuple[Field, ...]) -> list[Column]:
+    """Typed column expressions for ``fields`` over the named columns of the payload and of
+    its :func:`numbers_as_text`.
 
-    When the payload is a named column (``payload_name``), the expressions are
-    built once per Spark context and reused: they are unresolved name-based
-    expressions, and building them costs a few hundred JVM calls.
+    The expressions are built once per Spark context and reused: they are unresolved
+    name-based expressions, and building them costs a few hundred JVM calls.
     """
-    if payload_name is None:
-        return [typed_value(v, f).cast(f.dtype).alias(f.column) for f in fields]
     context = id(SparkContext._active_spark_context)
     if _TYPED_CACHE.get("context") != context:
         _TYPED_CACHE.clear()
         _TYPED_CACHE["context"] = context
-    key = (payload_name, fields)
+    key = (payload_name, numbers_name, fields)
     cols = _TYPED_CACHE.get(key)
     if cols is None:
-        col = F.col(payload_name)
-        cols = [typed_value(col, f).cast(f.dtype).alias(f.column) for f in fields]
+        col, numbers = F.col(payload_name), F.col(numbers_name)
+        cols = [typed_value(col, f, numbers).cast(f.dtype).alias(f.column) for f in fields]
         _TYPED_CACHE[key] = cols
     return list(cols)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brierworks.functions.payload import EVENT_FIELDS, MARKET_FIELDS, parse_payload, typed_value
+from brierworks.functions.payload import EVENT_FIELDS, MARKET_FIELDS, text_value
 from brierworks.operators.typing import type_events, type_markets
 
 
@@ -40,7 +40,7 @@ def newest_raw_rows(raw: DataFrame, key_field) -> DataFrame:
     are typed afterwards, so full typing runs once per key instead of once per
     snapshot.
     """
-    key = typed_value(parse_payload(F.col("raw_json")), key_field).cast("string")
+    key = text_value(F.col("raw_json"), key_field)
     keyed = raw.select(key.alias("_key"), "ingested_at", "batch_id", "raw_json")
     return latest_per_key(keyed, "_key").drop("_key")
 

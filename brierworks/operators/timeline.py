@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brierworks.functions.categories import resolve_category
-from brierworks.functions.payload import EVENT_FIELDS, MARKET_FIELDS, Field, parse_payload, typed_value
+from brierworks.functions.payload import EVENT_FIELDS, MARKET_FIELDS, Field, text_value
 from brierworks.functions.scoring import BRIER_UNITS
 from brierworks.operators.aggregates import finish_means, unit_sums
 from brierworks.operators.scoring import score_markets
@@ -28,7 +28,7 @@ def daily_states(raw: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     """The newest typed snapshot of each key on every day that has one, with its ``key``, its
     ``first_day`` and ``end_day``, the next day with another (NULL for none). Days are counted
     from 1970-01-01."""
-    key = typed_value(parse_payload(F.col("raw_json")), fields[0]).cast("string")
+    key = text_value(F.col("raw_json"), fields[0])
     newest_first = Window.partitionBy("key").orderBy(*snapshot_order())
     rows = (raw.withColumns({"key": key, "first_day": F.unix_date(F.to_date("ingested_at"))})
             .withColumn("end_day", F.lag("first_day").over(newest_first))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brierworks.functions.payload import (EVENT_FIELDS, MARKET_FIELDS, Field,
-                                          parse_payload, typed_columns)
+                                          numbers_as_text, parse_payload, typed_columns)
 
 PAYLOAD = "_payload"
+NUMBERS = "_numbers"
 
 
 def with_payload(raw: DataFrame) -> DataFrame:
@@ -24,9 +25,8 @@ def type_payloads(raw: DataFrame, fields: tuple[Field, ...], keep_raw: bool = Fa
                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields, then ``ingested_at`` and ``batch_id`` (then ``raw_json`` and
     any ``extra`` columns of ``raw`` when asked)."""
-    parsed = with_payload(raw)
-    v = F.col(PAYLOAD)
-    cols = typed_columns(v, fields, PAYLOAD) + [F.col("ingested_at"), F.col("batch_id")]
+    parsed = with_payload(raw).withColumn(NUMBERS, numbers_as_text(F.col("raw_json"), fields))
+    cols = typed_columns(PAYLOAD, NUMBERS, fields) + [F.col("ingested_at"), F.col("batch_id")]
     if keep_raw:
         cols.append(F.col("raw_json"))
     cols += [F.col(c) for c in extra]

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from brierworks.functions.payload import MARKET_FIELDS, parse_payload, typed_value
+from brierworks.functions.payload import MARKET_FIELDS, text_value
 from brierworks.operators import staging, typing
 from brierworks.session import discard_written, fresh_dir, note_written
 from brierworks.sources import files, tables
@@ -41,7 +41,7 @@ class MarketState:
         self.merged = {row["batch_id"]: (row["rows"], row["digest"]) for row in self.log}
 
     def bucket(self) -> Column:
-        key = typed_value(parse_payload(F.col("raw_json")), MARKET_FIELDS[0]).cast("string")
+        key = text_value(F.col("raw_json"), MARKET_FIELDS[0])
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:

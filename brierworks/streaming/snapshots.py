@@ -24,8 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brierworks.functions.payload import (EVENT_FIELDS, MARKET_FIELDS, field_by_column, parse_payload,
-                                          typed_value)
+from brierworks.functions.payload import (EVENT_FIELDS, MARKET_FIELDS, field_by_column,
+                                          numbers_as_text, parse_payload, typed_value)
 from brierworks.functions.scoring import RESOLVED_STATUSES
 from brierworks.operators import aggregates, scoring
 from brierworks.operators.audits import payload_key
@@ -61,7 +61,8 @@ def newest_per_key(stream: DataFrame, pipeline: str | None = None) -> DataFrame:
     """
     if pipeline is not None:
         stream = stream.withColumn("pipeline", F.lit(pipeline))
-    keyed = stream.withColumn("key", payload_key(F.col("pipeline"), parse_payload(F.col("raw_json"))))
+    text = F.col("raw_json")
+    keyed = stream.withColumn("key", payload_key(F.col("pipeline"), parse_payload(text), text))
     return keyed.groupBy("pipeline", "key").agg(
         F.max(F.struct("ingested_at", "batch_id", "raw_json")).alias("w"))
 
@@ -277,9 +278,9 @@ RESOLUTION_SCHEMA = ("market_ticker string, resolved_at timestamp_ntz, result st
 def _resolving(batch: DataFrame) -> DataFrame:
     """Snapshots that resolve their market (resolved status, yes/no result)."""
     v = parse_payload(F.col("raw_json"))
-    cols = {c: typed_value(v, field_by_column(MARKET_FIELDS, c))
-            .cast(field_by_column(MARKET_FIELDS, c).dtype).alias(c)
-            for c in ("market_ticker", "status", "result", "last_price")}
+    fields = tuple(field_by_column(MARKET_FIELDS, c) for c in ("market_ticker", "status", "result", "last_price"))
+    numbers = numbers_as_text(F.col("raw_json"), fields)
+    cols = {f.column: typed_value(v, f, numbers).cast(f.dtype).alias(f.column) for f in fields}
     typed = batch.select("ingested_at", "batch_id", "raw_json", *cols.values())
     return typed.where(F.col("market_ticker").isNotNull()
                        & F.col("status").isin(*RESOLVED_STATUSES)

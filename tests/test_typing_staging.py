@@ -61,6 +61,26 @@ def test_strings_kept_exactly_and_numbers_as_text(spark):
     assert row["category"] is None
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    payloads = ['{"ticker": 14843.0, "title": 1e5, "status": -0.50, "category": "1.50", "last_price": 7.0}',
+                '{"\\u0074icker": 12.50, "title": {"title": 1.0}}',
+                '{"ticker": "M", "title": "say \\"status\\": 5.0", "result": 123456789012345678901234567890123456789012.10}',
+                '{"ticker": 14843.0, "status": 2.0} trailing',
+                '{"rules": "' + 'a \\" 1.0 ' * 20_000 + '", "ticker": "L", "status": 3.0}']
+    rows = raw_frame(spark, [(T0, f"b{i}", p) for i, p in enumerate(payloads)])
+    first, second, third, broken, long = typing.type_markets(rows).orderBy("batch_id").collect()
+    assert first["market_ticker"] == "14843.0"
+    assert (first["title"], first["status"], first["category"]) == ("1e5", "-0.50", "1.50")
+    assert first["last_price"] == Decimal("7.0000")
+    assert second["market_ticker"] == "12.50"
+    assert third["title"] == 'say "status": 5.0' and third["status"] is None
+    assert third["result"] == "123456789012345678901234567890123456789012.10"
+    assert broken["market_ticker"] is None and broken["status"] is None
+    assert (long["market_ticker"], long["status"]) == ("L", "3.0")
+    # Keys are compared as written, too.
+    assert {r["market_ticker"] for r in staging.stage_markets(rows).collect()} == {"14843.0", "12.50", "M", "L", None}
+
+
 def test_event_booleans_only_from_json_booleans(spark):
     rows = [(T0, "b1", {"event_ticker": "E1", "mutually_exclusive": True,
                         "available_on_brokers": "true"}),
