@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brierworks.functions.times import wall_clock
-from brierworks.functions.payload import MARKET_FIELDS, field_by_column, parse_payload, typed_value
+from brierworks.functions.payload import MARKET_FIELDS, field_by_column, parse_payload, text_value, typed_value
 from brierworks.operators import ledger as ledger_ops
 from brierworks.session import fresh_dir, materialize
 from brierworks.sources import files, ndjson, pages as pages_src, raw_store, tables
@@ -47,7 +47,7 @@ def select_incremental(records: DataFrame, pipeline: str, since: dt.datetime | N
     settlements are seen.
     """
     if statuses:
-        status = typed_value(parse_payload(F.col("record")), field_by_column(MARKET_FIELDS, "status"))
+        status = text_value(F.col("record"), field_by_column(MARKET_FIELDS, "status"))
         records = records.where(status.isin(*statuses))
     if since is None:
         return records
@@ -94,13 +94,14 @@ def load_increment(spark: SparkSession, pages: DataFrame, ledger: DataFrame, pip
 
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
-    ledger.coalesce(1).write.mode("overwrite").parquet(path)
+    tables.replace_table(ledger.coalesce(1), path)
 
 
 def current_ledger(journal: LoadJournal, root: str) -> DataFrame:
     """The stored ledger, brought up to date from the journal: a run that stopped before it
     had written the ledger is caught up on."""
     spark = journal.spark
+    tables.restore_table(spark, tables.table_path(root, "ingest_ledger"))
     stored = files.path_exists(spark, tables.table_path(root, "ingest_ledger"))
     ledger = tables.read_ledger(spark, root) if stored else spark.createDataFrame([], tables.LEDGER_SCHEMA)
     return journal.apply_to(ledger)

@@ -20,6 +20,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet, on the same file system."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(new_path)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"cannot rename {path} to {new_path}")
 
 def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the entries of a folder that begin with ``prefix``."""

@@ -7,9 +7,14 @@ that looks numeric stays text and timestamps stay wall-clock ``timestamp_ntz``.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brierworks.session import discard_written, note_written
+from brierworks.sources import files
+
 # Append-only snapshot log (raw_events, raw_markets): one JSON record per row.
 RAW_SCHEMA = "ingested_at timestamp_ntz, batch_id string, raw_json string"
 
@@ -76,9 +81,47 @@ def with_pipeline(events: DataFrame, markets: DataFrame) -> DataFrame:
             .unionByName(markets.withColumn("pipeline", F.lit("markets"))))
 
 
+# Data files of the tables that this process has replaced last, by path.
+_replaced_here: dict[str, list[str]] = {}
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Store ``df`` as the table at ``path``; until it is wholly written, the table that
+    stands there stays as it is.
+
+    The rows are written beside the table and take its place by renaming, so a job that is
+    stopped while it writes changes nothing. The old version is kept beside the table as
+    ``_old-<time>-<name>``, unless this process wrote it: then it is deleted.
+    """
+    spark = df.sparkSession
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    stamp = f"{time.time_ns():020d}"
+    new, old = f"{folder}/_new-{stamp}-{name}", f"{folder}/_old-{stamp}-{name}"
+    df.write.parquet(new)
+    written = files.folder_names(spark, new, "part-")
+    if files.path_exists(spark, path):
+        own = files.is_folder(spark, path) and _replaced_here.get(path) == files.folder_names(spark, path, "part-")
+        files.rename(spark, path, old)
+        if own:
+            note_written([old])
+    files.rename(spark, new, path)
+    _replaced_here[path] = written
+    discard_written(spark, old)
+
+
+def restore_table(spark: SparkSession, path: str) -> None:
+    """Put the last version back if a job was stopped between the two renames of
+    :func:`replace_table`, which leaves no table at ``path``."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    if files.path_exists(spark, folder) and not files.path_exists(spark, path):
+        versions = [v for v in files.folder_names(spark, folder, "_old-") if v.split("-", 2)[2] == name]
+        if versions:
+            files.rename(spark, f"{folder}/{max(versions)}", path)
+
+
 def publish(df: DataFrame, name: str, materialized: str, out: str | None = None) -> DataFrame:
     """Expose a result by name: ``view`` registers a temporary view of the lazy
-    plan; ``table`` overwrites ``<out>/<name>.parquet`` and registers a view of
+    plan; ``table`` replaces ``<out>/<name>.parquet`` and registers a view of
     the written table. Returns what the name now refers to."""
     if materialized == "view":
         df.createOrReplaceTempView(name)
@@ -86,7 +129,7 @@ def publish(df: DataFrame, name: str, materialized: str, out: str | None = None)
     if materialized != "table" or out is None:
         raise ValueError("materialized must be 'view', or 'table' with an output folder")
     path = table_path(out, name)
-    df.write.mode("overwrite").parquet(path)
+    replace_table(df, path)
     written = df.sparkSession.read.parquet(path)
     written.createOrReplaceTempView(name)
     return written

@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from brierworks.plans import core, ingest, marts
 from brierworks.sources import tables
@@ -72,3 +73,33 @@ def test_tables_are_overwritten(spark, small_dir, tmp_root):
     for _ in range(2):
         rows = core.calibration_summary(spark, small_dir, out=tmp_root).count()
         assert spark.read.parquet(f"{tmp_root}/calibration_summary.parquet").count() == rows > 0
+
+
+def test_a_job_stopped_while_writing_leaves_the_old_table(spark, tmp_root):
+    path = f"{tmp_root}/numbers.parquet"
+    read = lambda: sorted(r.id for r in spark.read.parquet(path).collect())
+    tables.replace_table(spark.range(3), path)
+    # The last rows fail, after others have been written.
+    failing = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(
+        F.raise_error(F.lit("stopped")).cast("bigint")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        tables.replace_table(failing, path)
+    assert read() == [0, 1, 2]
+    # A table can be replaced by rows that are read from it.
+    tables.replace_table(spark.read.parquet(path).where("id > 0"), path)
+    assert read() == [1, 2]
+    assert not [f for f in os.listdir(tmp_root) if f.startswith("_old-")]
+
+
+def test_versions_of_other_writers_are_kept_and_restored(spark, tmp_root):
+    path = f"{tmp_root}/numbers.parquet"
+    spark.range(3).write.parquet(path)
+    tables.replace_table(spark.range(5), path)
+    old, = (f for f in os.listdir(tmp_root) if f.startswith("_old-"))
+    assert spark.read.parquet(f"{tmp_root}/{old}").count() == 3
+    tables.restore_table(spark, path)  # the table is there: nothing to do
+    assert spark.read.parquet(path).count() == 5
+    # As if the job had been stopped between the two renames.
+    os.rename(path, f"{tmp_root}/_new-0-numbers.parquet")
+    tables.restore_table(spark, path)
+    assert spark.read.parquet(path).count() == 3
