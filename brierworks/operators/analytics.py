@@ -48,10 +48,12 @@ def ranked_top(df: DataFrame, order: list, n: int, rank_name: str) -> DataFrame:
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_markets_by_volume(categorized: DataFrame, n: int = 100) -> DataFrame:
-    cand = categorized.where(F.col("market_ticker").isNotNull() & F.col("volume").isNotNull())
+def top_markets_by_volume(markets: DataFrame, events: DataFrame, n: int = 100) -> DataFrame:
+    """The top markets are chosen first; only they are joined with the events."""
+    cand = markets.where(F.col("market_ticker").isNotNull() & F.col("volume").isNotNull())
     top = ranked_top(cand, [F.col("volume").desc(), F.col("market_ticker").asc()], n, "volume_rank")
-    return top.select("volume_rank", "market_ticker", "event_ticker", "status", "volume", "category")
+    return attach_category(top, events).select("volume_rank", "market_ticker", "event_ticker", "status", "volume",
+                                               "category")
 
 
 def top_events_by_market_count(markets: DataFrame, events: DataFrame, n: int = 20) -> DataFrame:

@@ -19,7 +19,7 @@ def _uncategorized(spark: SparkSession, root: str, extra: tuple[str, ...] = ())
 
 def top_markets_by_volume(spark: SparkSession, root: str) -> DataFrame:
     """The hundred current markets with the highest traded volume."""
-    return analytics.top_markets_by_volume(categorized_markets(spark, root))
+    return analytics.top_markets_by_volume(*staged(spark, root))
 
 
 def top_events_by_market_count(spark: SparkSession, root: str) -> DataFrame:
@@ -133,4 +133,4 @@ def calibration_by_volume_decile(spark: SparkSession, root: str) -> DataFrame:
 def calibration_by_strike_period(spark: SparkSession, root: str) -> DataFrame:
     """Forecast accuracy per event strike period (daily, weekly, monthly)."""
     markets, events = staged(spark, root)
-    return analytics.calibration_by_strike_period(scoring.score_markets(markets, events), events)
+    return analytics.calibration_by_strike_period(scoring.score_markets(markets, None), events)
