@@ -25,6 +25,8 @@ from brierworks.session import fresh_dir, materialize
 from brierworks.sources import files, ndjson, pages as pages_src, raw_store, tables
 from brierworks.sources.journal import LoadJournal
 
+ROWS_PER_FILE = 500_000  # longer batches are written as several files
+
 
 @dataclass
 class LoadResult:
@@ -142,7 +144,8 @@ def load_extract_runs(spark: SparkSession, root: str, out: str | None = None, ex
     Runs load in order of their first fetch time, which becomes their load time, then of their
     id, which becomes their batch id. Each run is bounded by the marks that the runs before it
     left. Which runs raise a mark follows from one figure a run and pipeline (the latest close
-    or fetch time), so many runs are written in one pass; the ledger is stored after each pass.
+    or fetch time), so all bounds are known before the first write. ``runs_per_write`` runs are
+    written in one pass, which reads their records only; the ledger is stored after each pass.
 
     Runs that are already loaded into ``out`` are not written again. With ``extract_id`` only
     that run is loaded (again), under the given batch id and load time if there are any.
@@ -150,57 +153,81 @@ def load_extract_runs(spark: SparkSession, root: str, out: str | None = None, ex
     out = out or fresh_dir(spark, "extract-runs")
     journal = LoadJournal(spark, out)
     records = _run_records(tables.read_pages(spark, root), extract_id)
-    latest = {(r.extract_id, r.pipeline): r for r in records.groupBy("extract_id", "pipeline").agg(
-        F.min("started").alias("started"), F.max("reached").alias("reached"), F.count("*").alias("records")).collect()}
-    runs = sorted({(r.started, r.extract_id) for r in latest.values()})  # one row per run and pipeline
-    bounds = []
-    for start in range(0, len(runs), runs_per_write):
-        part, ledger = [], current_ledger(journal, root)
-        marks = {p: ledger_ops.high_water_mark(ledger, p) for p in tables.RAW_TABLES}
-        for started, run in runs[start:start + runs_per_write]:
-            for pipeline in (p for p in tables.RAW_TABLES if (run, p) in latest):
-                part.append((run, pipeline, batch_id or run, load_time or started, marks[pipeline]))
-                known = journal.loads.get((pipeline, batch_id or run))
-                since = known.since if known else marks[pipeline]
-                if since is None or (latest[run, pipeline].reached or dt.datetime.min) >= since:
-                    marks[pipeline] = max(marks[pipeline] or part[-1][3], part[-1][3])
-        loads = journal.begin([p[1:] for p in part])
-        bounds += [(run, *load[2:6]) for (run, *_), load in zip(part, loads)]
-        pending = [(p[0], load) for p, load in zip(part, loads) if load.rows is None or extract_id is not None]
-        if pending:
-            kept = _bounded(records, [(run, *load[2:6]) for run, load in pending])
-            for pipeline, name in tables.RAW_TABLES.items():
-                raw_store.append_raw(kept.where(F.col("pipeline") == pipeline), tables.table_path(out, name))
-            counts = {tuple(r)[:2]: r["count"] for r in kept.groupBy("pipeline", "batch_id").count().collect()}
-            journal.finish([(load, counts.get((load.pipeline, load.batch_id), 0),
-                             max(load.load_time, load.since or load.load_time)) for _, load in pending])
-        if any(journal.loads[load.pipeline, load.batch_id].rows for load in loads):
-            write_ledger(journal.apply_to(ledger), tables.table_path(out, "ingest_ledger"))
+    latest = records.groupBy("run_no", "extract_id", "started", "pipeline").agg(F.max("reached").alias("reached")).collect()
+    latest.sort(key=lambda r: (r.run_no, r.pipeline))  # one row per run and pipeline
+    ledger = current_ledger(journal, root)
+    marks = {p: ledger_ops.high_water_mark(ledger, p) for p in tables.RAW_TABLES}
+    wanted = []
+    for run in latest:
+        mark, loaded_at = marks[run.pipeline], load_time or run.started
+        wanted.append((run.pipeline, batch_id or run.extract_id, loaded_at, mark))
+        known = journal.loads.get(wanted[-1][:2])
+        since = known.since if known else mark
+        if since is None or (run.reached or dt.datetime.min) >= since:
+            marks[run.pipeline] = max(mark or loaded_at, loaded_at)
+    loads = journal.begin(wanted)
+    bounds = [(run.run_no, *load[2:6]) for run, load in zip(latest, loads)]
+    pending: dict[int, list] = {}
+    for run, load in zip(latest, loads):
+        if load.rows is None or extract_id is not None:
+            pending.setdefault(run.run_no, []).append(load)
+    kept = _bounded(records, [(no, *load[2:6]) for no, group in pending.items() for load in group])
+    counts = {tuple(r)[:2]: r["count"] for r in kept.groupBy("pipeline", "batch_id").count().collect()}
+    runs = list(pending)
+    for start in range(0, max(len(runs), 1), runs_per_write):
+        part = [(no, load) for no in runs[start:start + runs_per_write] for load in pending[no]]
+        if part:
+            rows = [counts.get(load[2:4], 0) for _, load in part]
+            _append_runs(records, [(no, *load[2:6]) for no, load in part], rows, out)
+            journal.finish([(load, n, max(load.load_time, load.since or load.load_time))
+                            for (_, load), n in zip(part, rows)])
+        if any(journal.loads[load[2:4]].rows for load in loads):
+            write_ledger(current_ledger(journal, root), tables.table_path(out, "ingest_ledger"))
     return _bounded(records, bounds)
 
 
 def _run_records(pages: DataFrame, extract_id: str | None) -> DataFrame:
-    """Records of the extract runs, each with its run's first fetch time (``started``) and the
-    time that its pipeline's mark bounds (``reached``): a market's close, an event's fetch."""
+    """Records of the extract runs, each with its run's first fetch time (``started``) and place
+    in load order (``run_no``), and the time that its pipeline's mark bounds (``reached``): a
+    market's close, an event's fetch.
+
+    They are stored in load order, so that reading some successive runs skips the others."""
     pages = pages.where("extract_id is not null")
     if extract_id is not None:
         pages = pages.where(F.col("extract_id") == extract_id)
-    started = pages.groupBy("extract_id").agg(F.min("fetched_at").alias("started"))
+    started = pages.groupBy("extract_id").agg(F.min("fetched_at").alias("started")).collect()  # one row per run
+    started.sort(key=lambda r: (r.started or dt.datetime.min, r.extract_id))
+    runs = pages.sparkSession.createDataFrame([(*run, no) for no, run in enumerate(started)],
+                                              "extract_id string, started timestamp_ntz, run_no bigint")
+    ordered = (pages.join(runs, "extract_id").repartitionByRange("run_no", "page_id")
+               .sortWithinPartitions("run_no", "page_id"))
     close = typed_value(parse_payload(F.col("record")), field_by_column(MARKET_FIELDS, "close_time"))
-    records = pages_src.unnest_pages(pages).select(
-        "extract_id", F.col("endpoint").alias("pipeline"), "page_id", "position", "record",
+    records = pages_src.unnest_pages(ordered, keep=("started", "run_no")).select(
+        "run_no", "extract_id", "started", F.col("endpoint").alias("pipeline"), "page_id", "position", "record",
         F.when(F.col("endpoint") == "markets", close).otherwise(F.col("fetched_at")).alias("reached"))
-    return materialize(records.join(started, "extract_id"), "run-records")
+    return materialize(records, "run-records")
 
 
 def _bounded(records: DataFrame, bounds: list[tuple]) -> DataFrame:
-    """The records that each load ``(run, pipeline, batch, load time, mark)`` keeps."""
+    """The records that each load ``(run number, pipeline, batch, load time, mark)`` keeps."""
     loads = records.sparkSession.createDataFrame(
-        bounds, "extract_id string, pipeline string, batch_id string, ingested_at timestamp_ntz, since timestamp_ntz")
-    return (records.join(loads, ["extract_id", "pipeline"]).where("since is null or reached >= since")
+        bounds, "run_no bigint, pipeline string, batch_id string, ingested_at timestamp_ntz, since timestamp_ntz")
+    return (records.join(loads, ["run_no", "pipeline"]).where("since is null or reached >= since")
             .select("pipeline", "page_id", "position", "ingested_at", "batch_id", F.col("record").alias("raw_json")))
 
 
+def _append_runs(records: DataFrame, bounds: list[tuple], rows: list[int], out: str) -> None:
+    """Append the records that successive loads keep, ``rows`` of each, to the raw logs.
+
+    A batch is one file, written by one task, unless it is longer than ``ROWS_PER_FILE``."""
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, sum(rows) // ROWS_PER_FILE)
+    piece = F.pmod(F.hash("page_id", "position"), F.lit(1 + max(rows) // ROWS_PER_FILE))
+    kept = _bounded(records.where(F.col("run_no").between(bounds[0][0], bounds[-1][0])), bounds)
+    for pipeline, name in tables.RAW_TABLES.items():
+        raw_store.append_raw(kept.where(F.col("pipeline") == pipeline).repartition(tasks, "batch_id", piece),
+                             tables.table_path(out, name))
+
+
 def unnest_response_pages(spark: SparkSession, root: str) -> DataFrame:
     """One row per record of the saved extract pages."""
     return pages_src.unnest_pages(tables.read_pages(spark, root)).drop("fetched_at")

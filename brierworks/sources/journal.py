@@ -51,8 +51,8 @@ class LoadJournal:
     def _append(self, loads: list[Load]) -> None:
         if loads:
             numbered = [load._replace(entry=self._next + k) for k, load in enumerate(loads)]
-            (self.spark.createDataFrame([tuple(load) for load in numbered], JOURNAL_SCHEMA)
-             .coalesce(1).write.mode("append").parquet(self.path))
+            rows = self.spark.sparkContext.parallelize([tuple(load) for load in numbered], 1)
+            self.spark.createDataFrame(rows, JOURNAL_SCHEMA).write.mode("append").parquet(self.path)
             self._keep(numbered)
 
     def begin(self, wanted: list[tuple[str, str, dt.datetime, dt.datetime | None]]) -> list[Load]:
@@ -75,4 +75,4 @@ class LoadJournal:
             return ledger
         rows = [tuple(row) for row in ledger.collect() if row["pipeline"] not in last]  # one row a pipeline
         rows += [(p, load.mark, load.load_time, load.rows, "SUCCESS") for p, load in sorted(last.items())]
-        return self.spark.createDataFrame(rows, LEDGER_SCHEMA)
+        return self.spark.createDataFrame(self.spark.sparkContext.parallelize(rows, 1), LEDGER_SCHEMA)

@@ -47,8 +47,9 @@ def _records(body, endpoint, endpoints=ENDPOINTS):
     return texts, F.coalesce(record_array(body, endpoint, endpoints), unparsed)
 
 
-def unnest_pages(pages: DataFrame, endpoints=ENDPOINTS) -> DataFrame:
-    """One row per record: page_id, extract_id, endpoint, page_no, position, record.
+def unnest_pages(pages: DataFrame, endpoints=ENDPOINTS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record: page_id, extract_id, endpoint, page_no, fetched_at, the page's
+    columns named in ``keep``, position, record.
 
     Which records exist follows the parsed page (a VARIANT array); the record text
     is the element as written when it is an object or array, so numbers keep their
@@ -57,13 +58,13 @@ def unnest_pages(pages: DataFrame, endpoints=ENDPOINTS) -> DataFrame:
     """
     texts, values = _records(F.col("body"), F.col("endpoint"), endpoints)
     zipped = F.arrays_zip(values.alias("v"), texts.alias("t"))
-    exploded = pages.select("page_id", "extract_id", "endpoint", "page_no", "fetched_at",
+    exploded = pages.select("page_id", "extract_id", "endpoint", "page_no", "fetched_at", *keep,
                             F.posexplode(zipped).alias("position", "_e"))
     written = F.col("_e.t")
     as_written = written.startswith("{") | written.startswith("[")
     record = F.when(as_written, written).otherwise(
         F.coalesce(F.to_json(F.col("_e.v")), written, F.lit("null")))
-    return exploded.select("page_id", "extract_id", "endpoint", "page_no", "fetched_at",
+    return exploded.select("page_id", "extract_id", "endpoint", "page_no", "fetched_at", *keep,
                            F.col("position").cast("int"), record.alias("record"))
 
 

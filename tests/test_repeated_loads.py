@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import shutil
 
 import pytest
@@ -124,3 +125,27 @@ def test_one_run_under_another_batch(spark, data_dir, tmp_path):
         assert rows and {(r["batch_id"], r["ingested_at"]) for r in rows} == {("again", late)}
         assert sum(len(stored(spark, out)[n]) for n in tables.RAW_TABLES.values()) == len(rows)
     assert {load.rows for load in LoadJournal(spark, out).loads.values()} <= {len(rows), *range(len(rows))}
+
+
+def test_each_pass_reads_only_its_own_runs(spark, tmp_path, monkeypatch, capsys):
+    """Six runs of four events each, saved in reverse order and written two at a time."""
+    first = dt.datetime(2026, 1, 1)
+    body = json.dumps({"events": [{"event_ticker": f"E{k}"} for k in range(4)]})
+    pages = [(no, f"run{no}", "events", None, first - dt.timedelta(days=no), 0, body) for no in range(6)]
+    spark.createDataFrame(pages, tables.PAGES_SCHEMA).write.parquet(f"{tmp_path}/response_pages.parquet")
+    append = raw_store.append_raw
+
+    def explained(rows, path):
+        rows.explain("formatted")
+        return append(rows, path)
+
+    monkeypatch.setattr(raw_store, "append_raw", explained)
+    monkeypatch.setattr(ingest, "ROWS_PER_FILE", 2)  # each batch is a long one
+    out = str(tmp_path / "out")
+    ingest.load_extract_runs(spark, str(tmp_path), out=out, runs_per_write=2)
+    pushed = re.findall(r"GreaterThanOrEqual\(run_no,(\d+)\), LessThanOrEqual\(run_no,(\d+)\)", capsys.readouterr().out)
+    assert set(pushed) == {("0", "1"), ("2", "3"), ("4", "5")}
+    rows = stored(spark, out)["raw_events"]
+    assert [row[1] for row in rows] == [f"run{no}" for no in range(5, -1, -1) for _ in range(4)]
+    files = [name for name in os.listdir(f"{out}/raw_events.parquet/batch_id=run0") if name.startswith("part-")]
+    assert len(files) > 1
